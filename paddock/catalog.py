@@ -221,3 +221,116 @@ def race_profile_stats(spark: SparkSession, folder: str) -> DataFrame:
 def result_consistency(spark: SparkSession, folder: str) -> DataFrame:
     layers = _layers(spark, folder)
     return audits.result_consistency(layers.clean_races, layers.clean_runners)
+
+
+# ------------------------------------------------------------------ quality
+
+def _built_tables(layers: FeedLayers) -> dict[str, DataFrame]:
+    return {"clean_races": layers.clean_races, "clean_runners": layers.clean_runners,
+            "dim_race": layers.dim_race, "dim_horse": layers.dim_horse, "fact_runs": layers.fact_runs,
+            "driver_stats": layers.driver_stats, "trainer_stats": layers.trainer_stats,
+            "race_profile_stats": layers.race_profile_stats}
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock.operators import quality
+    return quality.check_not_null(_built_tables(_layers(spark, folder)))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock.operators import quality
+    layers = _layers(spark, folder)
+    tables = _built_tables(layers)
+    tables.update({"raw_programme": layers.raw_programmes, "raw_runner": layers.raw_runners})
+    return quality.check_unique(tables)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock.operators import quality
+    return quality.check_relationships(_built_tables(_layers(spark, folder)))
+
+
+def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock import schemas
+    from paddock.operators import quality
+    layers = _layers(spark, folder)
+    return quality.enforce_contract(spark, {
+        "clean_races": (layers.clean_races, schemas.CLEAN_RACES, "race_id"),
+        "clean_runners": (layers.clean_runners, schemas.CLEAN_RUNNERS, "runner_id")})
+
+
+def reject_schema_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the freshly built clean runner batch may be merged into the clean runner table."""
+    from paddock import schemas
+    from paddock.operators import quality
+    return quality.reject_schema_change(spark, schemas.CLEAN_RUNNERS, _layers(spark, folder).clean_runners)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, clean and mart checks in order; a failing layer stops the later ones."""
+    from paddock import schemas
+    from paddock.operators import quality
+    layers = _layers(spark, folder)
+    contracts = {"clean_races": (schemas.CLEAN_RACES, "race_id"), "clean_runners": (schemas.CLEAN_RUNNERS, "runner_id")}
+    built = _built_tables(layers)
+    return quality.quality_report(spark, [
+        ("raw", lambda: {"raw_programme": layers.raw_programmes, "raw_runner": layers.raw_runners}, None),
+        ("clean", lambda: {k: built[k] for k in ("clean_races", "clean_runners")}, contracts),
+        ("mart", lambda: {k: v for k, v in built.items() if k not in ("clean_races", "clean_runners")}, None),
+    ])
+
+
+# ------------------------------------------------------------------ scoring
+
+def _default_model(layers: FeedLayers) -> str:
+    """The first model of the feature list, by name."""
+    return layers.model_runs()[0]
+
+
+def _latest_race_day(layers: FeedLayers):
+    return layers.feature_table.select(F.max("race_date")).first()[0]
+
+
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    return _layers(spark, folder).feature_table
+
+
+def feature_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows of the latest race day."""
+    from paddock.operators import scoring
+    layers = _layers(spark, folder)
+    return scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
+
+
+def align_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest race day's feature rows aligned to the first model's feature list."""
+    from paddock.operators import scoring
+    layers = _layers(spark, folder)
+    day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
+    return scoring.align_features(day_rows, layers.ranker(_default_model(layers)))
+
+
+def score_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature row scored with the first model."""
+    from paddock.operators import scoring
+    layers = _layers(spark, folder)
+    return scoring.score_runners(layers.feature_table, layers.ranker(_default_model(layers))).drop("numPartant")
+
+
+def rank_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest race day's runners ranked per race by the first model."""
+    from paddock.operators import scoring
+    layers = _layers(spark, folder)
+    day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
+    return scoring.rank_predictions(scoring.score_runners(day_rows, layers.ranker(_default_model(layers))))
+
+
+def prediction_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model's ranking quality per race day against the published results."""
+    from paddock.operators import scoring
+    layers = _layers(spark, folder)
+    scored = None
+    for model in layers.model_runs():
+        part = scoring.score_runners(layers.feature_table, layers.ranker(model))
+        scored = part if scored is None else scored.unionByName(part)
+    return scoring.prediction_hit_rate(scoring.rank_predictions(scored), layers.fact_runs)

@@ -29,7 +29,8 @@ class FeedLayers:
         self.as_of = as_of
 
     def table(self, name: str) -> DataFrame:
-        return files.read_table(self.spark, self.folder, name)
+        df = files.read_table(self.spark, self.folder, name)
+        return files.spread(df) if name in files.FILE_TABLES else df
 
     def deliveries(self, name: str) -> DataFrame:
         df = self.table(name)
@@ -101,3 +102,17 @@ class FeedLayers:
     @cached_property
     def race_profile_stats(self) -> DataFrame:
         return marts.race_profile_stats(self.fact_with_race)
+
+    # scoring
+    @cached_property
+    def feature_table(self) -> DataFrame:
+        from paddock.operators import scoring
+        return scoring.feature_table(self.fact_runs, self.clean_races)
+
+    def ranker(self, model_run: str):
+        from paddock.operators import scoring
+        return scoring.load_ranker(self.table("model_features"), self.table("ranker_nodes"), model_run)
+
+    def model_runs(self) -> list[str]:
+        from paddock.operators import scoring
+        return scoring.model_runs(self.table("model_features"))

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.functions import keys
 
@@ -22,8 +23,28 @@ FILE_COLUMNS = ["path", "delivered_at", "length", "content"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table of the feed folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table of the feed folder.
+
+    Feed times are UTC instants; when a file stores them as zone-less
+    timestamps they are read as instants (the session zone is UTC).
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    instants = {f.name: F.col(f.name).cast("timestamp") for f in df.schema.fields
+                if isinstance(f.dataType, T.TimestampNTZType)}
+    return df.withColumns(instants) if instants else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thin input at least one partition per core before expensive parsing.
+
+    A file table stored in a few large row groups would otherwise be parsed
+    by a few tasks.  On a large input the scan already yields more splits
+    than cores and nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _as_of(files: DataFrame, as_of) -> DataFrame:
