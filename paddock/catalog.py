@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import audits, cleaning, staging
+from paddock.operators import audits, cleaning, quality, staging
 from paddock.plans.layers import FeedLayers
 from paddock.sources import documents, files, requests
 
@@ -334,3 +334,129 @@ def prediction_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
         part = scoring.score_runners(layers.feature_table, layers.ranker(model))
         scored = part if scored is None else scored.unionByName(part)
     return scoring.prediction_hit_rate(scoring.rank_predictions(scored), layers.fact_runs)
+
+
+# ------------------------------------------------------------------ jobs
+
+def _requests_of(layers: FeedLayers, job: str) -> list:
+    """Valid requests of one job in run order (request logs are small: one row per run)."""
+    rows = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
+    return rows.select("request_id", "requested_at", "day", "model_run").collect()
+
+
+def _requests_seeing_files(layers: FeedLayers, job: str) -> list:
+    """Valid requests of a job that can see a runner file of their day, in run order.
+
+    Falls back to all valid requests when none does.
+    """
+    from paddock.functions import keys
+    seeing = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
+    for table in [files.RUNNER_FILES]:
+        delivered = layers.table(table).select(keys.file_date(F.col("path")).alias("file_day"), "delivered_at")
+        seeing = seeing.join(delivered, (seeing["day"] == delivered["file_day"])
+                             & (delivered["delivered_at"] <= seeing["requested_at"]), "left_semi")
+    rows = (seeing.orderBy("requested_at", "request_id")
+            .select("request_id", "requested_at", "day", "model_run").collect())
+    return rows or _requests_of(layers, job)
+
+
+def _new_warehouse(spark: SparkSession, purpose: str):
+    from paddock.plans.warehouse import Warehouse
+    from paddock.session import scratch_path
+    return Warehouse(spark, scratch_path(spark, purpose))
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the latest refresh request that sees files of its day on a new deployment.
+
+    Returns that day's fact rows after the run.
+    """
+    from paddock.plans import jobs
+    layers = _layers(spark, folder)
+    request = _requests_seeing_files(layers, "refresh")[-1]
+    warehouse = _new_warehouse(spark, "daily-refresh")
+    try:
+        jobs.refresh_day(spark, folder, warehouse, request["day"], request["requested_at"], request["request_id"])
+    except quality.QualityError:
+        pass  # the run stopped at a failing layer; the fact keeps what earlier runs left
+    return jobs.day_fact(warehouse, request["day"])
+
+
+def late_results_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest results request (preferring one that sees files of its day), after the
+    refresh runs of the same day; the day's fact rows after the replay."""
+    from paddock.plans import jobs
+    layers = _layers(spark, folder)
+    replay = _requests_seeing_files(layers, "results")[-1]
+    warehouse = _new_warehouse(spark, "late-results")
+    runs = [r for r in _requests_of(layers, "refresh")
+            if r["day"] == replay["day"] and r["requested_at"] < replay["requested_at"]] + [replay]
+    for run in runs:
+        try:
+            jobs.refresh_day(spark, folder, warehouse, run["day"], run["requested_at"], run["request_id"])
+        except quality.QualityError:
+            pass  # a stopped run leaves the fact as earlier runs left it
+    return jobs.day_fact(warehouse, replay["day"])
+
+
+def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every table from all deliveries on a new deployment; the resulting fact."""
+    from paddock import schemas
+    from paddock.plans import jobs
+    warehouse = _new_warehouse(spark, "full-rebuild")
+    jobs.full_rebuild(spark, folder, warehouse)
+    return warehouse.read("fact_runs", schemas.FACT_RUNS)
+
+
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill both raw tables from the whole history on a new deployment, then rebuild."""
+    from paddock import schemas
+    from paddock.plans import jobs
+    warehouse = _new_warehouse(spark, "history-backfill")
+    jobs.history_backfill(spark, folder, warehouse)
+    parts = [warehouse.read(name, schemas.RAW_STORED).select(F.lit(table).alias("table_name"), "source_file",
+                                                             "file_hash", "ingested_at")
+             for table, name in schemas.RAW_TABLES.items()]
+    return parts[0].unionByName(parts[1])
+
+
+def raw_insert_new(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows a history load appends to empty raw tables (both file tables)."""
+    from paddock import schemas
+    from paddock.plans import jobs
+    layers = _layers(spark, folder)
+    empty = spark.createDataFrame([], schemas.RAW_STORED)
+    parts = [jobs.insert_new_rows(layers.table(t), empty) for t in files.FILE_TABLES]
+    return parts[0].unionByName(parts[1])
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the latest results day's runners, as visible at the results run, into the runner
+    table as it stood at that day's refresh run."""
+    from paddock.plans.warehouse import merge_by_key
+    layers = _layers(spark, folder)
+    replay = _requests_seeing_files(layers, "results")[-1]
+    earlier = [r["requested_at"] for r in _requests_of(layers, "refresh")
+               if r["requested_at"] < replay["requested_at"]]
+    old = FeedLayers(spark, folder, as_of=earlier[-1]).clean_runners if earlier else \
+        spark.createDataFrame([], layers.clean_runners.schema)
+    batch_rows = FeedLayers(spark, folder, as_of=replay["requested_at"]).clean_runners.where(
+        F.col("file_date") == F.lit(replay["day"]))
+    return merge_by_key(old, batch_rows, ["runner_id"])
+
+
+def daily_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the latest valid predict request on a new deployment; the stored ranked rows."""
+    from paddock.plans import jobs
+    layers = _layers(spark, folder)
+    request = _requests_of(layers, "predict")[-1]
+    warehouse = _new_warehouse(spark, "daily-predict")
+    return jobs.predict_day(spark, folder, warehouse, request["day"], request["model_run"], request["requested_at"])
+
+
+def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction table after every valid predict request, applied in request order."""
+    from paddock.operators import scoring
+    layers = _layers(spark, folder)
+    return scoring.prediction_table(layers.table(requests.RUN_REQUESTS), layers.feature_table,
+                                    {m: layers.ranker(m) for m in layers.model_runs()})

@@ -204,3 +204,36 @@ PREDICTION_COLUMNS = ["race_id", "horse_id", "numPartant", "pred_score", "model_
 def stored_score(pred_score: Column) -> Column:
     """The stored score: rounded half away from zero to 5 places."""
     return F.round(pred_score.cast("decimal(38,18)"), 5).cast("decimal(10,5)")
+
+
+def prediction_table(run_requests: DataFrame, features: DataFrame, rankers: dict) -> DataFrame:
+    """The prediction table after applying every valid predict request in request order.
+
+    Applying keyed upserts one request after another equals, per (race,
+    horse), taking the row of the last request (by requested_at, then
+    request_id) with the first request's time as ``ingested_at`` and the
+    last one's as ``updated_at``.  Computed that way it is one set-based job
+    instead of one write per request.
+    """
+    from paddock.functions.dates import parse_ddmmyyyy
+    valid = (run_requests.where(F.col("job") == "predict")
+             .select("request_id", "requested_at", "model_run",
+                     parse_ddmmyyyy(F.col("date_input")).alias("day"))
+             .where(F.col("day").isNotNull()))
+    scored = None
+    for model, ranker in rankers.items():
+        part = score_runners(features.where(F.col("race_date").isNotNull()), ranker)
+        part = part.join(features.select("race_id", "horse_id", "race_date"), ["race_id", "horse_id"])
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        raise ValueError("no model to score with")
+    written = scored.join(valid, (scored["model_run"] == valid["model_run"]) & (scored["race_date"] == valid["day"]))
+    order = F.struct("requested_at", "request_id")
+    latest = written.groupBy("race_id", "horse_id").agg(
+        F.max_by(F.struct(scored["numPartant"].alias("numPartant"), F.col("score"), valid["model_run"].alias("model_run"),
+                          F.col("day")), order).alias("last"),
+        F.min("requested_at").alias("ingested_at"), F.max("requested_at").alias("updated_at"))
+    score = F.when(F.isnan("last.score"), F.lit(None).cast("double")).otherwise(F.col("last.score"))
+    return latest.select("race_id", "horse_id", F.col("last.numPartant").alias("numPartant"),
+                         stored_score(score).alias("pred_score"), F.col("last.day").alias("prediction_date"),
+                         F.col("last.model_run").alias("model_run"), "ingested_at", "updated_at")

@@ -172,3 +172,11 @@ KEYS = {
 }
 
 CONTRACTS = {"clean_races": CLEAN_RACES, "clean_runners": CLEAN_RUNNERS}
+
+# The stored raw table: published columns plus the delivery time of the stored
+# version, the run that last wrote the row, and the file-date partition.
+RAW_STORED = columns(
+    "id bigint, source_file string, file_hash string, json_data string, ingested_at timestamp, "
+    "updated_at timestamp, import_count int, delivered_at timestamp, run_id bigint, file_date date")
+
+RAW_TABLES = {"programme_files": "raw_programme", "runner_files": "raw_runner"}
