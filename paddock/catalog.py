@@ -460,3 +460,31 @@ def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     layers = _layers(spark, folder)
     return scoring.prediction_table(layers.table(requests.RUN_REQUESTS), layers.feature_table,
                                     {m: layers.ranker(m) for m in layers.model_runs()})
+
+
+# ------------------------------------------------------------------ streaming
+
+def _delivery_sources(folder: str) -> dict[str, str]:
+    """Each file table of the folder as a stream source (a glob naming its Parquet file)."""
+    return {t: f"{folder.rstrip('/')}/{t}.parque[t]" for t in files.FILE_TABLES}
+
+
+def raw_feed_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Both raw tables landed by the streaming upsert from a fresh checkpoint (paths never overlap)."""
+    from paddock.session import scratch_path
+    from paddock.streaming import feed
+    warehouse = _new_warehouse(spark, "stream-raw")
+    for query in feed.start_raw_upsert(spark, _delivery_sources(folder), warehouse,
+                                       scratch_path(spark, "stream-raw-checkpoints")):
+        query.awaitTermination()
+    return feed.read_raw(warehouse, files.PROGRAMME_FILES).unionByName(feed.read_raw(warehouse, files.RUNNER_FILES))
+
+
+def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-table delivery counts kept by the streaming load report, from a fresh checkpoint."""
+    from paddock.session import scratch_path
+    from paddock.streaming import feed
+    output = scratch_path(spark, "stream-load-report")
+    feed.start_load_report(spark, _delivery_sources(folder), output,
+                           scratch_path(spark, "stream-report-checkpoints")).awaitTermination()
+    return spark.read.parquet(output).select("table_name", "files_seen", "rows_attempted", "failed_files")
