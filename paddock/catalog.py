@@ -488,3 +488,11 @@ def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
     feed.start_load_report(spark, _delivery_sources(folder), output,
                            scratch_path(spark, "stream-report-checkpoints")).awaitTermination()
     return spark.read.parquet(output).select("table_name", "files_seen", "rows_attempted", "failed_files")
+
+
+def train_finish_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Runners of races from 2024-07-01 scored by a ranker learnt on the races before."""
+    from paddock.operators import ranker, scoring
+    layers = _layers(spark, folder)
+    labelled = scoring.feature_table(layers.fact_runs, layers.clean_races, keep_outcome=True)
+    return ranker.train_and_score(labelled)

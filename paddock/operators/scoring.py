@@ -25,9 +25,14 @@ FEATURE_COLUMNS = ["race_date", "start_time", "race_id", "horse_id", "numPartant
                    "shoeing", "blinkers", "distance", "discipline", "declared_runners"]
 
 
-def feature_table(fact_rows: DataFrame, race_rows: DataFrame) -> DataFrame:
-    """One pre-race feature row per runner with a race and a horse id; results left out."""
-    fact = fact_rows.where(F.col("race_id").isNotNull() & F.col("horse_id").isNotNull()).select(
+def feature_table(fact_rows: DataFrame, race_rows: DataFrame, keep_outcome: bool = False) -> DataFrame:
+    """One pre-race feature row per runner with a race and a horse id; results left out.
+
+    With ``keep_outcome`` the finish position and winner flag are kept too,
+    as labels for training.
+    """
+    outcome = ["ordreArrivee", "is_winner", "is_top_3"] if keep_outcome else []
+    fact = fact_rows.where(F.col("race_id").isNotNull() & F.col("horse_id").isNotNull()).select(*outcome,
         "race_id", "horse_id", "numPartant", "age",
         F.col("nombreCourses").alias("career_starts"), F.col("nombreVictoires").alias("career_wins"),
         F.col("win_rate").cast("double").alias("win_rate"), F.col("place_rate").cast("double").alias("place_rate"),
@@ -36,7 +41,7 @@ def feature_table(fact_rows: DataFrame, race_rows: DataFrame) -> DataFrame:
         F.col("oeilleres").alias("blinkers"))
     races = race_rows.select("race_id", "race_date", "start_time", "distance", "discipline",
                              F.col("nombreDeclaresPartants").alias("declared_runners"))
-    return fact.join(races, "race_id", "inner").select(*FEATURE_COLUMNS)
+    return fact.join(races, "race_id", "inner").select(*FEATURE_COLUMNS, *outcome)
 
 
 def feature_slice(features: DataFrame, day) -> DataFrame:
