@@ -64,11 +64,15 @@ def array_at(doc: Column, path: str) -> Column:
 
 
 def ends_cleanly(text: Column) -> Column:
-    """True when, after trailing JSON white space, the text ends with a closing bracket.
+    """False when an object or array document has text after its closing bracket.
 
     The variant parser stops after the first complete value and ignores what
-    follows; a well-formed object or array document always ends with its
-    closing bracket, so anything else after it is trailing garbage.
+    follows.  A well-formed document that opens with '{' (or '[') ends with
+    '}' (or ']') once trailing JSON white space is removed; anything else
+    means trailing garbage.  Scalar roots are left to the parser.
     """
-    stripped = F.rtrim(text, F.lit(JSON_SPACE))
-    return F.substring(stripped, -1, 1).isin("}", "]")
+    stripped = F.trim(text, F.lit(JSON_SPACE))
+    first, last = F.substring(stripped, 1, 1), F.substring(stripped, -1, 1)
+    return (F.when(first == "{", last == "}")
+            .when(first == "[", last == "]")
+            .otherwise(F.lit(True)))
