@@ -492,7 +492,6 @@ def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_finish_ranker(spark: SparkSession, folder: str) -> DataFrame:
     """Runners of races from 2024-07-01 scored by a ranker learnt on the races before."""
-    from paddock.operators import ranker, scoring
+    from paddock.operators import ranker
     layers = _layers(spark, folder)
-    labelled = scoring.feature_table(layers.fact_runs, layers.clean_races, keep_outcome=True)
-    return ranker.train_and_score(labelled)
+    return ranker.train_and_score(layers.labelled_features)

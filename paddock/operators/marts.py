@@ -34,20 +34,42 @@ def dim_horse(clean_runner_rows: DataFrame) -> DataFrame:
             .select(*DIM_HORSE_COLUMNS))
 
 
-def fact_runs(clean_runner_rows: DataFrame, clean_race_rows: DataFrame) -> DataFrame:
-    """Every clean runner joined left to its race; orphans keep NULL race_id and race_date.
+# Race columns the fact and the statistics read, carried once through one join.
+RACE_SIDE = ["race_date", "date_str", "discipline", "distance", "conditions", "nombreDeclaresPartants", "start_time"]
+
+
+def runs_with_race(clean_runner_rows: DataFrame, clean_race_rows: DataFrame) -> DataFrame:
+    """Every clean runner with its race's columns (prefixed ``race_``), NULL for orphans.
 
-    The race side is projected to its two columns before the join, so the
-    shuffle carries keys and dates only (or AQE broadcasts it when small).
+    The race side is projected to the few columns later layers need, so the
+    join moves keys, dates and short texts only (or AQE broadcasts the side
+    when its measured size is small).  The fact and the statistics input
+    both come from this one join.
     """
-    races = clean_race_rows.select(F.col("race_id").alias("_race_key"), F.col("race_id").alias("_race_id"),
-                                   F.col("race_date"))
-    joined = clean_runner_rows.join(races, clean_runner_rows["race_id"] == races["_race_key"], "left")
-    return joined.select(
-        "runner_id", F.col("_race_id").alias("race_id"), "horse_id", "race_date",
+    races = clean_race_rows.select(F.col("race_id").alias("race_key"),
+                                   *[F.col(c).alias(f"race_{c}") for c in ["race_id"] + RACE_SIDE])
+    return clean_runner_rows.join(races, clean_runner_rows["race_id"] == races["race_key"], "left")
+
+
+def fact_from_runs(runs: DataFrame) -> DataFrame:
+    """The fact columns of ``runs_with_race`` rows: race key and date from the race side."""
+    return runs.select(
+        "runner_id", F.col("race_race_id").alias("race_id"), "horse_id", F.col("race_race_date").alias("race_date"),
         *[c for c in schemas.FACT_RUNS.fieldNames() if c not in ("runner_id", "race_id", "horse_id", "race_date")])
 
 
+def fact_runs(clean_runner_rows: DataFrame, clean_race_rows: DataFrame) -> DataFrame:
+    """Every clean runner joined left to its race; orphans keep NULL race_id and race_date."""
+    return fact_from_runs(runs_with_race(clean_runner_rows, clean_race_rows))
+
+
+def fact_with_race_from_runs(runs: DataFrame) -> DataFrame:
+    """The statistics input straight from ``runs_with_race``: rows whose race exists."""
+    return runs.where(F.col("race_race_id").isNotNull()).select(
+        "runner_id", F.col("race_race_id").alias("race_id"), "horse_id", "driver", "entraineur", "is_winner",
+        "is_top_3", *[F.col(f"race_{c}").alias(c) for c in RACE_SIDE if c != "start_time"])
+
+
 def orphan_runners(fact_rows: DataFrame, clean_runner_rows: DataFrame) -> DataFrame:
     """Fact rows without a race, with the race key their file name implies."""
     orphans = fact_rows.where(F.col("race_id").isNull()).select("runner_id", "file_date")

@@ -1,12 +1,11 @@
 """Ranker scoring: feature rows, alignment to a model's features, tree-ensemble scores, ranks.
 
 The supplied ranker is a small, fixed tree ensemble (``ranker_nodes``) with
-an ordered feature list (``model_features``).  A model is compiled into one
-Spark Column: every tree becomes nested CASE WHEN expressions and the score
-is their sum.  Scoring therefore runs inside whole-stage code generation on
-the executors, with no Python worker and no shuffle; the only thing that
-travels to the executors is the expression itself, whose size is bounded by
-the model, never by the data.
+an ordered feature list (``model_features``).  Scoring walks every tree for
+a whole Arrow batch at once with NumPy in ``mapInPandas``; the model can
+also be compiled into one Spark Column (nested CASE WHEN per tree, summed).
+Either way scoring is a narrow, per-row map with no shuffle, and what
+travels to the executors is bounded by the model's size, never by the data.
 """
 
 from __future__ import annotations
@@ -44,6 +43,22 @@ def feature_table(fact_rows: DataFrame, race_rows: DataFrame, keep_outcome: bool
     return fact.join(races, "race_id", "inner").select(*FEATURE_COLUMNS, *outcome)
 
 
+def feature_table_from_runs(runs: DataFrame, keep_outcome: bool = False) -> DataFrame:
+    """The feature table straight from runners joined to their races (see marts.runs_with_race)."""
+    outcome = ["ordreArrivee", "is_winner", "is_top_3"] if keep_outcome else []
+    rows = runs.where(F.col("race_race_id").isNotNull() & F.col("horse_id").isNotNull())
+    return rows.select(
+        F.col("race_race_date").alias("race_date"), F.col("race_start_time").alias("start_time"),
+        F.col("race_race_id").alias("race_id"), "horse_id", "numPartant", "age",
+        F.col("nombreCourses").alias("career_starts"), F.col("nombreVictoires").alias("career_wins"),
+        F.col("win_rate").cast("double").alias("win_rate"), F.col("place_rate").cast("double").alias("place_rate"),
+        F.col("odds_reference").cast("double").alias("odds_reference"), "is_favourite",
+        F.col("driverChange").alias("driver_change"), F.col("deferre").alias("shoeing"),
+        F.col("oeilleres").alias("blinkers"), F.col("race_distance").alias("distance"),
+        F.col("race_discipline").alias("discipline"), F.col("race_nombreDeclaresPartants").alias("declared_runners"),
+        *outcome)
+
+
 def feature_slice(features: DataFrame, day) -> DataFrame:
     """Feature rows of one race day with both ids present; a day without races gives no rows."""
     return features.where((F.col("race_date") == F.lit(day).cast("date"))
@@ -163,7 +178,7 @@ def tree_expression(tree: dict[int, Node], by_name: dict[str, Feature]) -> Colum
 
 
 def score_expression(ranker: Ranker) -> Column:
-    """The model's score over aligned columns: the sum of every tree's leaf value."""
+    """The model's score over aligned columns: the sum of every tree's leaf value, in tree order."""
     by_name = {f.name: f for f in ranker.features}
     total = F.lit(0.0)
     for tree_id in sorted(ranker.trees):
@@ -171,11 +186,97 @@ def score_expression(ranker: Ranker) -> Column:
     return total
 
 
-def score_runners(features: DataFrame, ranker: Ranker) -> DataFrame:
-    """One score per feature row; rows score independently of each other and of partitioning."""
+def tree_arrays(ranker: Ranker) -> dict:
+    """The ranker as plain per-tree arrays (no library types), ready to ship to Python workers."""
+    import numpy as np
+    by_name = {f.name: i for i, f in enumerate(ranker.features)}
+    trees = []
+    for tree_id in sorted(ranker.trees):
+        tree = ranker.trees[tree_id]
+        index = {node_id: i for i, node_id in enumerate(sorted(tree))}
+        n = len(index)
+        t = {"root": index.get(0, 0), "feature": np.full(n, -1, dtype=np.int64), "leaf": np.zeros(n),
+             "is_leaf": np.zeros(n, dtype=bool), "threshold": np.full(n, np.nan), "missing_left": np.zeros(n, dtype=bool),
+             "left": np.arange(n), "right": np.arange(n), "left_levels": [None] * n}
+        for node_id, i in index.items():
+            node = tree[node_id]
+            if node.feature is None or (node.left is None and node.right is None):
+                t["is_leaf"][i] = True
+                t["leaf"][i] = node.leaf if node.leaf is not None else 0.0
+                continue
+            t["feature"][i] = by_name.get(node.feature, -1)
+            if node.threshold is not None:
+                t["threshold"][i] = node.threshold
+            t["missing_left"][i] = bool(node.missing_left)
+            t["left"][i] = index.get(node.left, i)
+            t["right"][i] = index.get(node.right, i)
+            if node.left_levels is not None:
+                t["left_levels"][i] = list(node.left_levels)
+        trees.append(t)
+    return {"model_run": ranker.model_run, "columns": [f"f_{f.position}" for f in ranker.features],
+            "categorical": [f.categorical for f in ranker.features],
+            "levels": [list(f.levels) for f in ranker.features], "trees": trees}
+
+
+def batch_scorer(model: dict):
+    """A mapInPandas function scoring Arrow batches with the model's arrays.
+
+    Each tree is walked for all rows of a batch at once: at every step the
+    rows still at an inner node move left or right by vectorised tests.
+    The function is self-contained so that it ships to Python workers by value.
+    """
+    def score(batches):
+        import numpy as np
+        for frame in batches:
+            out = frame[["race_id", "horse_id", "numPartant"]].copy()
+            out["model_run"] = model["model_run"]
+            rows = len(frame)
+            values = [frame[c].to_numpy() for c in model["columns"]]
+            numeric = [None if cat else np.asarray(v, dtype=np.float64)
+                       for v, cat in zip(values, model["categorical"])]
+            total = np.zeros(rows)
+            for t in model["trees"]:
+                node = np.full(rows, t["root"], dtype=np.int64)
+                for _ in range(len(t["feature"]) + 1):
+                    active = ~t["is_leaf"][node]
+                    if not active.any():
+                        break
+                    go_left = np.zeros(rows, dtype=bool)
+                    for i in np.unique(node[active]):
+                        at = node == i
+                        f, missing = t["feature"][i], bool(t["missing_left"][i])
+                        if f < 0:
+                            go_left[at] = missing
+                        elif t["left_levels"][i] is not None:
+                            chosen, known = set(t["left_levels"][i]), set(model["levels"][f])
+                            go_left[at] = [v in chosen if (v in chosen or v in known) else missing for v in values[f][at]]
+                        elif model["categorical"][f] or np.isnan(t["threshold"][i]):
+                            go_left[at] = missing
+                        else:
+                            x = numeric[f][at]
+                            go_left[at] = np.where(np.isnan(x), missing, x <= t["threshold"][i])
+                    node = np.where(active, np.where(go_left, t["left"][node], t["right"][node]), node)
+                total = total + t["leaf"][node]
+            out["score"] = total
+            yield out
+    return score
+
+
+def score_runners(features: DataFrame, ranker: Ranker, method: str = "arrow") -> DataFrame:
+    """One score per feature row; rows score independently of each other and of partitioning.
+
+    ``method="arrow"`` (default) walks the trees with NumPy over Arrow
+    batches; the model's arrays travel once per task.  ``method="expression"``
+    compiles the model into one Column; it needs no Python workers, but Spark
+    spends seconds compiling the generated code and, past a few hundred nodes,
+    exceeds the JVM's method size limit and falls back to slower paths.
+    """
     aligned = align_features(features, ranker)
-    return aligned.select("race_id", "horse_id", "numPartant", F.lit(ranker.model_run).alias("model_run"),
-                          score_expression(ranker).alias("score"))
+    if method == "expression":
+        return aligned.select("race_id", "horse_id", "numPartant", F.lit(ranker.model_run).alias("model_run"),
+                              score_expression(ranker).alias("score"))
+    schema = "race_id string, horse_id string, numPartant int, model_run string, score double"
+    return aligned.mapInPandas(batch_scorer(tree_arrays(ranker)), schema)
 
 
 def rank_predictions(scored: DataFrame) -> DataFrame:

@@ -83,13 +83,18 @@ class FeedLayers:
     def dim_horse(self) -> DataFrame:
         return marts.dim_horse(self.clean_runners)
 
+    @cached_property
+    def runs_with_race(self) -> DataFrame:
+        return marts.runs_with_race(self.clean_runners, self.clean_races)
+
     @cached_property
     def fact_runs(self) -> DataFrame:
-        return marts.fact_runs(self.clean_runners, self.clean_races)
+        return marts.fact_from_runs(self.runs_with_race)
 
     @cached_property
     def fact_with_race(self) -> DataFrame:
-        return marts.fact_with_race(self.fact_runs, self.dim_race)
+        """Equal to joining the fact to the race dimension (which holds every clean race)."""
+        return marts.fact_with_race_from_runs(self.runs_with_race)
 
     @cached_property
     def driver_stats(self) -> DataFrame:
@@ -107,7 +112,13 @@ class FeedLayers:
     @cached_property
     def feature_table(self) -> DataFrame:
         from paddock.operators import scoring
-        return scoring.feature_table(self.fact_runs, self.clean_races)
+        return scoring.feature_table_from_runs(self.runs_with_race)
+
+    @cached_property
+    def labelled_features(self) -> DataFrame:
+        """Feature rows with the finish position and flags kept, for training."""
+        from paddock.operators import scoring
+        return scoring.feature_table_from_runs(self.runs_with_race, keep_outcome=True)
 
     def ranker(self, model_run: str):
         from paddock.operators import scoring

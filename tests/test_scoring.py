@@ -47,10 +47,11 @@ def test_compiled_scores_equal_tree_walk(layers):
     for model in layers.model_runs():
         ranker = layers.ranker(model)
         aligned = {(r["race_id"], r["horse_id"]): r.asDict() for r in scoring.align_features(features, ranker).collect()}
-        scored = scoring.score_runners(features, ranker).collect()
-        assert len(scored) == len(aligned) > 0
-        for r in scored:
-            assert r["score"] == pytest.approx(_walk(ranker, aligned[(r["race_id"], r["horse_id"])]), abs=1e-12)
+        for method in ("arrow", "expression"):
+            scored = scoring.score_runners(features, ranker, method).collect()
+            assert len(scored) == len(aligned) > 0
+            for r in scored:
+                assert r["score"] == pytest.approx(_walk(ranker, aligned[(r["race_id"], r["horse_id"])]), abs=1e-12)
 
 
 def test_alignment_types_and_missing_feature(layers):
