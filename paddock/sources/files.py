@@ -111,3 +111,39 @@ def file_metadata(files: DataFrame) -> DataFrame:
 def content_fingerprint(files: DataFrame) -> DataFrame:
     """SHA-256 of each delivery's bytes exactly as stored."""
     return files.select("delivery_id", "path", F.sha2(F.col("content"), 256).alias("file_hash"))
+
+
+# DuckDB SQL stating the same results over the file tables, as independent checks.
+_BASE_NAME_SQL = "regexp_extract(path, '[^/]*$')"
+_NAME_DATE_SQL = (f"CASE WHEN regexp_matches({_BASE_NAME_SQL}, '^[0-9]{{8}}_') "
+                  f"THEN CAST(try_strptime(substr({_BASE_NAME_SQL}, 1, 8), '%Y%m%d') AS DATE) END")
+
+CONTENT_FINGERPRINT_SQL = """
+SELECT delivery_id, path, sha256(content) AS file_hash FROM programme_files
+UNION ALL
+SELECT delivery_id, path, sha256(content) AS file_hash FROM runner_files
+"""
+
+FILE_METADATA_SQL = " UNION ALL ".join(f"""
+SELECT delivery_id, {_NAME_DATE_SQL} AS file_date,
+       CASE WHEN regexp_full_match(lower({_BASE_NAME_SQL}), '[0-9]{{8}}_course\\.json') THEN 'course'
+            WHEN regexp_full_match(lower({_BASE_NAME_SQL}), '[0-9]{{8}}_participant_.*\\.json') THEN 'participant'
+       END AS kind,
+       CASE WHEN regexp_full_match(lower({_BASE_NAME_SQL}), '[0-9]{{8}}_participant_r[0-9]+_c[0-9]+\\.json')
+            THEN TRY_CAST(regexp_extract(lower({_BASE_NAME_SQL}), '_r([0-9]+)_c', 1) AS INTEGER) END AS meeting,
+       CASE WHEN regexp_full_match(lower({_BASE_NAME_SQL}), '[0-9]{{8}}_participant_r[0-9]+_c[0-9]+\\.json')
+            THEN TRY_CAST(regexp_extract(lower({_BASE_NAME_SQL}), '_c([0-9]+)\\.json$', 1) AS INTEGER) END AS race
+FROM {table}""" for table in FILE_TABLES)
+
+SCAN_ALL_FILES_SQL = f"""
+SELECT path, delivered_at, length, content FROM runner_files
+WHERE suffix({_BASE_NAME_SQL}, '.json')
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY delivered_at DESC, delivery_id DESC) = 1
+"""
+
+SCAN_DAY_FILES_SQL = f"""
+WITH latest_day AS (SELECT strftime(max({_NAME_DATE_SQL}), '%Y%m%d') AS d FROM runner_files)
+SELECT path, delivered_at, length, content FROM runner_files, latest_day
+WHERE starts_with({_BASE_NAME_SQL}, d || '_') AND suffix({_BASE_NAME_SQL}, '.json')
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY delivered_at DESC, delivery_id DESC) = 1
+"""
