@@ -495,3 +495,21 @@ def train_finish_ranker(spark: SparkSession, folder: str) -> DataFrame:
     from paddock.operators import ranker
     layers = _layers(spark, folder)
     return ranker.train_and_score(layers.labelled_features)
+
+
+# ------------------------------------------------------------------ further statistics
+
+def horse_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock.operators import insights
+    return insights.horse_stats(_layers(spark, folder).runs_with_race)
+
+
+def racecourse_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock.operators import insights
+    layers = _layers(spark, folder)
+    return insights.racecourse_stats(layers.clean_races_full, layers.runs_with_race)
+
+
+def favourite_performance(spark: SparkSession, folder: str) -> DataFrame:
+    from paddock.operators import insights
+    return insights.favourite_performance(_layers(spark, folder).runs_with_race)
