@@ -12,13 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators import audits, cleaning, quality, staging
+from paddock import schemas
+from paddock.functions import keys
+from paddock.operators import audits, cleaning, insights, marts, quality, ranker, scoring, staging
+from paddock.plans import jobs
 from paddock.plans.layers import FeedLayers
+from paddock.plans.warehouse import Warehouse, merge_by_key
+from paddock.session import scratch_path
 from paddock.sources import documents, files, requests
+from paddock.streaming import feed
 
 
-def _layers(spark: SparkSession, folder: str) -> FeedLayers:
-    return FeedLayers(spark, folder)
+def _layers(spark: SparkSession, folder: str, reuse: bool = False) -> FeedLayers:
+    """The layer chain over a folder; ``reuse`` stores the clean layer once for queries reading it often."""
+    return FeedLayers(spark, folder, reuse=reuse)
 
 
 def _file_tables(layers: FeedLayers) -> dict[str, DataFrame]:
@@ -26,7 +33,6 @@ def _file_tables(layers: FeedLayers) -> dict[str, DataFrame]:
 
 
 def _latest_file_date(files_df: DataFrame):
-    from paddock.functions import keys
     return files_df.select(F.max(keys.file_date(F.col("path")))).first()[0]
 
 
@@ -92,7 +98,6 @@ def missing_runner_files(spark: SparkSession, folder: str) -> DataFrame:
 def missing_programme_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days without a good programme between the first and last programme file dates."""
     layers = _layers(spark, folder)
-    from paddock.functions import keys
     bounds = layers.table(files.PROGRAMME_FILES).select(
         F.min(keys.file_date(F.col("path"))), F.max(keys.file_date(F.col("path")))).first()
     return audits.missing_programme_days(spark, layers.table(files.PROGRAMME_FILES), bounds[0], bounds[1])
@@ -176,10 +181,10 @@ def clean_runners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_date_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean runners of the latest file date."""
+    """Clean runners of the latest file date; only that day's files are parsed."""
     layers = _layers(spark, folder)
-    day = layers.clean_runners.select(F.max("file_date")).first()[0]
-    return cleaning.run_date_filter(layers.clean_runners, day)
+    day = layers.table(files.RUNNER_FILES).select(F.max(keys.file_date(F.col("path")))).first()[0]
+    return cleaning.run_date_filter(FeedLayers(spark, folder, file_dates=[day]).clean_runners, day)
 
 
 # ------------------------------------------------------------------ marts
@@ -201,7 +206,6 @@ def fact_with_race(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_runners(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import marts
     layers = _layers(spark, folder)
     return marts.orphan_runners(layers.fact_runs, layers.clean_runners)
 
@@ -233,27 +237,22 @@ def _built_tables(layers: FeedLayers) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import quality
-    return quality.check_not_null(_built_tables(_layers(spark, folder)))
+    return quality.check_not_null(_built_tables(_layers(spark, folder, reuse=True)))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import quality
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     tables = _built_tables(layers)
     tables.update({"raw_programme": layers.raw_programmes, "raw_runner": layers.raw_runners})
     return quality.check_unique(tables)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import quality
-    return quality.check_relationships(_built_tables(_layers(spark, folder)))
+    return quality.check_relationships(_built_tables(_layers(spark, folder, reuse=True)))
 
 
 def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock import schemas
-    from paddock.operators import quality
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     return quality.enforce_contract(spark, {
         "clean_races": (layers.clean_races, schemas.CLEAN_RACES, "race_id"),
         "clean_runners": (layers.clean_runners, schemas.CLEAN_RUNNERS, "runner_id")})
@@ -261,16 +260,12 @@ def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_schema_change(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the freshly built clean runner batch may be merged into the clean runner table."""
-    from paddock import schemas
-    from paddock.operators import quality
     return quality.reject_schema_change(spark, schemas.CLEAN_RUNNERS, _layers(spark, folder).clean_runners)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, clean and mart checks in order; a failing layer stops the later ones."""
-    from paddock import schemas
-    from paddock.operators import quality
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     contracts = {"clean_races": (schemas.CLEAN_RACES, "race_id"), "clean_runners": (schemas.CLEAN_RUNNERS, "runner_id")}
     built = _built_tables(layers)
     return quality.quality_report(spark, [
@@ -297,14 +292,12 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of the latest race day."""
-    from paddock.operators import scoring
     layers = _layers(spark, folder)
     return scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
 
 
 def align_features(spark: SparkSession, folder: str) -> DataFrame:
     """The latest race day's feature rows aligned to the first model's feature list."""
-    from paddock.operators import scoring
     layers = _layers(spark, folder)
     day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
     return scoring.align_features(day_rows, layers.ranker(_default_model(layers)))
@@ -312,14 +305,12 @@ def align_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_runners(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature row scored with the first model."""
-    from paddock.operators import scoring
     layers = _layers(spark, folder)
     return scoring.score_runners(layers.feature_table, layers.ranker(_default_model(layers))).drop("numPartant")
 
 
 def rank_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest race day's runners ranked per race by the first model."""
-    from paddock.operators import scoring
     layers = _layers(spark, folder)
     day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
     return scoring.rank_predictions(scoring.score_runners(day_rows, layers.ranker(_default_model(layers))))
@@ -327,8 +318,7 @@ def rank_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Every model's ranking quality per race day against the published results."""
-    from paddock.operators import scoring
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     scored = None
     for model in layers.model_runs():
         part = scoring.score_runners(layers.feature_table, layers.ranker(model))
@@ -349,7 +339,6 @@ def _requests_seeing_files(layers: FeedLayers, job: str) -> list:
 
     Falls back to all valid requests when none does.
     """
-    from paddock.functions import keys
     seeing = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
     for table in [files.RUNNER_FILES]:
         delivered = layers.table(table).select(keys.file_date(F.col("path")).alias("file_day"), "delivered_at")
@@ -361,8 +350,6 @@ def _requests_seeing_files(layers: FeedLayers, job: str) -> list:
 
 
 def _new_warehouse(spark: SparkSession, purpose: str):
-    from paddock.plans.warehouse import Warehouse
-    from paddock.session import scratch_path
     return Warehouse(spark, scratch_path(spark, purpose))
 
 
@@ -371,7 +358,6 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns that day's fact rows after the run.
     """
-    from paddock.plans import jobs
     layers = _layers(spark, folder)
     request = _requests_seeing_files(layers, "refresh")[-1]
     warehouse = _new_warehouse(spark, "daily-refresh")
@@ -385,7 +371,6 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def late_results_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The latest results request (preferring one that sees files of its day), after the
     refresh runs of the same day; the day's fact rows after the replay."""
-    from paddock.plans import jobs
     layers = _layers(spark, folder)
     replay = _requests_seeing_files(layers, "results")[-1]
     warehouse = _new_warehouse(spark, "late-results")
@@ -401,8 +386,6 @@ def late_results_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every table from all deliveries on a new deployment; the resulting fact."""
-    from paddock import schemas
-    from paddock.plans import jobs
     warehouse = _new_warehouse(spark, "full-rebuild")
     jobs.full_rebuild(spark, folder, warehouse)
     return warehouse.read("fact_runs", schemas.FACT_RUNS)
@@ -410,8 +393,6 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill both raw tables from the whole history on a new deployment, then rebuild."""
-    from paddock import schemas
-    from paddock.plans import jobs
     warehouse = _new_warehouse(spark, "history-backfill")
     jobs.history_backfill(spark, folder, warehouse)
     parts = [warehouse.read(name, schemas.RAW_STORED).select(F.lit(table).alias("table_name"), "source_file",
@@ -422,8 +403,6 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_insert_new(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows a history load appends to empty raw tables (both file tables)."""
-    from paddock import schemas
-    from paddock.plans import jobs
     layers = _layers(spark, folder)
     empty = spark.createDataFrame([], schemas.RAW_STORED)
     parts = [jobs.insert_new_rows(layers.table(t), empty) for t in files.FILE_TABLES]
@@ -433,21 +412,18 @@ def raw_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest results day's runners, as visible at the results run, into the runner
     table as it stood at that day's refresh run."""
-    from paddock.plans.warehouse import merge_by_key
     layers = _layers(spark, folder)
     replay = _requests_seeing_files(layers, "results")[-1]
     earlier = [r["requested_at"] for r in _requests_of(layers, "refresh")
                if r["requested_at"] < replay["requested_at"]]
     old = FeedLayers(spark, folder, as_of=earlier[-1]).clean_runners if earlier else \
         spark.createDataFrame([], layers.clean_runners.schema)
-    batch_rows = FeedLayers(spark, folder, as_of=replay["requested_at"]).clean_runners.where(
-        F.col("file_date") == F.lit(replay["day"]))
+    batch_rows = FeedLayers(spark, folder, as_of=replay["requested_at"], file_dates=[replay["day"]]).clean_runners
     return merge_by_key(old, batch_rows, ["runner_id"])
 
 
 def daily_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest valid predict request on a new deployment; the stored ranked rows."""
-    from paddock.plans import jobs
     layers = _layers(spark, folder)
     request = _requests_of(layers, "predict")[-1]
     warehouse = _new_warehouse(spark, "daily-predict")
@@ -456,8 +432,7 @@ def daily_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The prediction table after every valid predict request, applied in request order."""
-    from paddock.operators import scoring
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     return scoring.prediction_table(layers.table(requests.RUN_REQUESTS), layers.feature_table,
                                     {m: layers.ranker(m) for m in layers.model_runs()})
 
@@ -471,8 +446,6 @@ def _delivery_sources(folder: str) -> dict[str, str]:
 
 def raw_feed_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Both raw tables landed by the streaming upsert from a fresh checkpoint (paths never overlap)."""
-    from paddock.session import scratch_path
-    from paddock.streaming import feed
     warehouse = _new_warehouse(spark, "stream-raw")
     for query in feed.start_raw_upsert(spark, _delivery_sources(folder), warehouse,
                                        scratch_path(spark, "stream-raw-checkpoints")):
@@ -482,8 +455,6 @@ def raw_feed_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-table delivery counts kept by the streaming load report, from a fresh checkpoint."""
-    from paddock.session import scratch_path
-    from paddock.streaming import feed
     output = scratch_path(spark, "stream-load-report")
     feed.start_load_report(spark, _delivery_sources(folder), output,
                            scratch_path(spark, "stream-report-checkpoints")).awaitTermination()
@@ -492,24 +463,20 @@ def stream_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_finish_ranker(spark: SparkSession, folder: str) -> DataFrame:
     """Runners of races from 2024-07-01 scored by a ranker learnt on the races before."""
-    from paddock.operators import ranker
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     return ranker.train_and_score(layers.labelled_features)
 
 
 # ------------------------------------------------------------------ further statistics
 
 def horse_stats(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import insights
     return insights.horse_stats(_layers(spark, folder).runs_with_race)
 
 
 def racecourse_stats(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import insights
     layers = _layers(spark, folder)
     return insights.racecourse_stats(layers.clean_races_full, layers.runs_with_race)
 
 
 def favourite_performance(spark: SparkSession, folder: str) -> DataFrame:
-    from paddock.operators import insights
     return insights.favourite_performance(_layers(spark, folder).runs_with_race)

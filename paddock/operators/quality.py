@@ -28,6 +28,10 @@ NOT_NULL = {
     "driver_stats": ["driver", "nb_participations", "nb_victoires", "nb_top_3"],
     "trainer_stats": ["entraineur", "nb_participations", "nb_victoires", "nb_top_3"],
     "race_profile_stats": ["conditions_course", "discipline", "distance", "nb_participations"],
+}
+
+# Not-null columns of the raw tables, checked by the loading jobs.
+RAW_NOT_NULL = {
     "raw_programme": ["id", "source_file", "file_hash", "json_data", "ingested_at"],
     "raw_runner": ["id", "source_file", "file_hash", "json_data", "ingested_at"],
 }
@@ -143,9 +147,11 @@ REPORT_SCHEMA = T.StructType([
 LAYERS = ("raw", "clean", "mart")
 
 
-def layer_checks(spark: SparkSession, layer: str, tables: dict[str, DataFrame], contracts=None) -> DataFrame:
+def layer_checks(spark: SparkSession, layer: str, tables: dict[str, DataFrame], contracts=None,
+                 not_null: dict | None = None) -> DataFrame:
     """All declared checks of one layer's tables as (table_name, check, column_name, failures)."""
-    frames = [null_counts(n, df, NOT_NULL[n]) for n, df in tables.items() if n in NOT_NULL]
+    not_null = NOT_NULL if not_null is None else not_null
+    frames = [null_counts(n, df, not_null[n]) for n, df in tables.items() if n in not_null]
     frames += [repeated_values(n, df, UNIQUE[n]) for n, df in tables.items() if n in UNIQUE]
     frames += [missing_parents(c, tables[c], cc, tables[p], pc) for c, cc, p, pc in RELATIONSHIPS
                if c in tables and p in tables]
@@ -155,9 +161,10 @@ def layer_checks(spark: SparkSession, layer: str, tables: dict[str, DataFrame],
     return union_all(frames)
 
 
-def run_layer(spark: SparkSession, layer: str, tables: dict[str, DataFrame], contracts=None) -> list:
+def run_layer(spark: SparkSession, layer: str, tables: dict[str, DataFrame], contracts=None,
+              not_null: dict | None = None) -> list:
     """Evaluate one layer's checks; the result is a handful of rows."""
-    rows = layer_checks(spark, layer, tables, contracts).collect()
+    rows = layer_checks(spark, layer, tables, contracts, not_null).collect()
     return [(layer, r["table_name"], r["check"], r["column_name"], int(r["failures"]), int(r["failures"]) == 0)
             for r in rows]
 

@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The largest model compiled into an expression; beyond it the tree walk is done by joins.
 MAX_COMPILED_NODES = 200_000

@@ -41,7 +41,8 @@ REPORTED_ONLY = {"relationships"}
 
 
 def _check(spark: SparkSession, result: RunResult, layer: str, tables: dict, contracts=None) -> None:
-    rows = quality.run_layer(spark, layer, tables, contracts)
+    not_null = {**quality.NOT_NULL, **quality.RAW_NOT_NULL}
+    rows = quality.run_layer(spark, layer, tables, contracts, not_null)
     result.checks += rows
     failed = [r for r in rows if not r[5] and r[2] not in REPORTED_ONLY]
     if failed:

@@ -15,28 +15,45 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock import schemas
 from paddock.operators import cleaning, marts, staging
-from paddock.session import configure
+from paddock.session import configure, materialize
 from paddock.sources import documents, files
 
 
 class FeedLayers:
-    """All warehouse layers over the deliveries of a feed folder visible at ``as_of``."""
+    """All warehouse layers over the deliveries of a feed folder visible at ``as_of``.
 
-    def __init__(self, spark: SparkSession, folder: str, as_of=None):
+    With ``file_dates`` only files named after those days are read: every
+    key (race, runner) encodes the date of the file it comes from, so the
+    clean rows of those dates are exactly what the full build would give,
+    and the expensive parsing runs on that slice only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, as_of=None, file_dates=None, reuse: bool = False):
         self.spark = configure(spark)
         self.folder = folder
         self.as_of = as_of
+        self.file_dates = list(file_dates) if file_dates is not None else None
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """With ``reuse``, compute a layer once into the checkpoint folder for its many readers."""
+        return materialize(df) if self.reuse else df
 
     def table(self, name: str) -> DataFrame:
         df = files.read_table(self.spark, self.folder, name)
         return files.spread(df) if name in files.FILE_TABLES else df
 
     def deliveries(self, name: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from paddock.functions import keys
         df = self.table(name)
         if self.as_of is not None:
-            from pyspark.sql import functions as F
             df = df.where(F.col("delivered_at") <= F.lit(self.as_of).cast("timestamp"))
+        if self.file_dates is not None:
+            df = df.where(keys.file_date(F.col("path")).isin(self.file_dates))
         return df
 
     # raw
@@ -60,19 +77,19 @@ class FeedLayers:
     # clean
     @cached_property
     def clean_races_full(self) -> DataFrame:
-        return cleaning.clean_races_with_lineage(self.staged_races)
+        return self._shared(cleaning.clean_races_with_lineage(self.staged_races))
 
     @cached_property
     def clean_races(self) -> DataFrame:
-        return cleaning.clean_races(self.staged_races)
+        return self.clean_races_full.select(*schemas.CLEAN_RACES.fieldNames())
 
     @cached_property
     def clean_runners_full(self) -> DataFrame:
-        return cleaning.clean_runners_with_lineage(self.staged_runners)
+        return self._shared(cleaning.clean_runners_with_lineage(self.staged_runners))
 
     @cached_property
     def clean_runners(self) -> DataFrame:
-        return cleaning.clean_runners(self.staged_runners)
+        return self.clean_runners_full.select(*schemas.CLEAN_RUNNERS.fieldNames())
 
     # marts
     @cached_property

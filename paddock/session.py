@@ -67,3 +67,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job's work tables."""
     return f"{checkpoint_root(spark)}/paddock-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and read it back (lineage cut).
+
+    Used where several later steps read the same expensive intermediate: it
+    is computed once, and a lost executor re-reads it instead of re-parsing
+    the feed.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
