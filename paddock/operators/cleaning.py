@@ -29,7 +29,7 @@ def latest_by_key(df: DataFrame, key: str) -> DataFrame:
 def with_race_times(staged: DataFrame) -> DataFrame:
     """Add the UTC start instant and the Paris race day."""
     start = start_instant(F.col("heureDepart"))
-    return staged.withColumn("start_time", start).withColumn("race_date", race_day(F.col("start_time")))
+    return staged.withColumns({"start_time": start, "race_date": race_day(start)})
 
 
 def race_local_date(staged: DataFrame) -> DataFrame:
@@ -55,21 +55,23 @@ def horse_id(name: Column, dam: Column, sire: Column, feed_id: Column) -> Column
 
 
 def with_runner_derivations(staged: DataFrame) -> DataFrame:
-    """Add normalised parents, horse id, career rates, odds and outcome flags."""
+    """Add normalised parents, horse id, career rates, odds and outcome flags (one projection)."""
     position = F.col("ordreArrivee")
-    return (staged
-            .withColumn("sire_normalized", normalize_parent_name(F.col("nomPere")))
-            .withColumn("dam_normalized", normalize_parent_name(F.col("nomMere")))
-            .withColumn("horse_id", horse_id(F.col("nom"), F.col("dam_normalized"), F.col("sire_normalized"),
-                                             F.col("idCheval")))
-            .withColumn("win_rate", exact.rate_20(F.col("nombreVictoires"), F.col("nombreCourses")))
-            .withColumn("place_rate", exact.rate_20(F.col("nombrePlaces"), F.col("nombreCourses")))
-            .withColumn("is_winner", F.coalesce(position == 1, F.lit(False)))
-            .withColumn("is_top_3", F.coalesce(position <= 3, F.lit(False)))
-            # Half away from zero to one place; above 9999.9 the cast fails the job.
-            .withColumn("odds_live", F.round("dernierRapportDirect_rapport", 1).cast("decimal(5,1)"))
-            .withColumn("odds_reference", F.round("dernierRapportReference_rapport", 1).cast("decimal(5,1)"))
-            .withColumn("is_favourite", F.col("dernierRapportDirect_favoris")))
+    sire = normalize_parent_name(F.col("nomPere"))
+    dam = normalize_parent_name(F.col("nomMere"))
+    return staged.withColumns({
+        "sire_normalized": sire,
+        "dam_normalized": dam,
+        "horse_id": horse_id(F.col("nom"), dam, sire, F.col("idCheval")),
+        "win_rate": exact.rate_20(F.col("nombreVictoires"), F.col("nombreCourses")),
+        "place_rate": exact.rate_20(F.col("nombrePlaces"), F.col("nombreCourses")),
+        "is_winner": F.coalesce(position == 1, F.lit(False)),
+        "is_top_3": F.coalesce(position <= 3, F.lit(False)),
+        # Half away from zero to one place; above 9999.9 the cast fails the job.
+        "odds_live": F.round("dernierRapportDirect_rapport", 1).cast("decimal(5,1)"),
+        "odds_reference": F.round("dernierRapportReference_rapport", 1).cast("decimal(5,1)"),
+        "is_favourite": F.col("dernierRapportDirect_favoris"),
+    })
 
 
 def normalize_names(staged: DataFrame) -> DataFrame:

@@ -112,8 +112,7 @@ def staged_runners(raw_runners: DataFrame) -> DataFrame:
         F.to_json("runner_doc").alias("runner_json"),
     )
     race_id = keys.race_key(F.col("file_date"), F.col("meeting"), F.col("race_number"))
-    return (typed.withColumn("race_id", race_id)
-            .withColumn("runner_id", keys.runner_key(F.col("race_id"), F.col("numPartant"))))
+    return typed.withColumns({"race_id": race_id, "runner_id": keys.runner_key(race_id, F.col("numPartant"))})
 
 
 def stage_runners(raw_runners: DataFrame) -> DataFrame:

@@ -26,10 +26,11 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
               .when(~valid_utf8, F.lit(NOT_UTF8))
               .when(F.col("doc").isNull() | ~jsondoc.ends_cleanly(text), F.lit(BAD_JSON))
               .when(top.isNull(), F.lit(NOT_OBJECT)))
-    return (parsed
-            .withColumn("reason", reason)
-            .withColumn("ok", F.col("reason").isNull())
-            .withColumn("payload", F.when(F.col("ok"), F.to_json(jsondoc.without_keys(top, jsondoc.VOLATILE_KEYS)))))
+    return parsed.withColumns({
+        "reason": reason,
+        "ok": reason.isNull(),
+        "payload": F.when(reason.isNull(), F.to_json(jsondoc.without_keys(top, jsondoc.VOLATILE_KEYS))),
+    })
 
 
 def parse_documents(files: DataFrame) -> DataFrame:

@@ -43,7 +43,9 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # Hashing the unique delivery id spreads rows evenly and deterministically
+        # (a round-robin split would first sort every row to stay repeatable).
+        return df.repartition(cores, "delivery_id")
     return df
 
 
