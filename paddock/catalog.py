@@ -126,7 +126,7 @@ def backfill_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of both file tables after replaying every delivery (paths never overlap)."""
     layers = _layers(spark, folder)
-    return layers.raw_programmes.unionByName(layers.raw_runners)
+    return layers.raw_programmes.drop("body").unionByName(layers.raw_runners.drop("body"))
 
 
 # ------------------------------------------------------------------ staging and cleaning

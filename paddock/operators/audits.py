@@ -37,8 +37,8 @@ def missing_runner_files(manifest: DataFrame, runner_files: DataFrame) -> DataFr
 def missing_programme_days(spark, programme_files: DataFrame, start, end) -> DataFrame:
     """Days from start to end inclusive with no good programme delivery named after them."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day"))
-    parsed = documents.parse_deliveries(programme_files).where("ok")
-    covered = (parsed.select(keys.file_date(F.col("path")).alias("day"))
+    good = documents.only_good(documents.parse_deliveries(programme_files), ["path"])
+    covered = (good.select(keys.file_date(F.col("path")).alias("day"))
                .where(F.col("day").isNotNull()).distinct())
     return days.join(covered, "day", "left_anti")
 
@@ -82,7 +82,8 @@ def delivery_churn(files_by_table: dict[str, DataFrame]) -> DataFrame:
             F.min("delivered_at").alias("first_at"),
             F.max("delivered_at").alias("last_at"),
         )
-        changes = count_value_changes(parsed.where("ok"), ["table_name", "path"], ["delivered_at", "delivery_id"],
+        good = documents.only_good(parsed, ["table_name", "path", "delivered_at", "delivery_id", "payload_hash"])
+        changes = count_value_changes(good, ["table_name", "path"], ["delivered_at", "delivery_id"],
                                       "payload_hash", F.date_trunc("hour", F.col("delivered_at")))
         part = (summary.join(changes, ["table_name", "path"], "left")
                 .select("table_name", "path", "deliveries", "good", "distinct_bytes",

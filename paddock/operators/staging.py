@@ -18,6 +18,12 @@ from paddock.functions.dates import parse_yyyymmdd
 LINEAGE = ["raw_id", "source_file", "file_hash", "ingested_at", "landed_at"]
 
 
+def landed_document(raw: DataFrame):
+    """The landed payload as a variant: the parsed ``body`` when the raw rows carry it,
+    else a parse of the stored ``json_data`` text."""
+    return F.col("body") if "body" in raw.columns else F.parse_json("json_data")
+
+
 def _lineage(raw: DataFrame) -> list:
     return [F.col("id").alias("raw_id"), "source_file", "file_hash", "ingested_at",
             F.col("updated_at").alias("landed_at")]
@@ -30,7 +36,7 @@ def explode_races(raw_programmes: DataFrame) -> DataFrame:
     (0-based order of the race in its file) comes from a single posexplode
     without any window or shuffle.  Missing, null or empty arrays give no rows.
     """
-    doc = F.parse_json("json_data")
+    doc = landed_document(raw_programmes)
     pairs = F.flatten(F.transform(
         jsondoc.array_at(doc, "$.programme.reunions"),
         lambda meeting: F.transform(jsondoc.array_at(meeting, "$.courses"),
@@ -84,7 +90,7 @@ def stage_races(raw_programmes: DataFrame) -> DataFrame:
 
 def explode_runners(raw_runners: DataFrame) -> DataFrame:
     """One row per participants[] element of every landed runner file."""
-    doc = F.parse_json("json_data")
+    doc = landed_document(raw_runners)
     exploded = raw_runners.select(*_lineage(raw_runners),
                                   F.posexplode(jsondoc.array_at(doc, "$.participants")).alias("position_in_file", "runner_doc"))
     return exploded.withColumn("position_in_file", F.col("position_in_file").cast("int"))

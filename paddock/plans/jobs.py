@@ -72,7 +72,7 @@ def upsert_raw_day(warehouse: Warehouse, files_df: DataFrame, table: str, day: d
     counts = parsed.agg(F.count(F.lit(1)).alias("seen"), F.count_if("ok").alias("ok")).first()
     report = {"table_name": table, "files_seen": counts["seen"], "rows_attempted": counts["ok"],
               "failed_files": counts["seen"] - counts["ok"]}
-    good = parsed.where("ok").select(F.col("path").alias("source_file"), "delivered_at", "payload")
+    good = documents.only_good(parsed, [F.col("path").alias("source_file"), "delivered_at", "payload"])
     name = schemas.RAW_TABLES[table]
     old = warehouse.read_partitions(name, [day], schemas.RAW_STORED)
     joined = good.alias("b").join(old.alias("o"), "source_file", "left")
@@ -204,9 +204,8 @@ def insert_new_rows(files_df: DataFrame, existing: DataFrame) -> DataFrame:
     order is kept; contents or paths already in ``existing`` are skipped.
     """
     visible = files.visible_files(files_df)
-    parsed = documents.parse_deliveries(visible).where("ok")
-    hashed = parsed.select("path", "delivered_at", F.sha2(F.col("content"), 256).alias("file_hash"),
-                           F.to_json("doc").alias("json_data"))
+    hashed = documents.only_good(documents.parse_deliveries(visible), [
+        "path", "delivered_at", F.sha2(F.col("content"), 256).alias("file_hash"), F.to_json("doc").alias("json_data")])
     first = hashed.groupBy("file_hash").agg(F.min_by(F.struct("path", "delivered_at", "json_data"), "path").alias("f"))
     rows = first.select(F.col("f.path").alias("source_file"), "file_hash", "f.json_data",
                         F.col("f.delivered_at").alias("ingested_at"), F.col("f.delivered_at").alias("updated_at"),

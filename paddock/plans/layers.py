@@ -59,11 +59,11 @@ class FeedLayers:
     # raw
     @cached_property
     def raw_programmes(self) -> DataFrame:
-        return documents.raw_rows(self.deliveries(files.PROGRAMME_FILES))
+        return documents.raw_rows(self.deliveries(files.PROGRAMME_FILES), keep_body=True)
 
     @cached_property
     def raw_runners(self) -> DataFrame:
-        return documents.raw_rows(self.deliveries(files.RUNNER_FILES))
+        return documents.raw_rows(self.deliveries(files.RUNNER_FILES), keep_body=True)
 
     # staged
     @cached_property

@@ -12,11 +12,13 @@ EMPTY, NOT_UTF8, BAD_JSON, NOT_OBJECT = "empty", "not_utf8", "bad_json", "not_ob
 
 
 def parse_deliveries(files: DataFrame) -> DataFrame:
-    """Add ``doc`` (variant), ``ok``, ``reason`` and ``payload`` to each delivery.
+    """Add ``doc`` (variant), ``ok``, ``reason``, ``body`` and ``payload`` to each delivery.
 
-    ``payload`` is the document without its volatile top-level keys, as
-    canonical JSON text (sorted keys, no white space); NULL for rejects.
-    Repeated keys keep their last value (see paddock.session).
+    ``body`` is the document without its volatile top-level keys, as a
+    variant; ``payload`` is the same as canonical JSON text (sorted keys, no
+    white space).  Both are NULL for rejects.  Repeated keys keep their last
+    value (see paddock.session).  Columns nobody reads are pruned, so the
+    text is only written when a query asks for it.
     """
     text = F.col("content").cast("string")
     parsed = files.withColumn("doc", F.try_parse_json(text))
@@ -26,13 +28,29 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
               .when(~valid_utf8, F.lit(NOT_UTF8))
               .when(F.col("doc").isNull() | ~jsondoc.ends_cleanly(text), F.lit(BAD_JSON))
               .when(top.isNull(), F.lit(NOT_OBJECT)))
+    stripped = jsondoc.without_keys(top, jsondoc.VOLATILE_KEYS)
     return parsed.withColumns({
         "reason": reason,
         "ok": reason.isNull(),
-        "payload": F.when(reason.isNull(), F.to_json(jsondoc.without_keys(top, jsondoc.VOLATILE_KEYS))),
+        "body": F.when(reason.isNull(), F.to_variant_object(stripped)),
+        "payload": F.when(reason.isNull(), F.to_json(stripped)),
     })
 
 
+def only_good(parsed: DataFrame, columns: list) -> DataFrame:
+    """The given columns of good deliveries only, selected without a Filter node.
+
+    A Filter on a column derived from the parsed document is pushed below
+    the projection that parses it, with the parse copied into its condition
+    (twice, for the reason checks), and below any repartitioning: every
+    document would be parsed three times by the few tasks reading the input.
+    Exploding a one-element array for good rows (NULL otherwise, which gives
+    no row) keeps the parse in one projection.
+    """
+    packed = F.when(F.col("ok"), F.array(F.struct(*columns)))
+    return parsed.select(F.explode(packed).alias("_good")).select("_good.*")
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
     """One row per delivery: whether it is a good JSON object, why not, and its payload."""
     return parse_deliveries(files).select("delivery_id", "path", "ok", "reason", "payload")
@@ -44,39 +62,49 @@ def canonical_fingerprint(files: DataFrame) -> DataFrame:
     Equal exactly when the documents without ``cached`` and ``timestampFlux``
     are equal JSON values: key order, layout and escapes never matter.
     """
-    return (parse_deliveries(files).where("ok")
-            .select("delivery_id", "path", F.sha2(F.col("payload"), 256).alias("fingerprint")))
+    parsed = parse_deliveries(files)
+    return only_good(parsed, ["delivery_id", "path", F.sha2(F.col("payload"), 256).alias("fingerprint")])
 
 
 def good_deliveries(files: DataFrame) -> DataFrame:
     """Good deliveries with their payload; repeated listings (same path and time) kept once."""
-    good = parse_deliveries(files).where("ok").select("delivery_id", "path", "delivered_at", "payload")
+    good = only_good(parse_deliveries(files), ["delivery_id", "path", "delivered_at", "payload"])
     order = Window.partitionBy("path", "delivered_at").orderBy(F.col("delivery_id").desc())
     return good.withColumn("_pick", F.row_number().over(order)).where("_pick = 1").drop("_pick")
 
 
-def raw_rows(files: DataFrame) -> DataFrame:
+def raw_rows(files: DataFrame, keep_body: bool = False) -> DataFrame:
     """Fold every good delivery into one raw row per path, as keyed upserts would.
 
     json_data is the last good payload, file_hash its fingerprint,
     ingested_at and updated_at the first and last good delivery times and
-    import_count the number of good deliveries.  id is a stable hash of the
-    path.  All parts are partial aggregates, so a path delivered very often
-    is combined map-side instead of landing whole in one task.
+    import_count the number of good deliveries (a delivery listed twice, same
+    path and time, counts once).  id is a stable hash of the path.
+
+    Every document is parsed once.  Repeated listings are dropped by a
+    ranking window that prefers a good copy; the fold then uses conditional
+    partial aggregates (rejects contribute NULLs, which they ignore), so a
+    path delivered very often is combined map-side instead of landing whole
+    in one task.  With ``keep_body`` the parsed payload is kept as a variant
+    column ``body`` so that staging does not parse it again.
     """
-    good = good_deliveries(files)
-    latest = F.struct("delivered_at", "delivery_id")
-    folded = good.groupBy("path").agg(
-        F.max_by("payload", latest).alias("json_data"),
-        F.min("delivered_at").alias("ingested_at"),
-        F.max("delivered_at").alias("updated_at"),
-        F.count(F.lit(1)).cast("int").alias("import_count"),
-    )
+    parsed = parse_deliveries(files).select("delivery_id", "path", "delivered_at", "ok", "body")
+    once_order = Window.partitionBy("path", "delivered_at").orderBy(F.col("ok").desc(), F.col("delivery_id").desc())
+    once = parsed.withColumn("_pick", F.row_number().over(once_order)).where("_pick = 1")
+    good = F.col("ok")
+    folded = once.groupBy("path").agg(
+        F.max_by("body", F.when(good, F.struct("delivered_at", "delivery_id"))).alias("body"),
+        F.min(F.when(good, F.col("delivered_at"))).alias("ingested_at"),
+        F.max(F.when(good, F.col("delivered_at"))).alias("updated_at"),
+        F.count_if(good).cast("int").alias("import_count"),
+    ).where(F.col("import_count") > 0)
+    json_data = F.to_json("body")
     return folded.select(
         F.xxhash64("path").alias("id"),
         F.col("path").alias("source_file"),
-        F.sha2("json_data", 256).alias("file_hash"),
-        "json_data", "ingested_at", "updated_at", "import_count",
+        F.sha2(json_data, 256).alias("file_hash"),
+        json_data.alias("json_data"), "ingested_at", "updated_at", "import_count",
+        *(["body"] if keep_body else []),
     )
 
 
