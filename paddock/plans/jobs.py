@@ -137,7 +137,7 @@ def refresh_day(spark: SparkSession, folder: str, warehouse: Warehouse, day: dt.
         raise ValueError("a valid run date is required")
     result = RunResult()
     for table in files.FILE_TABLES:
-        result.load_report.append(upsert_raw_day(warehouse, files.read_table(spark, folder, table), table, day,
+        result.load_report.append(upsert_raw_day(warehouse, files.read_files(spark, folder, table), table, day,
                                                  run_time, run_id))
     raw_tables = {name: warehouse.read_partitions(name, [day], schemas.RAW_STORED)
                   for name in schemas.RAW_TABLES.values()}
@@ -187,7 +187,7 @@ def full_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse, run_tim
     configure(spark)
     result = RunResult()
     for table, name in schemas.RAW_TABLES.items():
-        rows = documents.raw_rows(files.read_table(spark, folder, table))
+        rows = documents.raw_rows(files.read_files(spark, folder, table))
         stored = rows.select(*[c for c in schemas.RAW.fieldNames()], F.col("updated_at").alias("delivered_at"),
                              F.lit(0).cast("bigint").alias("run_id"),
                              keys.file_date(F.col("source_file")).alias("file_date"))
@@ -220,7 +220,7 @@ def history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse, run
     configure(spark)
     result = RunResult()
     for table, name in schemas.RAW_TABLES.items():
-        files_df = files.read_table(spark, folder, table)
+        files_df = files.read_files(spark, folder, table)
         existing = warehouse.read(name, schemas.RAW_STORED)
         new_rows = insert_new_rows(files_df, existing)
         seen = documents.parse_deliveries(files.visible_files(files_df)).agg(

@@ -42,8 +42,9 @@ class FeedLayers:
         return materialize(df) if self.reuse else df
 
     def table(self, name: str) -> DataFrame:
-        df = files.read_table(self.spark, self.folder, name)
-        return files.spread(df) if name in files.FILE_TABLES else df
+        if name in files.FILE_TABLES:
+            return files.read_files(self.spark, self.folder, name)
+        return files.read_table(self.spark, self.folder, name)
 
     def deliveries(self, name: str) -> DataFrame:
         from pyspark.sql import functions as F

@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.withColumns(instants) if instants else df
 
 
+def read_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a file table (deliveries with their content), spread for parsing."""
+    return spread(read_table(spark, folder, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a thin input at least one partition per core before expensive parsing.
 
