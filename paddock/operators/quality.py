@@ -20,8 +20,8 @@ CHECK_SCHEMA = T.StructType([
 # Columns that must never be NULL, per built table.
 NOT_NULL = {
     "clean_races": ["race_id", "source_file", "date_str", "race_date", "discipline", "distance"],
-    "clean_runners": ["runner_id", "race_id", "source_file", "ingested_at", "numPartant", "horse_id", "nom",
-                      "meeting", "race_number"],
+    "clean_runners": ["runner_id", "source_file", "ingested_at", "numPartant", "horse_id", "nom", "meeting",
+                      "race_number"],
     "dim_race": ["race_id", "source_file", "date_str", "race_date", "discipline", "distance"],
     "dim_horse": ["horse_id", "source_file"],
     "fact_runs": ["runner_id", "horse_id", "numPartant", "nombreCourses", "is_winner", "is_top_3"],

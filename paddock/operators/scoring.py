@@ -157,7 +157,7 @@ def _goes_left(node: Node, feature: Feature | None) -> Column:
         return (F.when(x.isin(*node.left_levels), True)
                 .when(x.isin(*known) if known else F.lit(False), False)
                 .otherwise(missing_side))
-    if node.threshold is None:
+    if node.threshold is None or feature.categorical:
         return missing_side
     usable = x.isNotNull() & ~F.isnan(x)
     return F.when(usable, x <= F.lit(float(node.threshold))).otherwise(missing_side)

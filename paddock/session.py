@@ -45,10 +45,12 @@ def build_session(master: str = "local[*]", app_name: str = "paddock", shuffle_p
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**REQUIRED_CONF, **SCALE_DEFAULTS}.items():
         builder = builder.config(key, value)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    # The cluster's shared folder wins; ``checkpoint_dir`` only fills in when none is named.
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None) \
+            and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return configure(spark)
 
 
@@ -58,7 +60,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs cut long lineages by writing tables below this folder, so a lost
     executor never forces a recomputation from the raw feed.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for work tables")
     return root.rstrip("/")
