@@ -28,13 +28,8 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
               .when(~valid_utf8, F.lit(NOT_UTF8))
               .when(F.col("doc").isNull() | ~jsondoc.ends_cleanly(text), F.lit(BAD_JSON))
               .when(top.isNull(), F.lit(NOT_OBJECT)))
-    stripped = jsondoc.without_keys(top, jsondoc.VOLATILE_KEYS)
-    return parsed.withColumns({
-        "reason": reason,
-        "ok": reason.isNull(),
-        "body": F.when(reason.isNull(), F.to_variant_object(stripped)),
-        "payload": F.when(reason.isNull(), F.to_json(stripped)),
-    })
+    body = F.when(reason.isNull(), F.to_variant_object(jsondoc.without_keys(top, jsondoc.VOLATILE_KEYS)))
+    return parsed.withColumns({"reason": reason, "ok": reason.isNull(), "body": body, "payload": F.to_json(body)})
 
 
 def only_good(parsed: DataFrame, columns: list) -> DataFrame:

@@ -24,7 +24,8 @@ def _split_deliveries(source: str, parts: int) -> str:
 
 
 def _published(df):
-    return {r["source_file"]: (json.loads(r["json_data"]), r["ingested_at"], r["updated_at"], r["import_count"], r["id"])
+    return {r["source_file"]: (json.loads(r["json_data"]), r["file_hash"], r["ingested_at"], r["updated_at"],
+                               r["import_count"], r["id"])
             for r in df.collect()}
 
 
