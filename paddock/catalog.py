@@ -72,10 +72,12 @@ def parse_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def canonical_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every good document of both tables, blind to volatile keys, key order and layout."""
     return _both(_layers(spark, folder), documents.canonical_fingerprint)
 
 
 def content_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """SHA-256 of the stored bytes of every delivery of both tables."""
     return _both(_layers(spark, folder), files.content_fingerprint)
 
 
@@ -87,10 +89,12 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every race announced by a landed programme and its runner file name."""
     return audits.race_manifest(_layers(spark, folder).raw_programmes)
 
 
 def missing_runner_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced races whose runner file never arrived."""
     layers = _layers(spark, folder)
     return audits.missing_runner_files(audits.race_manifest(layers.raw_programmes), layers.table(files.RUNNER_FILES))
 
@@ -104,6 +108,7 @@ def missing_programme_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Per path of both tables: deliveries, good ones, distinct contents and real payload changes."""
     return audits.delivery_churn(_file_tables(_layers(spark, folder)))
 
 
@@ -114,6 +119,7 @@ def resolve_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each request's date text is a real ddMMyyyy date."""
     return requests.validate_dates(_layers(spark, folder).table(requests.RUN_REQUESTS))
 
 
@@ -132,51 +138,63 @@ def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ staging and cleaning
 
 def flatten_programme(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per race of every landed programme, with its meeting, as JSON text."""
     return staging.flatten_programme(_layers(spark, folder).raw_programmes)
 
 
 def flatten_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per runner element of every landed runner file, as JSON text."""
     return staging.flatten_runners(_layers(spark, folder).raw_runners)
 
 
 def stage_races(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed, schema-on-read race table."""
     return staging.stage_races(_layers(spark, folder).raw_programmes)
 
 
 def stage_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed, schema-on-read runner table."""
     return staging.stage_runners(_layers(spark, folder).raw_runners)
 
 
 def natural_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Race and runner keys of every staged race and runner."""
     layers = _layers(spark, folder)
     return staging.natural_keys(layers.staged_races, layers.staged_runners)
 
 
 def race_local_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged race's UTC start instant and Paris race day."""
     return cleaning.race_local_date(_layers(spark, folder).staged_races)
 
 
 def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged runner's normalised sire and dam names."""
     return cleaning.normalize_names(_layers(spark, folder).staged_runners)
 
 
 def horse_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged runner's horse id."""
     return cleaning.horse_identity(_layers(spark, folder).staged_runners)
 
 
 def career_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged runner's exact career win and place rates."""
     return cleaning.career_rates(_layers(spark, folder).staged_runners)
 
 
 def outcome_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staged runner's winner and top-3 flags."""
     return cleaning.outcome_flags(_layers(spark, folder).staged_runners)
 
 
 def clean_races(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean race table built from every landed programme."""
     return _layers(spark, folder).clean_races
 
 
 def clean_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean runner table built from every landed runner file."""
     return _layers(spark, folder).clean_runners
 
 
@@ -190,39 +208,48 @@ def run_date_filter(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ marts
 
 def dim_race(spark: SparkSession, folder: str) -> DataFrame:
+    """The race dimension: every clean race."""
     return _layers(spark, folder).dim_race
 
 
 def dim_horse(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per horse from its most recently ingested runner row."""
     return _layers(spark, folder).dim_horse
 
 
 def fact_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The race-runner fact over every landed file, orphans kept."""
     return _layers(spark, folder).fact_runs
 
 
 def fact_with_race(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with their race columns, orphans dropped: the statistics input."""
     return _layers(spark, folder).fact_with_race
 
 
 def orphan_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows without a race, with the race key their file name implies."""
     layers = _layers(spark, folder)
     return marts.orphan_runners(layers.fact_runs, layers.clean_runners)
 
 
 def driver_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-driver statistics over runners with a race."""
     return _layers(spark, folder).driver_stats
 
 
 def trainer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-trainer statistics over runners with a race, with distinct horses."""
     return _layers(spark, folder).trainer_stats
 
 
 def race_profile_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics per conditions text, discipline and distance."""
     return _layers(spark, folder).race_profile_stats
 
 
 def result_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Each race's published arrival order against its runners' finish positions."""
     layers = _layers(spark, folder)
     return audits.result_consistency(layers.clean_races, layers.clean_runners)
 
@@ -237,10 +264,12 @@ def _built_tables(layers: FeedLayers) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the declared not-null columns of every built table."""
     return quality.check_not_null(_built_tables(_layers(spark, folder, reuse=True)))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated values of the declared unique columns, raw ids included."""
     layers = _layers(spark, folder, reuse=True)
     tables = _built_tables(layers)
     tables.update({"raw_programme": layers.raw_programmes, "raw_runner": layers.raw_runners})
@@ -248,10 +277,12 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Child keys without a parent, per declared relationship."""
     return quality.check_relationships(_built_tables(_layers(spark, folder, reuse=True)))
 
 
 def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Column contract and primary-key checks of the clean race and runner tables."""
     layers = _layers(spark, folder, reuse=True)
     return quality.enforce_contract(spark, {
         "clean_races": (layers.clean_races, schemas.CLEAN_RACES, "race_id"),
@@ -287,6 +318,7 @@ def _latest_race_day(layers: FeedLayers):
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One pre-race feature row per runner with a race and a horse id."""
     return _layers(spark, folder).feature_table
 
 
@@ -470,13 +502,16 @@ def train_finish_ranker(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ further statistics
 
 def horse_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-horse runs, wins, top-3 finishes, race days and drivers."""
     return insights.horse_stats(_layers(spark, folder).runs_with_race)
 
 
 def racecourse_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Meetings, races, runs and field sizes per racecourse."""
     layers = _layers(spark, folder)
     return insights.racecourse_stats(layers.clean_races_full, layers.runs_with_race)
 
 
 def favourite_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How often favourites won or placed, per discipline and month."""
     return insights.favourite_performance(_layers(spark, folder).runs_with_race)
