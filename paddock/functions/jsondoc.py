@@ -58,6 +58,20 @@ def field(doc: Column, path: str, spark_type: str) -> Column:
     return text.cast(spark_type)
 
 
+def fields(doc: str, specs) -> list[Column]:
+    """Typed columns read from a variant column, one per (name, JSON path, type).
+
+    Same rules as ``field``; the whole list is built as SQL expressions so a
+    wide table costs one call per column when the plan is assembled.
+    """
+    out = []
+    for name, path, spark_type in specs:
+        text = f"variant_get(`{doc}`, '{path}', 'string')"
+        sql = text if spark_type == "string" else f"CAST({text} AS {spark_type})"
+        out.append(F.expr(f"{sql} AS `{name}`"))
+    return out
+
+
 def array_at(doc: Column, path: str) -> Column:
     """The array at a path as array<variant>; missing, null or non-array gives an empty array."""
     return F.coalesce(F.try_variant_get(doc, path, "array<variant>"), F.array().cast("array<variant>"))

@@ -73,8 +73,8 @@ def staged_races(raw_programmes: DataFrame) -> DataFrame:
     typed = races.select(
         *LINEAGE, "file_date", "position_in_file",
         date_str.alias("date_str"),
-        *[jsondoc.field(F.col("meeting"), path, t).alias(c) for c, path, t in schemas.MEETING_FIELDS],
-        *[jsondoc.field(F.col("race_doc"), path, t).alias(c) for c, path, t in schemas.RACE_FIELDS],
+        *jsondoc.fields("meeting", schemas.MEETING_FIELDS),
+        *jsondoc.fields("race_doc", schemas.RACE_FIELDS),
         *[jsondoc.json_text(F.variant_get(F.col("race_doc"), path, "variant")).alias(c)
           for c, path in schemas.RACE_JSON_PARTS],
         F.to_json("race_doc").alias("race_json"),
@@ -114,7 +114,7 @@ def staged_runners(raw_runners: DataFrame) -> DataFrame:
         *LINEAGE, "position_in_file",
         keys.file_date(F.col("source_file")).alias("file_date"),
         meeting.alias("meeting"), race.alias("race_number"),
-        *[jsondoc.field(F.col("runner_doc"), path, t).alias(c) for c, path, t in schemas.RUNNER_FIELDS],
+        *jsondoc.fields("runner_doc", schemas.RUNNER_FIELDS),
         F.to_json("runner_doc").alias("runner_json"),
     )
     race_id = keys.race_key(F.col("file_date"), F.col("meeting"), F.col("race_number"))
