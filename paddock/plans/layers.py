@@ -14,9 +14,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators import cleaning, marts, staging
+from paddock.functions import keys
+from paddock.operators import cleaning, marts, scoring, staging
 from paddock.session import configure, materialize
 from paddock.sources import documents, files
 
@@ -47,9 +49,6 @@ class FeedLayers:
         return files.read_table(self.spark, self.folder, name)
 
     def deliveries(self, name: str) -> DataFrame:
-        from pyspark.sql import functions as F
-
-        from paddock.functions import keys
         df = self.table(name)
         if self.as_of is not None:
             df = df.where(F.col("delivered_at") <= F.lit(self.as_of).cast("timestamp"))
@@ -129,19 +128,15 @@ class FeedLayers:
     # scoring
     @cached_property
     def feature_table(self) -> DataFrame:
-        from paddock.operators import scoring
         return scoring.feature_table_from_runs(self.runs_with_race)
 
     @cached_property
     def labelled_features(self) -> DataFrame:
         """Feature rows with the finish position and flags kept, for training."""
-        from paddock.operators import scoring
         return scoring.feature_table_from_runs(self.runs_with_race, keep_outcome=True)
 
     def ranker(self, model_run: str):
-        from paddock.operators import scoring
         return scoring.load_ranker(self.table("model_features"), self.table("ranker_nodes"), model_run)
 
     def model_runs(self) -> list[str]:
-        from paddock.operators import scoring
         return scoring.model_runs(self.table("model_features"))
