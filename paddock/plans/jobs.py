@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
+from paddock.functions.dates import parse_ddmmyyyy
 from paddock.operators import cleaning, marts, quality, scoring, staging
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse, merge_into
@@ -269,3 +270,50 @@ def predict_day(spark: SparkSession, folder: str, warehouse: Warehouse, day, mod
                                F.coalesce("first_at", "ingested_at").alias("ingested_at"), "updated_at")
     merge_into(warehouse, "predictions", batch, ["race_id", "horse_id"], schemas.PREDICTIONS)
     return stored_run.select(*scoring.PREDICTION_COLUMNS)
+
+
+# ---------------------------------------------------------------- request log
+
+@dataclass
+class RequestOutcome:
+    request_id: int
+    job: str
+    day: dt.date | None
+    status: str
+    detail: str = ""
+
+
+def replay_requests(spark: SparkSession, folder: str, warehouse: Warehouse, run_requests: DataFrame,
+                    until=None) -> list[RequestOutcome]:
+    """Run every requested job in request order, as the scheduler would have.
+
+    ``refresh`` and ``results`` run ``refresh_day`` for their day at their
+    request time, ``predict`` runs ``predict_day`` with its model, and
+    ``backfill`` runs ``history_backfill``.  A request with an invalid date is
+    refused; a failing quality check stops that run only.  The log is small
+    (one row per run), so it is read to the driver; every run is a Spark job.
+    """
+    log = run_requests.select("request_id", "requested_at", "job", "model_run",
+                              parse_ddmmyyyy(F.col("date_input")).alias("day"))
+    if until is not None:
+        log = log.where(F.col("requested_at") <= F.lit(until).cast("timestamp"))
+    outcomes = []
+    for r in log.orderBy("requested_at", "request_id").collect():
+        job, day = r["job"], r["day"]
+        try:
+            if job == "backfill":
+                history_backfill(spark, folder, warehouse, run_id=r["request_id"])
+            elif day is None:
+                outcomes.append(RequestOutcome(r["request_id"], job, None, "refused", "invalid date"))
+                continue
+            elif job in ("refresh", "results"):
+                refresh_day(spark, folder, warehouse, day, r["requested_at"], r["request_id"])
+            elif job == "predict":
+                predict_day(spark, folder, warehouse, day, r["model_run"], r["requested_at"])
+            else:
+                outcomes.append(RequestOutcome(r["request_id"], job, day, "refused", "unknown job"))
+                continue
+            outcomes.append(RequestOutcome(r["request_id"], job, day, "done"))
+        except quality.QualityError as error:
+            outcomes.append(RequestOutcome(r["request_id"], job, day, "stopped", str(error)[:200]))
+    return outcomes

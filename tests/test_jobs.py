@@ -128,3 +128,19 @@ def test_backfill_appends_only_new_content(spark, feed):
     jobs.history_backfill(spark, feed, wh, run_id=1)
     assert _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file") == first
     assert len(first) == 3
+
+
+def test_request_log_replay(spark, feed):
+    from tests.conftest import write_requests
+    write_requests(feed, [
+        (1, at("2024-06-01", 2), "refresh", "01062024", None),
+        (2, at("2024-06-02", 1), "results", "01062024", None),
+        (3, at("2024-06-02", 2), "refresh", "2024-06-02", None),
+        (4, at("2024-06-02", 3), "refresh", "02062024", None),
+    ])
+    wh = _warehouse(spark)
+    outcomes = jobs.replay_requests(spark, feed, wh, spark.read.parquet(f"{feed}/run_requests.parquet"))
+    assert [(o.request_id, o.status) for o in outcomes] == [(1, "done"), (2, "done"), (3, "refused"), (4, "done")]
+    fact = _rows(wh.read("fact_runs", schemas.FACT_RUNS), "runner_id")
+    assert len(fact) == 7 and fact["2024-06-01_R1C1_P3"]["ordreArrivee"] is None
+    assert fact["2024-06-01_R1C1_P1"]["ordreArrivee"] == 2
