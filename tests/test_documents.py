@@ -6,6 +6,7 @@ import hashlib
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from paddock.sources import documents, files
 from tests.conftest import at, write_file_table
@@ -74,8 +75,9 @@ def _python_raw(table):
     return state
 
 
-def test_raw_fold_matches_replay(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_raw_fold_matches_replay(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     expected = _python_raw(pq.read_table(f"{folder}/runner_files.parquet"))
     got = {r["source_file"]: r for r in documents.raw_rows(files.read_table(spark, folder, "runner_files")).collect()}
     assert set(got) == set(expected)

@@ -15,7 +15,7 @@ import pytest
 from paddock.plans.layers import FeedLayers
 from tests.test_documents import _python_raw
 
-FOLDERS = ["sf0.01", "sf0.001", "odd"]
+FOLDERS = ["sf0.01", "sf0.001", "odd", "sf0.1"]
 
 
 def _int(v):
