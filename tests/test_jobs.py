@@ -12,43 +12,11 @@ from paddock import schemas
 from paddock.operators import quality
 from paddock.plans import jobs
 from paddock.plans.warehouse import Warehouse, merge_by_key
-from tests.conftest import at, write_file_table
+from tests.conftest import at
 
 D1, D2 = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
 
 
-def _programme(day_ms, races):
-    return {"cached": False, "timestampFlux": day_ms, "programme": {"reunions": [{"numOfficiel": 1, "courses": [
-        {"numReunion": 1, "numOrdre": n, "heureDepart": day_ms + n * 1_800_000, "discipline": "PLAT",
-         "distance": 1600 + n, "conditions": "C", "nombreDeclaresPartants": size} for n, size in races]}]}}
-
-
-def _runners(n, results=None, flux=1):
-    return {"cached": True, "timestampFlux": flux, "participants": [
-        {"numPartant": i, "idCheval": f"H{i}", "nom": f"HORSE {i}", "driver": f"D{i % 2}", "entraineur": "T",
-         "nombreCourses": 4, "nombreVictoires": 1, **({"ordreArrivee": results[i - 1]} if results else {})}
-        for i in range(1, n + 1)]}
-
-
-@pytest.fixture(scope="module")
-def feed():
-    folder = tempfile.mkdtemp(prefix="paddock-jobs-feed-")
-    ms1, ms2 = 1717221600000, 1717308000000
-    write_file_table(folder, "programme_files", [
-        ("/l/course/20240601_course.json", at("2024-06-01", 0, 50), _programme(ms1, [(1, 3), (2, 2)])),
-        ("/l/course/20240602_course.json", at("2024-06-02", 0, 50), _programme(ms2, [(1, 2)])),
-    ])
-    write_file_table(folder, "runner_files", [
-        ("/l/participant/20240601_participant_r1_c1.json", at("2024-06-01", 1, 0), _runners(3)),
-        ("/l/participant/20240601_participant_r1_c2.json", at("2024-06-01", 1, 1), _runners(2)),
-        # The results version of race 1 lists one runner fewer.
-        ("/l/participant/20240601_participant_r1_c1.json", at("2024-06-02", 0, 30), _runners(2, [2, 1], flux=2)),
-        ("/l/participant/20240601_participant_r1_c2.json", at("2024-06-02", 0, 31), _runners(2, [1, 2], flux=3)),
-        ("/l/participant/20240602_participant_r1_c1.json", at("2024-06-02", 1, 0), _runners(2, [1, 2])),
-    ])
-    return folder
-
-
 def _warehouse(spark):
     return Warehouse(spark, tempfile.mkdtemp(prefix="paddock-wh-"))
 
@@ -57,12 +25,12 @@ def _rows(df, key):
     return {r[key]: r.asDict() for r in df.collect()}
 
 
-def test_replay_brings_results_and_keeps_missing_runner(spark, feed):
+def test_replay_brings_results_and_keeps_missing_runner(spark, small_feed):
     wh = _warehouse(spark)
-    jobs.refresh_day(spark, feed, wh, D1, at("2024-06-01", 2), run_id=1)
+    jobs.refresh_day(spark, small_feed, wh, D1, at("2024-06-01", 2), run_id=1)
     before = _rows(jobs.day_fact(wh, D1), "runner_id")
     assert len(before) == 5 and all(r["ordreArrivee"] is None for r in before.values())
-    jobs.refresh_day(spark, feed, wh, D1, at("2024-06-02", 1), run_id=2)
+    jobs.refresh_day(spark, small_feed, wh, D1, at("2024-06-02", 1), run_id=2)
     after = _rows(jobs.day_fact(wh, D1), "runner_id")
     assert set(after) == set(before)
     assert after["2024-06-01_R1C1_P1"]["ordreArrivee"] == 2 and after["2024-06-01_R1C1_P2"]["is_winner"]
@@ -71,15 +39,15 @@ def test_replay_brings_results_and_keeps_missing_runner(spark, feed):
     assert {r["import_count"] for r in raw.values()} == {2}
 
 
-def test_rerun_is_idempotent_and_replay_touches_only_raw_counters(spark, feed):
+def test_rerun_is_idempotent_and_replay_touches_only_raw_counters(spark, small_feed):
     wh = _warehouse(spark)
-    jobs.refresh_day(spark, feed, wh, D1, at("2024-06-02", 1), run_id=7)
+    jobs.refresh_day(spark, small_feed, wh, D1, at("2024-06-02", 1), run_id=7)
     snapshot = {t: _rows(wh.read(t, s), k) for t, s, k in [
         ("raw_runner", schemas.RAW_STORED, "source_file"), ("clean_runners", schemas.CLEAN_RUNNERS, "runner_id"),
         ("fact_runs", schemas.FACT_RUNS, "runner_id")]}
-    jobs.refresh_day(spark, feed, wh, D1, at("2024-06-02", 1), run_id=7)
+    jobs.refresh_day(spark, small_feed, wh, D1, at("2024-06-02", 1), run_id=7)
     assert _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file") == snapshot["raw_runner"]
-    jobs.refresh_day(spark, feed, wh, D1, at("2024-06-02", 3), run_id=8)
+    jobs.refresh_day(spark, small_feed, wh, D1, at("2024-06-02", 3), run_id=8)
     raw = _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file")
     for path, row in raw.items():
         old = snapshot["raw_runner"][path]
@@ -90,11 +58,11 @@ def test_rerun_is_idempotent_and_replay_touches_only_raw_counters(spark, feed):
     assert _rows(wh.read("fact_runs", schemas.FACT_RUNS), "runner_id") == snapshot["fact_runs"]
 
 
-def test_day_by_day_equals_full_rebuild(spark, feed):
+def test_day_by_day_equals_full_rebuild(spark, small_feed):
     daily, full = _warehouse(spark), _warehouse(spark)
     for run_id, day in enumerate([D1, D2], start=1):
-        jobs.refresh_day(spark, feed, daily, day, at("2024-06-03"), run_id=run_id)
-    jobs.full_rebuild(spark, feed, full)
+        jobs.refresh_day(spark, small_feed, daily, day, at("2024-06-03"), run_id=run_id)
+    jobs.full_rebuild(spark, small_feed, full)
     cols = [c for c in schemas.FACT_RUNS.fieldNames()]
     left = _rows(daily.read("fact_runs", schemas.FACT_RUNS).select(*cols), "runner_id")
     right = _rows(full.read("fact_runs", schemas.FACT_RUNS).select(*cols), "runner_id")
@@ -121,25 +89,25 @@ def test_merge_by_key_keeps_absent_rows(spark):
     assert sorted(map(tuple, merge_by_key(empty, batch, ["k"]).collect())) == [(2, "B"), (3, "C")]
 
 
-def test_backfill_appends_only_new_content(spark, feed):
+def test_backfill_appends_only_new_content(spark, small_feed):
     wh = _warehouse(spark)
-    jobs.history_backfill(spark, feed, wh)
+    jobs.history_backfill(spark, small_feed, wh)
     first = _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file")
-    jobs.history_backfill(spark, feed, wh, run_id=1)
+    jobs.history_backfill(spark, small_feed, wh, run_id=1)
     assert _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file") == first
     assert len(first) == 3
 
 
-def test_request_log_replay(spark, feed):
+def test_request_log_replay(spark, small_feed):
     from tests.conftest import write_requests
-    write_requests(feed, [
+    write_requests(small_feed, [
         (1, at("2024-06-01", 2), "refresh", "01062024", None),
         (2, at("2024-06-02", 1), "results", "01062024", None),
         (3, at("2024-06-02", 2), "refresh", "2024-06-02", None),
         (4, at("2024-06-02", 3), "refresh", "02062024", None),
     ])
     wh = _warehouse(spark)
-    outcomes = jobs.replay_requests(spark, feed, wh, spark.read.parquet(f"{feed}/run_requests.parquet"))
+    outcomes = jobs.replay_requests(spark, small_feed, wh, spark.read.parquet(f"{small_feed}/run_requests.parquet"))
     assert [(o.request_id, o.status) for o in outcomes] == [(1, "done"), (2, "done"), (3, "refused"), (4, "done")]
     fact = _rows(wh.read("fact_runs", schemas.FACT_RUNS), "runner_id")
     assert len(fact) == 7 and fact["2024-06-01_R1C1_P3"]["ordreArrivee"] is None
