@@ -51,6 +51,23 @@ def _check(spark: SparkSession, result: RunResult, layer: str, tables: dict, con
         raise quality.QualityError(f"layer {layer} failed {len(failed)} checks: {failed[:5]}")
 
 
+def _contract_gate(spark: SparkSession, result: RunResult, name: str):
+    """A check for staged clean tables: exact columns and types, no NULL or repeated keys.
+
+    Runs before the table is published, so a failing table is never written.
+    """
+    contract, key = CLEAN_CONTRACTS[name]
+
+    def check(staged: DataFrame) -> None:
+        rows = quality.contract_checks(spark, name, staged, contract, key).collect()
+        failed = [r for r in rows if r["failures"]]
+        result.checks += [("clean", r["table_name"], r["check"], r["column_name"], int(r["failures"]),
+                           not r["failures"]) for r in rows]
+        if failed:
+            raise quality.QualityError(f"{name} breaks its contract: {[tuple(r) for r in failed]}")
+    return check
+
+
 def _as_landed(raw: DataFrame) -> DataFrame:
     """A stored raw table in the shape staging reads: the stored version's delivery time lands it."""
     return raw.select("id", "source_file", "file_hash", "json_data", "ingested_at",
@@ -148,12 +165,14 @@ def refresh_day(spark: SparkSession, folder: str, warehouse: Warehouse, day: dt.
     races, runner_rows = _clean_batch(warehouse, day)
     quality.require_same_columns(schemas.CLEAN_RACES, races)
     quality.require_same_columns(schemas.CLEAN_RUNNERS, runner_rows)
-    merge_into(warehouse, "clean_races", races, ["race_id"], schemas.CLEAN_RACES)
-    merge_into(warehouse, "clean_runners", runner_rows, ["runner_id"], schemas.CLEAN_RUNNERS)
+    merge_into(warehouse, "clean_races", races, ["race_id"], schemas.CLEAN_RACES,
+               _contract_gate(spark, result, "clean_races"))
+    merge_into(warehouse, "clean_runners", runner_rows, ["runner_id"], schemas.CLEAN_RUNNERS,
+               _contract_gate(spark, result, "clean_runners"))
     day_text = day.strftime("%Y%m%d")
     clean_day = {"clean_races": warehouse.read_partitions("clean_races", [day_text], schemas.CLEAN_RACES),
                  "clean_runners": warehouse.read_partitions("clean_runners", [day], schemas.CLEAN_RUNNERS)}
-    _check(spark, result, "clean", clean_day, CLEAN_CONTRACTS)
+    _check(spark, result, "clean", clean_day)
 
     fact_batch = marts.fact_runs(clean_day["clean_runners"], clean_day["clean_races"])
     result.touched = merge_into(warehouse, "fact_runs", fact_batch, ["runner_id"], schemas.FACT_RUNS)
@@ -175,11 +194,11 @@ def rebuild_from_raw(warehouse: Warehouse, result: RunResult) -> None:
     runners = _as_landed(warehouse.read("raw_runner", schemas.RAW_STORED))
     races = cleaning.clean_races(staging.staged_races(programmes))
     runner_rows = cleaning.clean_runners(staging.staged_runners(runners))
-    warehouse.overwrite("clean_races", races)
-    warehouse.overwrite("clean_runners", runner_rows)
+    warehouse.overwrite("clean_races", races, _contract_gate(spark, result, "clean_races"))
+    warehouse.overwrite("clean_runners", runner_rows, _contract_gate(spark, result, "clean_runners"))
     clean = {"clean_races": warehouse.read("clean_races", schemas.CLEAN_RACES),
              "clean_runners": warehouse.read("clean_runners", schemas.CLEAN_RUNNERS)}
-    _check(spark, result, "clean", clean, CLEAN_CONTRACTS)
+    _check(spark, result, "clean", clean)
     warehouse.overwrite("fact_runs", marts.fact_runs(clean["clean_runners"], clean["clean_races"]))
     rebuild_marts(warehouse, result)
 

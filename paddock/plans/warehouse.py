@@ -65,24 +65,41 @@ class Warehouse:
         column = PARTITIONING[name]
         return df.where(F.col(column).isin(values)) if values else df.limit(0)
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        """Replace a table whole (dimensions, statistics, full rebuilds)."""
+    def _stage(self, name: str, df: DataFrame, check=None) -> DataFrame:
+        """Write ``df`` to a fresh work folder, run ``check`` on what was written, return it."""
+        work = scratch_path(self.spark, name)
+        writer = df.write.mode("overwrite")
+        if PARTITIONING.get(name):
+            writer = writer.partitionBy(PARTITIONING[name])
+        writer.parquet(work)
+        staged = self.spark.read.schema(df.schema).parquet(work).select(*df.columns)
+        if check is not None:
+            check(staged)
+        return staged
+
+    def overwrite(self, name: str, df: DataFrame, check=None) -> None:
+        """Replace a table whole (dimensions, statistics, full rebuilds).
+
+        With ``check``, the table is staged and checked first; a failing check
+        raises and the published table is left untouched.
+        """
+        if check is not None:
+            df = self._stage(name, df, check)
         writer = df.write.mode("overwrite")
         if PARTITIONING.get(name):
             writer = writer.partitionBy(PARTITIONING[name])
         writer.parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
+    def replace_partitions(self, name: str, df: DataFrame, check=None) -> None:
         """Swap in the partitions present in ``df``; other partitions stay as they are.
 
         ``df`` is first written to a fresh work folder, so it may be derived
-        from the very table it replaces.
+        from the very table it replaces, and ``check`` (if any) runs on the
+        staged partitions before anything is published.
         """
         column = PARTITIONING[name]
-        work = scratch_path(self.spark, name)
-        df.write.mode("overwrite").partitionBy(column).parquet(work)
-        staged = self.spark.read.parquet(work)
-        (staged.select(*df.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staged = self._stage(name, df, check)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(self.path(name)))
 
 
@@ -96,12 +113,16 @@ def touched_values(batch: DataFrame, column: str) -> list:
     return [r[0] for r in batch.select(column).distinct().collect()]
 
 
-def merge_into(warehouse: Warehouse, name: str, batch: DataFrame, key: list[str], schema: T.StructType) -> list:
-    """Keyed merge of a batch into the partitions it touches; returns those partition values."""
+def merge_into(warehouse: Warehouse, name: str, batch: DataFrame, key: list[str], schema: T.StructType,
+               check=None) -> list:
+    """Keyed merge of a batch into the partitions it touches; returns those partition values.
+
+    ``check`` runs on the merged partitions before they are published.
+    """
     column = PARTITIONING[name]
     values = touched_values(batch, column)
     if not values:
         return []
     old = warehouse.read_partitions(name, values, schema)
-    warehouse.replace_partitions(name, merge_by_key(old, batch.select(*schema.fieldNames()), key))
+    warehouse.replace_partitions(name, merge_by_key(old, batch.select(*schema.fieldNames()), key), check)
     return values

@@ -112,3 +112,19 @@ def test_request_log_replay(spark, small_feed):
     fact = _rows(wh.read("fact_runs", schemas.FACT_RUNS), "runner_id")
     assert len(fact) == 7 and fact["2024-06-01_R1C1_P3"]["ordreArrivee"] is None
     assert fact["2024-06-01_R1C1_P1"]["ordreArrivee"] == 2
+
+
+def test_failing_check_publishes_nothing(spark):
+    wh = _warehouse(spark)
+    rows = spark.createDataFrame([("R1", None), ("R1", "x")], "race_id string, source_file string")
+
+    def refuse(staged):
+        if staged.groupBy("race_id").count().where("count > 1").count():
+            raise quality.QualityError("repeated key")
+
+    with pytest.raises(quality.QualityError):
+        wh.overwrite("dim_race", rows, check=refuse)
+    assert not wh.exists("dim_race")
+    with pytest.raises(quality.QualityError):
+        wh.replace_partitions("clean_runners", rows.withColumn("file_date", F.lit(D1)), check=refuse)
+    assert not wh.exists("clean_runners")
