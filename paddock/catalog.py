@@ -371,11 +371,11 @@ def _requests_seeing_files(layers: FeedLayers, job: str) -> list:
 
     Falls back to all valid requests when none does.
     """
-    seeing = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
-    for table in [files.RUNNER_FILES]:
-        delivered = layers.table(table).select(keys.file_date(F.col("path")).alias("file_day"), "delivered_at")
-        seeing = seeing.join(delivered, (seeing["day"] == delivered["file_day"])
-                             & (delivered["delivered_at"] <= seeing["requested_at"]), "left_semi")
+    valid = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
+    delivered = layers.table(files.RUNNER_FILES).select(keys.file_date(F.col("path")).alias("file_day"),
+                                                         "delivered_at")
+    seeing = valid.join(delivered, (valid["day"] == delivered["file_day"])
+                        & (delivered["delivered_at"] <= valid["requested_at"]), "left_semi")
     rows = (seeing.orderBy("requested_at", "request_id")
             .select("request_id", "requested_at", "day", "model_run").collect())
     return rows or _requests_of(layers, job)
@@ -443,7 +443,7 @@ def raw_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest results day's runners, as visible at the results run, into the runner
-    table as it stood at that day's refresh run."""
+    table as it stood at the last refresh run before it."""
     layers = _layers(spark, folder)
     replay = _requests_seeing_files(layers, "results")[-1]
     earlier = [r["requested_at"] for r in _requests_of(layers, "refresh")
