@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,8 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     by a few tasks.  On a large input the scan already yields more splits
     than cores and nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, PySparkNotImplementedError):
+        return df  # a remote session does not expose its scheduler; leave the scan as it is
+    if splits < cores:
         # Hashing the unique delivery id spreads rows evenly and deterministically
         # (a round-robin split would first sort every row to stay repeatable).
         return df.repartition(cores, "delivery_id")
