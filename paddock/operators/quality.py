@@ -132,13 +132,6 @@ class QualityError(RuntimeError):
     """Raised when a layer's checks fail; later layers must not be built."""
 
 
-def assert_passed(report_rows) -> None:
-    failed = [r for r in report_rows if r["failures"] and r["failures"] > 0]
-    if failed:
-        detail = ", ".join(f"{r['table_name']}.{r['column_name']} {r['check']}={r['failures']}" for r in failed[:10])
-        raise QualityError(f"{len(failed)} quality checks failed: {detail}")
-
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("check", T.StringType()), T.StructField("column_name", T.StringType()),

@@ -162,16 +162,6 @@ PREDICTIONS = columns(
     "race_id string, horse_id string, numPartant int, pred_score decimal(10,5), prediction_date date, "
     "model_run string, ingested_at timestamp, updated_at timestamp")
 
-# Primary keys of the keyed tables.
-KEYS = {
-    "clean_races": ["race_id"],
-    "clean_runners": ["runner_id"],
-    "fact_runs": ["runner_id"],
-    "raw": ["source_file"],
-    "predictions": ["race_id", "horse_id"],
-}
-
-CONTRACTS = {"clean_races": CLEAN_RACES, "clean_runners": CLEAN_RUNNERS}
 
 # The stored raw table: published columns plus the delivery time of the stored
 # version, the run that last wrote the row, and the file-date partition.

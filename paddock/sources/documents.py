@@ -61,13 +61,6 @@ def canonical_fingerprint(files: DataFrame) -> DataFrame:
     return only_good(parsed, ["delivery_id", "path", F.sha2(F.col("payload"), 256).alias("fingerprint")])
 
 
-def good_deliveries(files: DataFrame) -> DataFrame:
-    """Good deliveries with their payload; repeated listings (same path and time) kept once."""
-    good = only_good(parse_deliveries(files), ["delivery_id", "path", "delivered_at", "payload"])
-    order = Window.partitionBy("path", "delivered_at").orderBy(F.col("delivery_id").desc())
-    return good.withColumn("_pick", F.row_number().over(order)).where("_pick = 1").drop("_pick")
-
-
 def raw_rows(files: DataFrame, keep_body: bool = False) -> DataFrame:
     """Fold every good delivery into one raw row per path, as keyed upserts would.
 
