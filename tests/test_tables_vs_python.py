@@ -12,7 +12,7 @@ import pytest
 
 from paddock import schemas
 from paddock.plans.layers import FeedLayers
-from tests.test_pipeline_reference import _file_fields, _key
+from tests.test_pipeline_vs_python import _file_fields, _key
 from tests.test_documents import _python_raw
 
 import pyarrow.parquet as pq
