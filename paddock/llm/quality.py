@@ -33,20 +33,21 @@ def units(found: wordhash.Words) -> tuple[np.ndarray, np.ndarray]:
     return (found.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), (1 << WORD_BITS) + before * 256 + last
 
 
-def learn_vectors(found: wordhash.Words, reach: int = 2, seed: int = 11) -> np.ndarray:
+def learn_vectors(blocks: Iterator[wordhash.Words], reach: int = 2, seed: int = 11) -> np.ndarray:
     """Random indexing: each unit's vector sums the random vectors of words up to ``reach`` away."""
     random = np.random.default_rng(seed)
     signs = random.choice(np.array([-1, 0, 0, 0, 0, 0, 0, 1], np.float32), (1 << WORD_BITS, DIMENSIONS))
-    word, ending = units(found)
-    rows, owner = (1 << WORD_BITS) + 65536, found.owner
+    rows = (1 << WORD_BITS) + 65536
     vectors = np.zeros((rows, DIMENSIONS), np.float32)
-    for step in range(1, reach + 1):
-        near = owner[:-step] == owner[step:]
-        for here, there in ((slice(None, -step), slice(step, None)), (slice(step, None), slice(None, -step))):
-            for unit in (word, ending):
-                at, context = unit[here][near], signs[word[there][near]]
-                for dimension in range(DIMENSIONS):
-                    vectors[:, dimension] += np.bincount(at, context[:, dimension], rows)
+    for found in blocks:
+        (word, ending), owner = units(found), found.owner
+        for step in range(1, reach + 1):
+            near = owner[:-step] == owner[step:]
+            for here, there in ((slice(None, -step), slice(step, None)), (slice(step, None), slice(None, -step))):
+                for unit in (word, ending):
+                    at, context = unit[here][near], signs[word[there][near]]
+                    for dimension in range(DIMENSIONS):
+                        vectors[:, dimension] += np.bincount(at, context[:, dimension], rows)
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.maximum(lengths, 1e-6)
 
@@ -114,9 +115,13 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def fit(texts: pd.Series, labels: np.ndarray) -> QualityModel:
     """Learn vectors and network from labelled texts; every fifth text only calibrates."""
-    found = wordhash.words(pa.array(texts, pa.large_string(), from_pandas=True))
-    vectors = learn_vectors(found)
-    pooled = pool(found, vectors).astype(float)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["text"])
+
+    def blocks() -> Iterator[wordhash.Words]:
+        return (wordhash.words(block.column("text")) for block in wordhash.blocks(batch, "text", 1 << 20))
+
+    vectors = learn_vectors(blocks())
+    pooled = np.concatenate([pool(found, vectors) for found in blocks()]).astype(float)
     aside = np.arange(len(labels)) % 5 == 0
     learn = ~aside if (~aside).any() else aside
     centre, scale = pooled[learn].mean(0), pooled[learn].std(0) + 1e-3
