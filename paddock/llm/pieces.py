@@ -1,11 +1,12 @@
 """Encoding texts as the best-scoring sequence of a vocabulary's pieces, and back.
 
 Spaces are written as ``▁`` and a text is cut into units, each the spaces before
-a word and the word itself; no piece reaches over a unit's border.  Each distinct
-unit is encoded once, relationally: its substrings are joined to the piece table,
-the matches are grouped into the unit's lattice, and a fold over them finds the
-path with the highest score.  A character that no piece covers becomes its UTF-8
-bytes.  The encoded units then go back to the documents that have them.
+a word and the word itself.  The distinct units of a block of documents form one
+relational lattice: all their substrings up to the longest piece are joined to
+the piece table by hash, and the matches, grouped by unit and end position, are
+folded from left to right into the path with the highest score.  A character that
+no piece covers becomes its UTF-8 bytes.  All units are folded together in numpy,
+inside the tasks that read the documents, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,19 +14,17 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.store import stored
+from paddock.llm import wordhash
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-LONGEST_UNIT = 256
-DOCUMENTS_TOGETHER = 4096
-_UNIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]{{1,{LONGEST_UNIT}}}|{SPACE}{{1,{LONGEST_UNIT}}}")
+_UNIT = re.compile(f"\n|{SPACE}{{0,64}}[^{SPACE}\n]{{1,256}}|{SPACE}{{1,64}}")
 
 
 def load_vocabulary(path: str) -> tuple[list[str], list[float], int]:
@@ -38,89 +37,123 @@ def load_vocabulary(path: str) -> tuple[list[str], list[float], int]:
 
 
 def units(text: str | None) -> list[str]:
-    """The text's units in order; a run of over ``LONGEST_UNIT`` characters without a space is several."""
+    """The text's units in order; a run of over 256 characters without a space is several."""
     return _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-def best_path(edges: Column) -> Column:
-    """Piece ids along the best path through a lattice of (end, start, score, ids), sorted by end.
-
-    The fold keeps, for every position reached, the best score and the edge it came by.
-    """
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids")))
-
-    def extend(best: Column, edge: Column) -> Column:
-        found = F.struct((best[edge["start"]]["score"] + edge["score"]).alias("score"), edge["start"].alias("start"),
-                         edge["ids"].alias("ids"))
-        return (F.when(F.size(best) <= edge["end"], F.concat(best, F.array(found)))
-                .when(best[edge["end"]]["score"] < found["score"],
-                      F.concat(F.slice(best, F.lit(1), edge["end"]), F.array(found))).otherwise(best))
-
-    def walk_back(best: Column) -> Column:
-        state = F.struct((F.size(best) - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
-        return F.aggregate(best, state, lambda path, _: F.when(path["at"] > 0, F.struct(
-            best[path["at"]]["start"].alias("at"), F.concat(best[path["at"]]["ids"], path["ids"]).alias("ids")))
-            .otherwise(path), lambda path: path["ids"])
-
-    return F.transform(F.array(F.aggregate(edges, origin, extend)), walk_back)[0]
-
-
-def encode_units(distinct_units: DataFrame, vocabulary: tuple[list[str], list[float], int]) -> DataFrame:
-    """``(unit, ids)`` for a table of distinct units."""
-    names, scores, first_byte = vocabulary
-    ordinary = [(name, float(score), i) for i, (name, score) in enumerate(zip(names, scores))
-                if i >= first_byte + 256 or (i < first_byte and not re.fullmatch("<.*>", name))]
-    pieces = distinct_units.sparkSession.createDataFrame(ordinary, "piece string, score double, id int")
-    longest = max((len(name) for name, _, _ in ordinary), default=1)
-    worst = min((score for _, score, _ in ordinary), default=0.0) - 10
-    spans = (distinct_units.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)))
-             .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("unit") - F.col("start")))))
-             .withColumn("piece", F.substr("unit", F.col("start") + 1, F.col("size"))))
-    # The vocabulary bounds the size of what is broadcast.
-    matched = spans.join(F.broadcast(pieces), "piece", "left").where("id is not null or size = 1")
-    in_bytes = F.transform(F.sequence(F.lit(0), F.octet_length("piece") - 1), lambda at: F.conv(
-        F.substr(F.hex(F.encode("piece", "utf-8")), at * 2 + 1, F.lit(2)), 16, 10).cast("int") + first_byte)
-    edge = F.struct((F.col("start") + F.col("size")).alias("end"), "start",
-                    F.coalesce("score", F.lit(worst)).alias("score"),
-                    F.when(F.col("id").isNull(), in_bytes).otherwise(F.array("id")).alias("ids"))
-    return (matched.groupBy("unit").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-            .select("unit", best_path(F.col("edges")).alias("ids")))
+def code_points(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
+class Spans:
+    """Hashes of any substring of some characters, from running sums."""
+
+    def __init__(self, characters: np.ndarray):
+        self.inverse = wordhash.powers(wordhash.BASE_INVERSE, len(characters) + 1)
+        codes = wordhash.mix(characters.astype(np.uint64) + np.uint64(1))
+        self.sums = np.append(np.uint64(0), np.cumsum(codes * wordhash.powers(wordhash.BASE, len(characters))))
+
+    def hashes(self, size: int) -> np.ndarray:
+        """Of the ``size`` characters from each place on."""
+        count = max(0, len(self.sums) - size)
+        return wordhash.mix((self.sums[size:] - self.sums[:count]) * self.inverse[:count] + np.uint64(size))
+
+
+class PieceTable:
+    """The vocabulary, ready to be joined to substrings."""
+
+    def __init__(self, vocabulary: tuple[list[str], list[float], int]):
+        names, scores, self.first_byte = vocabulary
+        ids = [i for i, name in enumerate(names) if not self.first_byte <= i < self.first_byte + 256
+               and not re.fullmatch("<.*>", name)]
+        hashes = np.array([Spans(code_points([names[i]])).hashes(len(names[i]))[0] for i in ids], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], np.array(ids, np.int64)[order]
+        self.scores = np.array([scores[i] for i in ids], float)[order]
+        self.longest = max((len(names[i]) for i in ids), default=1)
+        self.by_bytes = min(self.scores, default=0.0) - 10  # score of a character spelled in bytes
+        self.seen = np.zeros(1 << 22, bool)  # rules out most substrings before the join
+        self.seen[hashes >> np.uint64(42)] = True
+
+    def join(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the substrings that are pieces, and the rows of those pieces."""
+        maybe = np.flatnonzero(self.seen[hashes >> np.uint64(42)])
+        row = np.minimum(np.searchsorted(self.hashes, hashes[maybe]), len(self.hashes) - 1)
+        match = self.hashes[row] == hashes[maybe]
+        return maybe[match], row[match]
+
+    def encode(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of all units one after the other, and where each unit's begin (with the end)."""
+        characters = code_points(distinct)
+        lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        starts = np.cumsum(lengths) - lengths
+        spans, edges = Spans(characters), []
+        ends = np.repeat(starts + lengths, lengths)
+        for size in range(1, self.longest + 1):
+            place, row = self.join(spans.hashes(size))
+            inside = place + size <= ends[place]
+            score = np.full(len(characters), self.by_bytes if size == 1 else -np.inf)
+            piece = np.full(len(characters), -1, np.int32)
+            score[place[inside]], piece[place[inside]] = self.scores[row[inside]], self.ids[row[inside]]
+            edges.append((score, piece))
+        # best and size by end position; each unit has one place more than characters.
+        base = starts + np.arange(len(distinct))
+        best, came = np.full(len(characters) + len(distinct), -np.inf), np.zeros(len(characters) + len(distinct), np.int64)
+        best[base] = 0
+        order = np.argsort(-lengths, kind="stable")
+        for end in range(1, int(lengths.max(initial=0)) + 1):
+            order = order[:np.searchsorted(-lengths[order], -end, "right")]
+            here, first = base[order] + end, starts[order] + end
+            for size in range(1, min(end, self.longest) + 1):
+                total = best[here - size] + edges[size - 1][0][first - size]
+                better = total > best[here]
+                best[here[better]], came[here[better]] = total[better], size
+        found, at, open_units = [], lengths.copy(), np.flatnonzero(lengths)
+        while len(open_units):
+            size = came[base[open_units] + at[open_units]]
+            at[open_units] -= size
+            found.append((starts[open_units] + at[open_units], size, open_units))
+            open_units = open_units[at[open_units] > 0]
+        place, size, unit = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        order = np.argsort(place)
+        place, size, unit = place[order], size[order], unit[order]
+        ids = np.stack([piece for _, piece in edges])[size - 1, place]
+        uncovered = [chr(c).encode() for c in characters[place[ids < 0]].tolist()]
+        width = np.ones(len(ids), np.int64)
+        width[ids < 0] = [len(x) for x in uncovered]
+        ids = np.repeat(ids, width)
+        ids[ids < 0] = np.frombuffer(b"".join(uncovered), np.uint8).astype(np.int32) + self.first_byte
+        return ids, np.append(0, np.cumsum(np.bincount(unit, width, len(distinct)).astype(np.int64)))
 
 
 def encode(docs: DataFrame, vocabulary: tuple[list[str], list[float], int], id_column: str = "doc_id",
-           text_column: str = "text") -> DataFrame:
+           text_column: str = "text", block_bytes: int = 1 << 21) -> DataFrame:
     """``(<id>, text, pieces)`` for every row: the whole text as piece ids.
 
-    A null or empty text has no pieces.  Ids are integers and may be null or
-    repeated; they only decide which documents are handled together.  Other
+    A null or empty text has no pieces.  Ids may be null or repeated; other
     columns are not read.
     """
-    text = F.col(text_column)
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"), F.coalesce(
-        F.floor(F.col(id_column) / DOCUMENTS_TOGETHER), F.pmod(F.xxhash64(text), F.lit(1 << 20))).cast("long").alias("part"))
-
-    def list_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = PieceTable(vocabulary)
         for batch in batches:
-            found: dict[int, set[str]] = {}
-            for part, value in zip(batch.column("part").to_pylist(), batch.column("text")):
-                found.setdefault(part, set()).update(units(value.as_py()))
-            for part, listed in found.items():
-                yield pa.RecordBatch.from_arrays([pa.array([part] * len(listed), pa.int64()),
-                                                  pa.array(list(listed), pa.string())], names=["part", "unit"])
-
-    needed = stored(rows.select("part", "text").mapInArrow(list_units, "part long, unit string"), "units")
-    encoded = stored(encode_units(needed.select("unit").distinct(), vocabulary), "encoded-units")
-
-    def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
-        ids = dict(zip(known.column("unit").to_pylist(), known.column("ids").to_pylist()))
-        pieces = [list(chain.from_iterable(map(ids.__getitem__, units(value.as_py())))) for value in texts.column("text")]
-        return pa.table({"id": texts.column("id"), "text": texts.column("text"),
-                         "pieces": pa.array(pieces, pa.list_(pa.int32()))})
-
-    dictionary = needed.join(encoded, "unit").select("part", "unit", "ids")
-    return (rows.groupBy("part").cogroup(dictionary.groupBy("part"))
-            .applyInArrow(assemble, "id long, text string, pieces array<int>")
-            .select(F.col("id").alias(id_column), "text", "pieces"))
+            for block in wordhash.blocks(batch, "text", block_bytes):
+                number: dict[str, int] = {}
+                listed = [np.array([number.setdefault(unit, len(number)) for unit in units(text.as_py())], np.int64)
+                          for text in block.column("text")]
+                ids, first = table.encode(list(number))
+                unit = np.concatenate(listed)
+                counts = np.diff(first)[unit]
+                ends = np.cumsum(counts)
+                pieces = ids[np.arange(counts.sum()) + np.repeat(first[unit] - (ends - counts), counts)]
+                offsets = np.append(0, ends)[np.append(0, np.cumsum([len(x) for x in listed]))]
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("id"), block.column("text"),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32()))],
+                    names=[id_column, "text", "pieces"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(encode_batches, f"`{id_column}` {kind}, text string, pieces array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: tuple[list[str], list[float], int], pieces_column: str = "pieces") -> DataFrame:

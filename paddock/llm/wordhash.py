@@ -14,9 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_POWERS = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
+BASE = 0x9E3779B97F4A7C15
+BASE_INVERSE = pow(BASE, -1, 1 << 64)
+_POWERS = {BASE: np.ones(1, np.uint64), BASE_INVERSE: np.ones(1, np.uint64)}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,14 +28,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-def _powers(base: int, count: int) -> np.ndarray:
+def powers(base: int, count: int) -> np.ndarray:
+    """The first ``count`` powers of ``BASE`` or ``BASE_INVERSE``, modulo 2**64."""
     if len(_POWERS[base]) < count:
         steps = np.full(max(count, 1 << 21), base, np.uint64)
         steps[0] = 1
@@ -98,8 +99,8 @@ def words(column: pa.Array, fold_case: bool = False) -> Words:
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[data]
-    np.cumsum(codes * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data) + 1)[starts])
+    np.cumsum(codes * powers(BASE, len(data)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * powers(BASE_INVERSE, len(data) + 1)[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data)
 
 
