@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from paddock.llm import wordhash
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+REMEMBERED_UNITS = 500_000  # encoded units that a task keeps for its next documents
 _UNIT = re.compile(f"\n|{SPACE}{{0,64}}[^{SPACE}\n]{{1,256}}|{SPACE}{{1,64}}")
 
 
@@ -127,7 +129,7 @@ class PieceTable:
 
 
 def encode(docs: DataFrame, vocabulary: tuple[list[str], list[float], int], id_column: str = "doc_id",
-           text_column: str = "text", block_bytes: int = 1 << 21) -> DataFrame:
+           text_column: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
     """``(<id>, text, pieces)`` for every row: the whole text as piece ids.
 
     A null or empty text has no pieces.  Ids may be null or repeated; other
@@ -135,12 +137,16 @@ def encode(docs: DataFrame, vocabulary: tuple[list[str], list[float], int], id_c
     """
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(vocabulary)
+        number: dict[str, int] = {}
         for batch in batches:
             for block in wordhash.blocks(batch, "text", block_bytes):
-                number: dict[str, int] = {}
+                if not number or len(number) > REMEMBERED_UNITS:
+                    number, ids, first = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+                known = len(number)
                 listed = [np.array([number.setdefault(unit, len(number)) for unit in units(text.as_py())], np.int64)
                           for text in block.column("text")]
-                ids, first = table.encode(list(number))
+                more, begins = table.encode(list(islice(number, known, None)))
+                ids, first = np.append(ids, more), np.append(first, begins[1:] + len(ids))
                 unit = np.concatenate(listed)
                 counts = np.diff(first)[unit]
                 ends = np.cumsum(counts)
