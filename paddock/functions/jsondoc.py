@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 # Top-level keys that change on every fetch without changing the document.
 VOLATILE_KEYS = ("cached", "timestampFlux")
 
-# JSON white space, as the JSON grammar defines it.
-JSON_SPACE = " \t\r\n"
+# Stands after a document while it is parsed, to notice text that follows it.
+END_MARK = "end of document"
 
 
 def _sql_list(values) -> str:
@@ -77,16 +77,12 @@ def array_at(doc: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(doc, path, "array<variant>"), F.array().cast("array<variant>"))
 
 
-def ends_cleanly(text: Column) -> Column:
-    """False when an object or array document has text after its closing bracket.
+def parse_whole(text: Column) -> Column:
+    """The text as [document, end mark]; NULL unless the whole text is one JSON value.
 
     The variant parser stops after the first complete value and ignores what
-    follows.  A well-formed document that opens with '{' (or '[') ends with
-    '}' (or ']') once trailing JSON white space is removed; anything else
-    means trailing garbage.  Scalar roots are left to the parser.
+    follows.  Inside an array with an end mark after it, anything that follows
+    the document breaks the array or adds to it.
     """
-    stripped = F.trim(text, F.lit(JSON_SPACE))
-    first, last = F.substring(stripped, 1, 1), F.substring(stripped, -1, 1)
-    return (F.when(first == "{", last == "}")
-            .when(first == "[", last == "]")
-            .otherwise(F.lit(True)))
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+    return F.when((F.size(listed) == 2) & (F.try_variant_get(listed[1], "$", "string") == END_MARK), listed)

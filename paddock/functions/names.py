@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import string
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented upper-case Latin letters and the base letter each one maps to.
-# Names are upper-cased first, so only upper-case forms are needed here.
-ACCENTED = "ÀÁÂÃÄÅĀĂĄÇĆĈĊČĎĐÈÉÊËĒĔĖĘĚĜĞĠĢĤĦÌÍÎÏĨĪĬĮİĴĶĹĻĽĿŁÑŃŅŇÒÓÔÕÖØŌŎŐŔŖŘŚŜŞŠŢŤŦÙÚÛÜŨŪŬŮŰŲŴÝŶŸŹŻŽ"
-BASE_LETTERS = "AAAAAAAAACCCCCDDEEEEEEEEEGGGGHHIIIIIIIIIJKLLLLLNNNNOOOOOOOOORRRSSSSTTTUUUUUUUUUUWYYYZZZ"
+# Upper-case Latin letters that no combining accent makes, and their base letters.
+STROKED = {"Đ": "D", "Ħ": "H", "Ł": "L", "Ø": "O", "Ŧ": "T"}
+# Names are decomposed nowhere in Spark SQL, so each accented upper-case Latin letter is mapped to the base letter that
+# Unicode decomposes it to.
+_BASES = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)]
+          if unicodedata.normalize("NFD", chr(c))[0] in string.ascii_uppercase} | STROKED
+ACCENTED, BASE_LETTERS = "".join(_BASES), "".join(_BASES.values())
 
 # Ligatures and letters that expand to two base letters.
 EXPANSIONS = (("Œ", "OE"), ("Æ", "AE"), ("ß", "SS"), ("Þ", "TH"))
 
-# White space including the no-break spaces that feeds carry.
-SPACE_CLASS = r"[\s\u00A0\u2007\u202F]"
+# White space of every kind that Unicode has.
+SPACE_CLASS = r"[\s\p{Z}\u0085]"
 
 UNKNOWN = "UNKNOWN"
 
 
 def strip_accents(upper_text: Column) -> Column:
     """Replace accented Latin letters by their base letters."""
-    out = F.translate(upper_text, ACCENTED, BASE_LETTERS)
+    out = F.translate(F.regexp_replace(upper_text, r"\p{M}+", ""), ACCENTED, BASE_LETTERS)
     for letter, base in EXPANSIONS:
         out = F.replace(out, F.lit(letter), F.lit(base))
     return out

@@ -60,10 +60,11 @@ class Warehouse:
         return self.spark.createDataFrame([], schema)
 
     def read_partitions(self, name: str, values: list, schema: T.StructType) -> DataFrame:
-        """Only the given partitions of a stored table (pruned at the scan)."""
+        """Only the given partitions of a stored table (pruned at the scan); None names that of NULL values."""
         df = self.read(name, schema)
-        column = PARTITIONING[name]
-        return df.where(F.col(column).isin(values)) if values else df.limit(0)
+        column = F.col(PARTITIONING[name])
+        chosen = column.isin([value for value in values if value is not None])
+        return df.where(chosen | column.isNull() if None in values else chosen)
 
     def _stage(self, name: str, df: DataFrame, check=None) -> DataFrame:
         """Write ``df`` to a fresh work folder, run ``check`` on what was written, return it."""

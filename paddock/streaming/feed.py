@@ -2,8 +2,9 @@
 
 Delivery files (Parquet batches of the file tables) are read with the file
 stream source.  Repeated listings of one delivery (same path and time) are
-dropped with a watermarked, checkpointed deduplication, so they count once
-even when they arrive in different micro-batches or across a restart.
+dropped with a checkpointed deduplication, so they count once even when they
+arrive in different micro-batches or across a restart.  Its state keeps the path
+and time of every delivery: no delivery is too late to land.
 
 Sinks are idempotent per micro-batch: every raw row records the id of the
 batch that last changed it, and a replayed batch (after a crash between the
@@ -27,24 +28,24 @@ FILE_SCHEMA = T.StructType([
     T.StructField("delivered_at", T.TimestampType()), T.StructField("length", T.LongType()),
     T.StructField("content", T.BinaryType())])
 
-# How far behind the newest delivery a repeated listing may still arrive.
-DEFAULT_LATENESS = "30 days"
-
 REJECTS = T.StructType([
     T.StructField("table_name", T.StringType()), T.StructField("delivery_id", T.LongType()),
     T.StructField("path", T.StringType()), T.StructField("delivered_at", T.TimestampType()),
     T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
-def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                    lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def delivery_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries landing under ``source`` (a folder or glob of Parquet files), each listed once."""
     reader = spark.readStream.schema(FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-    return (stream.withWatermark("delivered_at", lateness)
-            .dropDuplicatesWithinWatermark(["path", "delivered_at"]))
+    return reader.parquet(source).dropDuplicates(["path", "delivered_at"])
+
+
+def stream_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """An id of one micro-batch that no other stream, checkpoint or job uses."""
+    stream = spark.read.text(f"{checkpoint}/metadata").first()[0]
+    return spark.range(1).select(F.xxhash64(F.lit(stream), F.lit(batch_id))).first()[0]
 
 
 def fold_batch(parsed_good: DataFrame, batch_id: int) -> DataFrame:
@@ -62,7 +63,7 @@ def apply_batch(warehouse: Warehouse, name: str, folded: DataFrame) -> None:
     days = [r[0] for r in folded.select("file_date").distinct().collect()]
     old = warehouse.read_partitions(name, days, schemas.RAW_STORED)
     j = folded.alias("b").join(old.alias("o"), F.col("b.path") == F.col("o.source_file"), "left")
-    applied = F.coalesce(F.col("o.run_id") >= F.col("b.batch_id"), F.lit(False))
+    applied = F.coalesce(F.col("o.run_id") == F.col("b.batch_id"), F.lit(False))
     newer = F.col("o.delivered_at").isNull() | (F.col("b.last_at") >= F.col("o.delivered_at"))
     payload = F.when(applied | ~newer, F.col("o.json_data")).otherwise(F.col("b.payload"))
     rows = j.select(
@@ -94,7 +95,9 @@ def start_raw_upsert(spark: SparkSession, sources: dict[str, str], warehouse: Wa
     for table, source in sources.items():
         name = schemas.RAW_TABLES[table]
 
-        def upsert(batch: DataFrame, batch_id: int, table=table, name=name) -> None:
+        checkpoint = f"{checkpoint_root}/raw-{table}"
+
+        def upsert(batch: DataFrame, batch_id: int, table=table, name=name, checkpoint=checkpoint) -> None:
             parsed = documents.parse_deliveries(batch).persist()
             try:
                 rejected = parsed.where(~F.col("ok")).select(
@@ -105,12 +108,12 @@ def start_raw_upsert(spark: SparkSession, sources: dict[str, str], warehouse: Wa
                  .partitionBy("table_name", "batch_id").parquet(warehouse.path("rejects")))
                 good = parsed.where("ok").select("delivery_id", "path", "delivered_at", "payload")
                 if not good.isEmpty():
-                    apply_batch(warehouse, name, fold_batch(good, batch_id))
+                    apply_batch(warehouse, name, fold_batch(good, stream_batch(spark, checkpoint, batch_id)))
             finally:
                 parsed.unpersist()
 
         writer = (delivery_stream(spark, source, max_files_per_trigger).writeStream
-                  .foreachBatch(upsert).option("checkpointLocation", f"{checkpoint_root}/raw-{table}")
+                  .foreachBatch(upsert).option("checkpointLocation", checkpoint)
                   .queryName(f"raw_upsert_{table}_{abs(hash(checkpoint_root)) % 10**8}"))
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         queries.append(writer.start())
