@@ -170,10 +170,18 @@ def decode(encoded: DataFrame, vocabulary: tuple[list[str], list[float], int], p
     names, _, first_byte = vocabulary
     spelled = [bytes([i - first_byte]) if first_byte <= i < first_byte + 256 else name.replace(SPACE, " ").encode()
                for i, name in enumerate(names)]
-
-    @F.udf("string", useArrow=True)
-    def spell(ids):
-        return None if ids is None else b"".join([spelled[i] for i in ids])[1:].decode("utf-8", "replace")
+    letters, widths = np.frombuffer(b"".join(spelled), np.uint8), np.array([len(x) for x in spelled])
+    begins = np.cumsum(widths) - widths
+
+    @F.arrow_udf("string")
+    def spell(pieces: pa.Array) -> pa.Array:
+        ids = pieces.flatten().to_numpy()
+        ends = np.cumsum(widths[ids])
+        data = letters[np.arange(widths[ids].sum()) + np.repeat(begins[ids] - (ends - widths[ids]), widths[ids])].tobytes()
+        rows = np.append(0, ends)[np.append(0, np.cumsum(pieces.value_lengths().fill_null(0).to_numpy()))].tolist()
+        # The space before the first word is not part of the text.
+        return pa.array([data[start + 1:end].decode("utf-8", "replace") if known else None for start, end, known in
+                         zip(rows, rows[1:], pieces.is_valid().to_pylist())], pa.string())
 
     return encoded.withColumn("decoded", spell(F.col(pieces_column)))
 
