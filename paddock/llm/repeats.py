@@ -23,7 +23,7 @@ from paddock.llm import wordhash
 
 WINDOW_WORDS = 13
 FIRST_LENGTH = 6
-FILTER_BITS = 27
+FILTER_BITS = 26
 
 
 def level_lengths(window: int, first: int = FIRST_LENGTH) -> list[int]:
@@ -59,15 +59,23 @@ def repeated_bits(hashes: DataFrame, filter_bits: int) -> np.ndarray | None:
     Its size is fixed by ``filter_bits``.  A crowded map rules out fewer windows
     but never a repeated one.
     """
+    segment = min(19, filter_bits)  # bits that one task sets and sends in one piece
+
+    def set_bits(repeated: pa.Table) -> pa.Table:
+        place = repeated.column("place").to_numpy()
+        flags = np.zeros(1 << segment, np.uint8)
+        flags[place & ((1 << segment) - 1)] = 1
+        return pa.table({"segment": [int(place[0] >> segment)], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
+
     place = F.shiftrightunsigned("hash", 64 - filter_bits)
-    rows = (hashes.groupBy("hash").count().where("count > 1")
-            .groupBy(F.shiftright(place, 6).alias("cell"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - filter_bits}) & 63 as int))")).alias("bits"))
-            .toPandas())
-    if not len(rows):
+    found = (hashes.groupBy("hash").count().where("count > 1").select(place.alias("place")).distinct()
+             .groupBy(F.shiftright("place", segment)).applyInArrow(set_bits, "segment long, bits binary").collect())
+    if not found:
         return None
     bits = np.zeros(1 << (filter_bits - 6), np.uint64)
-    bits[rows["cell"].to_numpy("int64")] = rows["bits"].to_numpy("int64").view(np.uint64)
+    size = 1 << (segment - 6)
+    for row in found:
+        bits[row["segment"] * size:(row["segment"] + 1) * size] = np.frombuffer(row["bits"], np.uint64)
     return bits
 
 
