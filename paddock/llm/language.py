@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.store import in_small_batches
+
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 600
 UNDETERMINED = "und"
@@ -110,7 +112,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_column: str
     def nearest(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([known.nearest(text) for text in texts], columns=["lang_pred", "score"])
 
-    return (docs.withColumn("_language", nearest(F.col(text_column)))
+    return (in_small_batches(docs).withColumn("_language", nearest(F.col(text_column)))
             .withColumns({"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")})
             .drop("_language"))
 

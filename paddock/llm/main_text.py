@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.store import in_small_batches
+
 # Labelled blocks: words in the block before, in this one and in the one after;
 # link density of the same three; surroundings (-1 furniture, 0 unmarked,
 # 1 article); 1 if the block is content.
@@ -227,7 +229,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     def extract(column: pd.Series) -> pd.Series:
         return column.map(lambda page: main_text(page, tree)).astype(object)
 
-    return pages.withColumn("text", extract(F.col(html_column))).withColumn("n_chars", F.length("text").cast("long"))
+    return in_small_batches(pages).withColumn("text", extract(F.col(html_column))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,19 +13,21 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import wordhash
+from paddock.llm.store import in_small_batches
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-REMEMBERED_UNITS = 500_000  # encoded units that a task keeps for its next documents
+REMEMBERED_UNITS = 200_000  # encoded units that a task keeps for its next documents
 _UNIT = re.compile(f"\n|{SPACE}{{0,64}}[^{SPACE}\n]{{1,256}}|{SPACE}{{1,64}}")
 
 
@@ -128,15 +130,35 @@ class PieceTable:
         return ids, np.append(0, np.cumsum(np.bincount(unit, width, len(distinct)).astype(np.int64)))
 
 
+def speller(vocabulary: tuple[list[str], list[float], int]) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of piece ids to the texts that they stand for."""
+    names, _, first_byte = vocabulary
+    spelled = [bytes([i - first_byte]) if first_byte <= i < first_byte + 256 else name.replace(SPACE, " ").encode()
+               for i, name in enumerate(names)]
+    letters, widths = np.frombuffer(b"".join(spelled), np.uint8), np.array([len(x) for x in spelled])
+    begins = np.cumsum(widths) - widths
+
+    def spell(pieces: pa.Array) -> pa.Array:
+        ids = pieces.flatten().to_numpy()
+        ends = np.cumsum(widths[ids])
+        data = letters[np.arange(widths[ids].sum()) + np.repeat(begins[ids] - (ends - widths[ids]), widths[ids])].tobytes()
+        rows = np.append(0, ends)[np.append(0, np.cumsum(pieces.value_lengths().fill_null(0).to_numpy()))].tolist()
+        # The space before the first word is not part of the text.
+        return pa.array([data[start + 1:end].decode("utf-8", "replace") if known else None for start, end, known in
+                         zip(rows, rows[1:], pieces.is_valid().to_pylist())], pa.string())
+
+    return spell
+
+
 def encode(docs: DataFrame, vocabulary: tuple[list[str], list[float], int], id_column: str = "doc_id",
            text_column: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
-    """``(<id>, text, pieces)`` for every row: the whole text as piece ids.
+    """``(<id>, pieces, exact)`` for every row: the whole text as piece ids, and whether they decode to it exactly.
 
     A null or empty text has no pieces.  Ids may be null or repeated; other
     columns are not read.
     """
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(vocabulary)
+        table, spell = PieceTable(vocabulary), speller(vocabulary)
         number: dict[str, int] = {}
         for batch in batches:
             for block in wordhash.blocks(batch, "text", block_bytes):
@@ -150,16 +172,16 @@ def encode(docs: DataFrame, vocabulary: tuple[list[str], list[float], int], id_c
                 unit = np.concatenate(listed)
                 counts = np.diff(first)[unit]
                 ends = np.cumsum(counts)
-                pieces = ids[np.arange(counts.sum()) + np.repeat(first[unit] - (ends - counts), counts)]
                 offsets = np.append(0, ends)[np.append(0, np.cumsum([len(x) for x in listed]))]
-                yield pa.RecordBatch.from_arrays(
-                    [block.column("id"), block.column("text"),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32()))],
-                    names=[id_column, "text", "pieces"])
+                pieces = pa.ListArray.from_arrays(
+                    pa.array(offsets, pa.int32()),
+                    pa.array(ids[np.arange(counts.sum()) + np.repeat(first[unit] - (ends - counts), counts)], pa.int32()))
+                exact = pc.equal(spell(pieces), block.column("text").cast(pa.string()).fill_null(""))
+                yield pa.RecordBatch.from_arrays([block.column("id"), pieces, exact], names=[id_column, "pieces", "exact"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = in_small_batches(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode_batches, f"`{id_column}` {kind}, text string, pieces array<int>")
+    return rows.mapInArrow(encode_batches, f"`{id_column}` {kind}, pieces array<int>, exact boolean")
 
 
 def decode(encoded: DataFrame, vocabulary: tuple[list[str], list[float], int], pieces_column: str = "pieces") -> DataFrame:
@@ -167,31 +189,19 @@ def decode(encoded: DataFrame, vocabulary: tuple[list[str], list[float], int], p
 
     It equals the encoded text unless that has the character ``▁``, which comes back as a space.
     """
-    names, _, first_byte = vocabulary
-    spelled = [bytes([i - first_byte]) if first_byte <= i < first_byte + 256 else name.replace(SPACE, " ").encode()
-               for i, name in enumerate(names)]
-    letters, widths = np.frombuffer(b"".join(spelled), np.uint8), np.array([len(x) for x in spelled])
-    begins = np.cumsum(widths) - widths
+    spell = speller(vocabulary)
 
     @F.arrow_udf("string")
-    def spell(pieces: pa.Array) -> pa.Array:
-        ids = pieces.flatten().to_numpy()
-        ends = np.cumsum(widths[ids])
-        data = letters[np.arange(widths[ids].sum()) + np.repeat(begins[ids] - (ends - widths[ids]), widths[ids])].tobytes()
-        rows = np.append(0, ends)[np.append(0, np.cumsum(pieces.value_lengths().fill_null(0).to_numpy()))].tolist()
-        # The space before the first word is not part of the text.
-        return pa.array([data[start + 1:end].decode("utf-8", "replace") if known else None for start, end, known in
-                         zip(rows, rows[1:], pieces.is_valid().to_pylist())], pa.string())
+    def spelled(pieces: pa.Array) -> pa.Array:
+        return spell(pieces)
 
-    return encoded.withColumn("decoded", spell(F.col(pieces_column)))
+    return in_small_batches(encoded).withColumn("decoded", spelled(F.col(pieces_column)))
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``(doc_id, n_pieces, pieces, exact)``: piece ids of every text, and whether they decode to it exactly."""
-    vocabulary = load_vocabulary(model_path)
-    return decode(encode(docs, vocabulary), vocabulary).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+    return encode(docs, load_vocabulary(model_path)).select("doc_id", F.size("pieces").cast("long").alias("n_pieces"),
+                                                            "pieces", "exact")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import wordhash
 from paddock.llm.language import held_out
+from paddock.llm.store import in_small_batches
 
 SAMPLE_ROWS = 4000
 WORD_BITS = 15
@@ -160,7 +161,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, id_column: str =
                     [block.column("id"), pa.array(scores.astype(float)), pa.array((scores >= good_score).astype("int32"))],
                     names=[id_column, "score", "predicted"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = in_small_batches(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     return rows.mapInArrow(score, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, score double, predicted int")
 
 

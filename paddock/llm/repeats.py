@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import wordhash
+from paddock.llm.store import in_small_batches
 
 WINDOW_WORDS = 13
 FIRST_LENGTH = 6
@@ -98,7 +99,7 @@ def find_repeats(docs: DataFrame, window: int, first_length: int, filter_bits: i
     """
     spark = docs.sparkSession
     levels: list[tuple[int, object]] = []
-    known = docs.where("id is not null")
+    known = in_small_batches(docs.where("id is not null"))
 
     def hashes_at(length: int):
         shared = list(levels)

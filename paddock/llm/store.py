@@ -1,4 +1,4 @@
-"""Work tables between the steps of one operator, in the cluster's shared folder."""
+"""How the text operators hand rows on: to Python workers, and from one step to the next."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from paddock.session import scratch_path
 
+BATCH_BYTES = 4 << 20
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` to a fresh shared folder and read it back.
@@ -16,3 +18,13 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(frame.sparkSession, purpose)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after telling the session to pass about ``BATCH_BYTES`` at a time to Python workers.
+
+    A batch is held by Spark and by the worker at once, in every running task, so
+    a table with long texts would otherwise take much memory.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows

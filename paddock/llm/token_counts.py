@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import wordhash
+from paddock.llm.store import in_small_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -67,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
                     [block.column("id"), pa.array(sizes), pa.array(tokens), pa.array(tokens > limit)],
                     names=[id_column, "n_bytes", "n_tokens", "over_limit"])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = in_small_batches(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(count, f"`{id_column}` {kind}, n_bytes long, n_tokens long, over_limit boolean")
 

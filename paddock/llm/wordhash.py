@@ -38,7 +38,7 @@ _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 def powers(base: int, count: int) -> np.ndarray:
     """The first ``count`` powers of ``BASE`` or ``BASE_INVERSE``, modulo 2**64."""
     if len(_POWERS[base]) < count:
-        steps = np.full(max(count, 1 << 21), base, np.uint64)
+        steps = np.full(max(count, 1 << 20), base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.cumprod(steps)
     return _POWERS[base][:count]
@@ -73,7 +73,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def blocks(batch: pa.RecordBatch, text_column: str, max_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, text_column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows of about ``max_bytes`` of text (one row at least)."""
     _, offsets = text_bytes(batch.column(text_column))
     row = 0
