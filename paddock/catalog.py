@@ -9,6 +9,8 @@ parameter explicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -298,11 +300,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw, clean and mart checks in order; a failing layer stops the later ones."""
     layers = _layers(spark, folder, reuse=True)
     contracts = {"clean_races": (schemas.CLEAN_RACES, "race_id"), "clean_runners": (schemas.CLEAN_RUNNERS, "runner_id")}
-    built = _built_tables(layers)
     return quality.quality_report(spark, [
         ("raw", lambda: {"raw_programme": layers.raw_programmes, "raw_runner": layers.raw_runners}, None),
-        ("clean", lambda: {k: built[k] for k in ("clean_races", "clean_runners")}, contracts),
-        ("mart", lambda: {k: v for k, v in built.items() if k not in ("clean_races", "clean_runners")}, None),
+        ("clean", lambda: {"clean_races": layers.clean_races, "clean_runners": layers.clean_runners}, contracts),
+        ("mart", lambda: {k: v for k, v in _built_tables(layers).items() if k not in ("clean_races", "clean_runners")}, None),
     ])
 
 
@@ -385,35 +386,50 @@ def _new_warehouse(spark: SparkSession, purpose: str):
     return Warehouse(spark, scratch_path(spark, purpose))
 
 
-def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the latest refresh request that sees files of its day on a new deployment.
+# A run begins by fetching its day's files, which takes up to an hour.
+FETCH_TIME = dt.timedelta(hours=1)
+ONE_DAY = dt.timedelta(days=1)
 
-    Returns that day's fact rows after the run.
-    """
-    layers = _layers(spark, folder)
-    request = _requests_seeing_files(layers, "refresh")[-1]
+
+def _latest_request(layers: FeedLayers, job: str, with_files: bool = False):
+    """The latest request of a job with a valid date; ``with_files``: whose run sees runner files of its day."""
+    valid = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
+    if with_files:
+        delivered = layers.table(files.RUNNER_FILES).select(keys.file_date(F.col("path")).alias("file_day"), "delivered_at")
+        valid = valid.join(delivered, (valid["day"] == delivered["file_day"])
+                           & (delivered["delivered_at"] <= valid["requested_at"] + FETCH_TIME), "left_semi")
+    return valid.orderBy(F.desc("requested_at"), F.desc("request_id")).select("request_id", "requested_at", "day").first()
+
+
+def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the latest valid refresh request on a new deployment; that day's fact rows after the run."""
+    request = _latest_request(_layers(spark, folder), "refresh")
+    if request is None:
+        return spark.createDataFrame([], schemas.FACT_RUNS)
     warehouse = _new_warehouse(spark, "daily-refresh")
-    try:
-        jobs.refresh_day(spark, folder, warehouse, request["day"], request["requested_at"], request["request_id"])
-    except quality.QualityError:
-        pass  # the run stopped at a failing layer; the fact keeps what earlier runs left
+    jobs.refresh_day(spark, folder, warehouse, request["day"], request["requested_at"] + FETCH_TIME, request["request_id"])
     return jobs.day_fact(warehouse, request["day"])
 
 
 def late_results_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest results request (preferring one that sees files of its day), after the
-    refresh runs of the same day; the day's fact rows after the replay."""
+    """Refresh a day, then replay it 23 hours later with its results; the day's fact rows after the replay.
+
+    The day is that of the latest results request that sees runner files of it,
+    else of the latest such refresh request, replayed a day after it.
+    """
     layers = _layers(spark, folder)
-    replay = _requests_seeing_files(layers, "results")[-1]
+    request = _latest_request(layers, "results", with_files=True)
+    wait = FETCH_TIME
+    if request is None:
+        request, wait = _latest_request(layers, "refresh", with_files=True), ONE_DAY
+    if request is None:
+        return spark.createDataFrame([], schemas.FACT_RUNS)
     warehouse = _new_warehouse(spark, "late-results")
-    runs = [r for r in _requests_of(layers, "refresh")
-            if r["day"] == replay["day"] and r["requested_at"] < replay["requested_at"]] + [replay]
-    for run in runs:
-        try:
-            jobs.refresh_day(spark, folder, warehouse, run["day"], run["requested_at"], run["request_id"])
-        except quality.QualityError:
-            pass  # a stopped run leaves the fact as earlier runs left it
-    return jobs.day_fact(warehouse, replay["day"])
+    replayed_at = request["requested_at"] + wait
+    # The earlier run has an id that no request has.
+    for run_time, run_id in ((replayed_at - ONE_DAY + FETCH_TIME, -1), (replayed_at, request["request_id"])):
+        jobs.refresh_day(spark, folder, warehouse, request["day"], run_time, run_id)
+    return jobs.day_fact(warehouse, request["day"])
 
 
 def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,3 +531,18 @@ def racecourse_stats(spark: SparkSession, folder: str) -> DataFrame:
 def favourite_performance(spark: SparkSession, folder: str) -> DataFrame:
     """How often favourites won or placed, per discipline and month."""
     return insights.favourite_performance(_layers(spark, folder).runs_with_race)
+
+
+def driver_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver and race day, runs and wins over the previous 30 days."""
+    return insights.driver_form(_layers(spark, folder).runs_with_race)
+
+
+def runner_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since each runner's horse last ran, and its finish there."""
+    return insights.runner_history_features(_layers(spark, folder).runs_with_race)
+
+
+def odds_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The move from reference to live odds, and how it relates to top-3 finishes per discipline."""
+    return insights.odds_drift(_layers(spark, folder, reuse=True).runs_with_race)

@@ -1,13 +1,13 @@
-"""Further statistics over the race-runner fact: horses, racecourses and favourites.
+"""Further statistics over the race-runner fact: horses, racecourses, favourites, form and odds.
 
-All three are grouped aggregations with partial (map-side) combining, so a
+Most are grouped aggregations with partial (map-side) combining, so a
 racecourse holding a quarter of all meetings is pre-aggregated in every task
 before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import exact
@@ -74,3 +74,64 @@ def favourite_performance(runs: DataFrame) -> DataFrame:
         exact.percent_2(F.col("favoris_gagnants"), F.col("nb_favoris")).alias("taux_victoire_favoris_pct"),
         exact.percent_2(F.col("favoris_top_3"), F.col("nb_favoris")).alias("taux_top3_favoris_pct"),
         exact.percent_2(F.col("gagnants"), F.col("nb_participations")).alias("taux_victoire_moyen_pct"))
+
+
+def driver_form(runs: DataFrame, days: int = 30) -> DataFrame:
+    """Per driver and race day: runs and wins over the ``days`` days before it.
+
+    Runs are first counted per driver and day, so even the busiest driver is a
+    short list of days when the window sorts them.
+    """
+    daily = (runs.where("race_race_id is not null and race_race_date is not null and driver is not null")
+             .groupBy("driver", F.col("race_race_date").alias("race_date"))
+             .agg(F.count(F.lit(1)).alias("runs"), F.count_if("is_winner").alias("wins")))
+    before = Window.partitionBy("driver").orderBy(F.unix_date("race_date")).rangeBetween(-days, -1)
+    return daily.select(
+        "driver", "race_date", F.coalesce(F.sum("runs").over(before), F.lit(0)).alias("runs_30d"),
+        F.coalesce(F.sum("wins").over(before), F.lit(0)).alias("wins_30d")
+    ).withColumn("win_rate_30d", F.when(F.col("runs_30d") > 0, F.col("wins_30d") / F.col("runs_30d")))
+
+
+def runner_history_features(runs: DataFrame) -> DataFrame:
+    """Per runner: days since its horse's previous run on an earlier day, and its finish there.
+
+    Non-runners are no previous run.  Runners without a horse id or race day
+    have no history; each is a window of its own, so they never pile up in one task.
+    """
+    named = F.coalesce(F.col("horse_id") != "", F.lit(False)) & F.col("race_race_date").isNotNull()
+    ran = named & ~F.col("statut").eqNullSafe("NON_PARTANT")
+    earlier = (Window.partitionBy("horse_id", F.when(~named, F.col("runner_id")))
+               .orderBy(F.unix_date("race_race_date")).rangeBetween(Window.unboundedPreceding, -1))
+    run = F.struct("race_race_date", "race_start_time", "runner_id", "ordreArrivee")
+    previous = runs.where("race_race_id is not null").withColumn(
+        "_last", F.when(named, F.max(F.when(ran, run)).over(earlier)))
+    return previous.select(
+        "runner_id", F.col("race_race_id").alias("race_id"), "horse_id", F.col("race_race_date").alias("race_date"),
+        F.date_diff("race_race_date", "_last.race_race_date").alias("days_since_last_run"),
+        F.col("_last.ordreArrivee").alias("last_finish"), F.col("_last.runner_id").alias("previous_runner_id"))
+
+
+def odds_drift(runs: DataFrame) -> DataFrame:
+    """Per runner with both odds: the move to the live odds, and how moves relate to top-3 finishes in its discipline.
+
+    Correlations use races with a result; without two distinct values on both sides they are NULL.
+    """
+    finished = F.max("ordreArrivee").over(Window.partitionBy("race_race_id")).isNotNull()
+    rows = (runs.where("race_race_id is not null").withColumn("_finished", finished)
+            .where("odds_live is not null and odds_reference > 0")
+            .select("runner_id", F.col("race_race_id").alias("race_id"), F.col("race_discipline").alias("discipline"),
+                    "odds_reference", "odds_live",
+                    (F.col("odds_live").cast("double") / F.col("odds_reference").cast("double") - 1).alias("drift"),
+                    "is_top_3", "_finished"))
+    top_3 = F.col("is_top_3").cast("double")
+
+    def correlation(move):
+        varied = (F.min(move) < F.max(move)) & (F.min(top_3) < F.max(top_3))
+        # corr() itself fails on values that are all equal.
+        return F.when(varied, F.try_divide(F.covar_pop(move, top_3), F.stddev_pop(move) * F.stddev_pop(top_3)))
+
+    per_discipline = rows.where("_finished").groupBy(F.col("discipline").alias("_discipline")).agg(
+        F.count(F.lit(1)).alias("discipline_runs"), correlation(F.abs("drift")).alias("size_corr"),
+        correlation(F.col("drift")).alias("drift_corr"))
+    return (rows.join(per_discipline, F.col("discipline").eqNullSafe(F.col("_discipline")), "left")
+            .drop("_discipline", "_finished").withColumn("discipline_runs", F.coalesce("discipline_runs", F.lit(0))))

@@ -1,6 +1,6 @@
 """Learning a finish ranker from past races with Spark ML.
 
-A pointwise model: logistic regression predicting the winner from the
+A pointwise model: logistic regression predicting the finish from the
 pre-race features plus features relative to the rest of the field (share of
 the implied win probability, rank of the odds, career rates against the
 field average).  Field-relative features come from windows over one race,
@@ -53,16 +53,29 @@ def input_columns(df: DataFrame) -> list[str]:
     return sorted(c for c in df.columns if c.startswith("x_"))
 
 
+def with_relevance(rows: DataFrame) -> DataFrame:
+    """Each row as a weighted yes and no: 1 / finish position says yes, the rest says no.
+
+    The winner counts in full, the second half and so on; a runner without a
+    finish position is a plain no.
+    """
+    place = F.col("ordreArrivee")
+    relevance = F.when(place >= 1, 1.0 / place).otherwise(0.0)
+    answers = F.array(F.struct(F.lit(1.0).alias("label"), relevance.alias("weight")),
+                      F.struct(F.lit(0.0).alias("label"), (1.0 - relevance).alias("weight")))
+    return rows.withColumn("_answer", F.explode(answers)).where("_answer.weight > 0").select(
+        *rows.columns, "_answer.label", "_answer.weight")
+
+
 def train_and_score(labelled: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """Fit on races before ``cutoff`` (label: won) and score every runner from ``cutoff`` on."""
+    """Fit on races before ``cutoff`` (label: finish position) and score every runner from ``cutoff`` on."""
     prepared = ranking_features(labelled)
     inputs = input_columns(prepared)
-    train = prepared.where(F.col("race_date") < F.lit(cutoff)).withColumn(
-        "label", F.coalesce(F.col("is_winner"), F.lit(False)).cast("double"))
+    train = with_relevance(prepared.where(F.col("race_date") < F.lit(cutoff)))
     score = prepared.where(F.col("race_date") >= F.lit(cutoff))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0,
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, elasticNetParam=0.0,
                            maxIter=100),
     ])
     model = pipeline.fit(train)

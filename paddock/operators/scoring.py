@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from paddock.functions.dates import parse_ddmmyyyy
 
-# The largest model compiled into an expression; beyond it the tree walk is done by joins.
-MAX_COMPILED_NODES = 200_000
-
 FEATURE_COLUMNS = ["race_date", "start_time", "race_id", "horse_id", "numPartant", "age", "career_starts",
                    "career_wins", "win_rate", "place_rate", "odds_reference", "is_favourite", "driver_change",
                    "shoeing", "blinkers", "distance", "discipline", "declared_runners"]
@@ -101,13 +98,9 @@ def model_runs(model_features: DataFrame) -> list[str]:
     return [r[0] for r in model_features.select("model_run").distinct().orderBy("model_run").collect()]
 
 
-def load_ranker(model_features: DataFrame, ranker_nodes: DataFrame, model_run: str,
-                max_nodes: int = MAX_COMPILED_NODES) -> Ranker:
-    """Read one model's metadata (copies collapse); refuses models larger than ``max_nodes``."""
+def load_ranker(model_features: DataFrame, ranker_nodes: DataFrame, model_run: str) -> Ranker:
+    """Read one model's metadata (copies collapse)."""
     nodes = ranker_nodes.where(F.col("model_run") == model_run).dropDuplicates(["model_run", "tree_id", "node_id"])
-    count = nodes.count()
-    if count > max_nodes:
-        raise ValueError(f"model {model_run} has {count} nodes, more than {max_nodes} to compile")
     feats = (model_features.where(F.col("model_run") == model_run).dropDuplicates(["model_run", "position"])
              .orderBy("position").collect())
     features = [Feature(int(r["position"]), r["feature_name"], bool(r["is_categorical"]), list(r["levels"] or []))
@@ -188,76 +181,88 @@ def score_expression(ranker: Ranker) -> Column:
 
 
 def tree_arrays(ranker: Ranker) -> dict:
-    """The ranker as plain per-tree arrays (no library types), ready to ship to Python workers."""
+    """The ranker as plain arrays over the nodes of all trees, ready to ship to Python workers.
+
+    Each categorical split has a row of answers, one per level of its feature
+    and a last one for missing or unknown values.  The last node is an empty
+    leaf, for children that the model lacks.
+    """
     import numpy as np
-    by_name = {f.name: i for i, f in enumerate(ranker.features)}
-    trees = []
-    for tree_id in sorted(ranker.trees):
-        tree = ranker.trees[tree_id]
-        index = {node_id: i for i, node_id in enumerate(sorted(tree))}
-        n = len(index)
-        t = {"root": index.get(0, 0), "feature": np.full(n, -1, dtype=np.int64), "leaf": np.zeros(n),
-             "is_leaf": np.zeros(n, dtype=bool), "threshold": np.full(n, np.nan), "missing_left": np.zeros(n, dtype=bool),
-             "left": np.arange(n), "right": np.arange(n), "left_levels": [None] * n}
-        for node_id, i in index.items():
-            node = tree[node_id]
-            if node.feature is None or (node.left is None and node.right is None):
-                t["is_leaf"][i] = True
-                t["leaf"][i] = node.leaf if node.leaf is not None else 0.0
-                continue
-            t["feature"][i] = by_name.get(node.feature, -1)
-            if node.threshold is not None:
-                t["threshold"][i] = node.threshold
-            t["missing_left"][i] = bool(node.missing_left)
-            t["left"][i] = index.get(node.left, i)
-            t["right"][i] = index.get(node.right, i)
+    position = {f.name: i for i, f in enumerate(ranker.features)}
+    levels = [dict.fromkeys(f.levels) if f.categorical else {} for f in ranker.features]
+    order = [(tree_id, node_id) for tree_id in sorted(ranker.trees) for node_id in sorted(ranker.trees[tree_id])]
+    index = {key: i for i, key in enumerate(order)}
+    for tree_id, node_id in order:
+        node = ranker.trees[tree_id][node_id]
+        if node.left_levels is not None and node.feature in position and ranker.features[position[node.feature]].categorical:
+            levels[position[node.feature]].update(dict.fromkeys(node.left_levels))
+    empty = len(order)
+    out = {"feature": np.full(empty + 1, -1), "threshold": np.full(empty + 1, np.nan), "leaf": np.zeros(empty + 1),
+           "is_leaf": np.ones(empty + 1, dtype=bool), "missing_left": np.zeros(empty + 1, dtype=bool),
+           "left": np.full(empty + 1, empty), "right": np.full(empty + 1, empty), "answers_at": np.full(empty + 1, -1)}
+    answers: list[bool] = []
+    for i, (tree_id, node_id) in enumerate(order):
+        node = ranker.trees[tree_id][node_id]
+        if node.feature is None or (node.left is None and node.right is None):
+            out["leaf"][i] = node.leaf if node.leaf is not None else 0.0
+            continue
+        f, missing = position.get(node.feature, -1), bool(node.missing_left)
+        out["is_leaf"][i], out["feature"][i], out["missing_left"][i] = False, f, missing
+        out["left"][i] = index.get((tree_id, node.left), empty)
+        out["right"][i] = index.get((tree_id, node.right), empty)
+        if f >= 0 and ranker.features[f].categorical:
             if node.left_levels is not None:
-                t["left_levels"][i] = list(node.left_levels)
-        trees.append(t)
-    return {"model_run": ranker.model_run, "columns": [f"f_{f.position}" for f in ranker.features],
-            "categorical": [f.categorical for f in ranker.features],
-            "levels": [list(f.levels) for f in ranker.features], "trees": trees}
+                chosen, known = set(node.left_levels), set(ranker.features[f].levels)
+                out["answers_at"][i] = len(answers)
+                answers += [level in chosen or (level not in known and missing) for level in levels[f]] + [missing]
+        elif node.threshold is not None and node.left_levels is None:
+            out["threshold"][i] = node.threshold
+    return out | {"model_run": ranker.model_run, "columns": [f"f_{f.position}" for f in ranker.features],
+                  "categorical": [f.categorical for f in ranker.features], "levels": [list(x) for x in levels],
+                  "answers": np.array(answers + [False], dtype=bool),
+                  "roots": [index.get((tree_id, 0), empty) for tree_id in sorted(ranker.trees)],
+                  "deepest": max((len(tree) for tree in ranker.trees.values()), default=0)}
 
 
 def batch_scorer(model: dict):
     """A mapInPandas function scoring Arrow batches with the model's arrays.
 
-    Each tree is walked for all rows of a batch at once: at every step the
-    rows still at an inner node move left or right by vectorised tests.
-    The function is self-contained so that it ships to Python workers by value.
+    Levels become numbers once per batch.  Each tree is then walked for all
+    rows at once: a step down is a few array look-ups, however many nodes the
+    rows stand at.  The function is self-contained so that it ships to Python
+    workers by value.
     """
     def score(batches):
         import numpy as np
+        import pandas as pd
         for frame in batches:
             out = frame[["race_id", "horse_id", "numPartant"]].copy()
             out["model_run"] = model["model_run"]
             rows = len(frame)
-            values = [frame[c].to_numpy() for c in model["columns"]]
-            numeric = [None if cat else np.asarray(v, dtype=np.float64)
-                       for v, cat in zip(values, model["categorical"])]
+            # One more column of missing values, for splits on features that the model does not list.
+            numbers = np.full((rows, len(model["columns"]) + 1), np.nan)
+            codes = np.zeros((rows, len(model["columns"]) + 1), dtype=np.int64)
+            for f, column in enumerate(model["columns"]):
+                if model["categorical"][f]:
+                    found = pd.Index(model["levels"][f], dtype=object).get_indexer(frame[column].astype(object))
+                    codes[:, f] = np.where(found < 0, len(model["levels"][f]), found)
+                else:
+                    numbers[:, f] = frame[column].to_numpy(dtype=np.float64, na_value=np.nan)
             total = np.zeros(rows)
-            for t in model["trees"]:
-                node = np.full(rows, t["root"], dtype=np.int64)
-                for _ in range(len(t["feature"]) + 1):
-                    active = ~t["is_leaf"][node]
-                    if not active.any():
+            for root in model["roots"]:
+                node = np.full(rows, root, dtype=np.int64)
+                for _ in range(model["deepest"]):
+                    at = np.flatnonzero(~model["is_leaf"][node])
+                    if not len(at):
                         break
-                    go_left = np.zeros(rows, dtype=bool)
-                    for i in np.unique(node[active]):
-                        at = node == i
-                        f, missing = t["feature"][i], bool(t["missing_left"][i])
-                        if f < 0:
-                            go_left[at] = missing
-                        elif t["left_levels"][i] is not None:
-                            chosen, known = set(t["left_levels"][i]), set(model["levels"][f])
-                            go_left[at] = [v in chosen if (v in chosen or v in known) else missing for v in values[f][at]]
-                        elif model["categorical"][f] or np.isnan(t["threshold"][i]):
-                            go_left[at] = missing
-                        else:
-                            x = numeric[f][at]
-                            go_left[at] = np.where(np.isnan(x), missing, x <= t["threshold"][i])
-                    node = np.where(active, np.where(go_left, t["left"][node], t["right"][node]), node)
-                total = total + t["leaf"][node]
+                    here = node[at]
+                    f, limit, answers_at = model["feature"][here], model["threshold"][here], model["answers_at"][here]
+                    x = numbers[at, f]
+                    go_left = np.where(np.isnan(x) | np.isnan(limit), model["missing_left"][here], x <= limit)
+                    go_left = np.where(answers_at >= 0, model["answers"][np.where(answers_at >= 0, answers_at + codes[at, f], -1)],
+                                       go_left)
+                    node[at] = np.where(go_left, model["left"][here], model["right"][here])
+                total = total + model["leaf"][node]
             out["score"] = total
             yield out
     return score

@@ -22,7 +22,7 @@ from paddock.functions.dates import parse_ddmmyyyy
 from paddock.operators import cleaning, marts, quality, scoring, staging
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse, merge_into
-from paddock.session import configure
+from paddock.session import configure, materialize
 from paddock.sources import documents, files
 
 CLEAN_CONTRACTS = {"clean_races": (schemas.CLEAN_RACES, "race_id"),
@@ -86,12 +86,16 @@ def upsert_raw_day(warehouse: Warehouse, files_df: DataFrame, table: str, day: d
     Returns the load counts.
     """
     spark = warehouse.spark
-    day_files = files.scan_day_files(files_df, day, run_time)
-    parsed = documents.parse_deliveries(day_files)
-    counts = parsed.agg(F.count(F.lit(1)).alias("seen"), F.count_if("ok").alias("ok")).first()
+    # Every delivery of the day's files is parsed once; the stored fold feeds the counts and the merge.
+    parsed = documents.parse_deliveries(files.day_deliveries(files_df, day, run_time))
+    latest = materialize(parsed.groupBy("path").agg(
+        F.max_by(F.struct("ok", "payload", "delivered_at"), F.struct("delivered_at", "delivery_id")).alias("last"),
+        F.min(F.when(F.col("ok"), F.col("delivered_at"))).alias("first_good_at")))
+    counts = latest.agg(F.count(F.lit(1)).alias("seen"), F.count_if("last.ok").alias("ok")).first()
     report = {"table_name": table, "files_seen": counts["seen"], "rows_attempted": counts["ok"],
               "failed_files": counts["seen"] - counts["ok"]}
-    good = documents.only_good(parsed, [F.col("path").alias("source_file"), "delivered_at", "payload"])
+    good = latest.where("last.ok").select(F.col("path").alias("source_file"), "last.delivered_at", "last.payload",
+                                          "first_good_at")
     name = schemas.RAW_TABLES[table]
     old = warehouse.read_partitions(name, [day], schemas.RAW_STORED)
     joined = good.alias("b").join(old.alias("o"), "source_file", "left")
@@ -100,7 +104,7 @@ def upsert_raw_day(warehouse: Warehouse, files_df: DataFrame, table: str, day: d
         F.xxhash64("source_file").alias("id"), "source_file",
         F.sha2("b.payload", 256).alias("file_hash"),
         F.col("b.payload").alias("json_data"),
-        F.coalesce(F.least("o.ingested_at", "b.delivered_at"), F.col("b.delivered_at")).alias("ingested_at"),
+        F.least("o.ingested_at", "b.first_good_at").alias("ingested_at"),
         F.lit(run_time).cast("timestamp").alias("updated_at"),
         F.when(F.coalesce(rerun, F.lit(False)), F.col("o.import_count"))
          .otherwise(F.coalesce(F.col("o.import_count"), F.lit(0)) + 1).cast("int").alias("import_count"),

@@ -99,13 +99,18 @@ def day_name_filter(day) -> Column:
     return name.startswith(prefix) & name.endswith(".json")
 
 
+def day_deliveries(files: DataFrame, day, as_of=None) -> DataFrame:
+    """Every delivery of one day's files not after ``as_of``."""
+    return _as_of(files.where(day_name_filter(day)), as_of)
+
+
 def scan_day_files(files: DataFrame, day, as_of=None) -> DataFrame:
     """The files of one day visible at ``as_of``; no match gives zero rows.
 
     The name filter runs before the per-path pick, so only that day's
     deliveries are shuffled.
     """
-    return visible_files(files.where(day_name_filter(day)), as_of).select(*FILE_COLUMNS)
+    return latest_per_path(day_deliveries(files, day, as_of)).select(*FILE_COLUMNS)
 
 
 def file_metadata(files: DataFrame) -> DataFrame:

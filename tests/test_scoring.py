@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import ranker as learnt
 from paddock.operators import scoring
 from paddock.plans.layers import FeedLayers
 
@@ -75,3 +76,28 @@ def test_rank_order_nan_and_ties(spark):
     assert [ranked[("R1", h)][0] for h in ["h0", "h1", "h2", "h3", "h4"]] == [1, 2, 3, 4, 5]
     assert ranked[("R1", "h3")][1] is None
     assert ranked[("R2", "h9")][0] == 1
+
+
+def test_large_model_equals_tree_walk(spark):
+    features = [scoring.Feature(0, "age", False), scoring.Feature(1, "discipline", True, ["PLAT", "TROT"])]
+    trees = {}
+    for t in range(3300):
+        inner = {i: scoring.Node("age", float((i * 7 + t) % 12), None, i % 2 == 0, 2 * i + 1, 2 * i + 2, None) if i % 3
+                 else scoring.Node("discipline", None, ["PLAT", "OTHER"], t % 2 == 0, 2 * i + 1, 2 * i + 2, None)
+                 for i in range(31)}
+        trees[t] = inner | {i: scoring.Node(None, None, None, None, None, None, (i * t % 97) / 64) for i in range(31, 63)}
+    model = scoring.Ranker("large", features, trees)
+    assert model.size > 200_000
+    values = [(3, "PLAT"), (7, "TROT"), (None, "OTHER"), (11, None), (5, "UNKNOWN")]
+    rows = spark.createDataFrame([("r", str(i), i, *v) for i, v in enumerate(values)],
+                                 "race_id string, horse_id string, numPartant int, age int, discipline string")
+    for r in scoring.score_runners(rows, model).collect():
+        age, discipline = values[r["numPartant"]]
+        assert r["score"] == pytest.approx(_walk(model, {"f_0": age, "f_1": discipline}))
+
+
+def test_learnt_ranker_beats_chance_and_keeps_up_with_the_odds(spark, data_dir):
+    labelled = FeedLayers(spark, f"{data_dir}/sf0.1", reuse=True).labelled_features.checkpoint()
+    found = learnt.top1_quality(learnt.train_and_score(labelled), labelled).first()
+    assert found["races"] > 0
+    assert found["model_top1"] >= 1.5 * found["random_top1"] and found["model_top1"] >= found["odds_top1"] - 0.03
