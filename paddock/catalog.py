@@ -19,8 +19,8 @@ from paddock.functions import keys
 from paddock.operators import audits, cleaning, insights, marts, quality, ranker, scoring, staging
 from paddock.plans import jobs
 from paddock.plans.layers import FeedLayers
-from paddock.plans.warehouse import Warehouse, merge_by_key
-from paddock.session import scratch_path
+from paddock.plans.warehouse import Warehouse
+from paddock.session import materialize, scratch_path
 from paddock.sources import documents, files, requests
 from paddock.streaming import feed
 
@@ -132,9 +132,16 @@ def backfill_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows of both file tables after replaying every delivery (paths never overlap)."""
-    layers = _layers(spark, folder)
-    return layers.raw_programmes.drop("body").unionByName(layers.raw_runners.drop("body"))
+    """Land every delivery in the raw tables of a new deployment; the stored rows of both (paths never overlap)."""
+    warehouse = _new_warehouse(spark, "raw-upsert")
+    jobs.land_all_deliveries(spark, folder, warehouse)
+    return _stored_raw(warehouse, schemas.RAW.fieldNames())
+
+
+def _stored_raw(warehouse: Warehouse, columns: list[str]) -> DataFrame:
+    programmes, runners = (warehouse.read(name, schemas.RAW_STORED).select(*columns)
+                           for name in schemas.RAW_TABLES.values())
+    return programmes.unionByName(runners)
 
 
 # ------------------------------------------------------------------ staging and cleaning
@@ -270,6 +277,12 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_not_null(_built_tables(_layers(spark, folder, reuse=True)))
 
 
+def check_staged_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared checks of the staged race and runner tables over every landed file."""
+    layers = _layers(spark, folder)
+    return quality.check_staged_tables(layers.staged_races, layers.staged_runners)
+
+
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated values of the declared unique columns, raw ids included."""
     layers = _layers(spark, folder, reuse=True)
@@ -292,8 +305,20 @@ def enforce_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_schema_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the freshly built clean runner batch may be merged into the clean runner table."""
-    return quality.reject_schema_change(spark, schemas.CLEAN_RUNNERS, _layers(spark, folder).clean_runners)
+    """Whether the latest file date's clean runners may be merged into the stored table of all earlier ones.
+
+    An accepted batch is merged; a refused one writes nothing.
+    """
+    day = _latest_file_date(_layers(spark, folder).table(files.RUNNER_FILES))
+    warehouse = _new_warehouse(spark, "schema-change")
+    clean = _layers(spark, folder).clean_runners
+    warehouse.overwrite("clean_runners", clean.where(F.col("file_date") < F.lit(day)))
+    batch = FeedLayers(spark, folder, file_dates=[day]).clean_runners
+    stored = warehouse.read("clean_runners", schemas.CLEAN_RUNNERS)
+    decision = quality.reject_schema_change(spark, stored.schema, batch)
+    if decision.first()["accepted"]:
+        jobs.merge_runner_batch(warehouse, batch)
+    return decision
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,13 +350,13 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of the latest race day."""
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     return scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
 
 
 def align_features(spark: SparkSession, folder: str) -> DataFrame:
     """The latest race day's feature rows aligned to the first model's feature list."""
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
     return scoring.align_features(day_rows, layers.ranker(_default_model(layers)))
 
@@ -344,7 +369,7 @@ def score_runners(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest race day's runners ranked per race by the first model."""
-    layers = _layers(spark, folder)
+    layers = _layers(spark, folder, reuse=True)
     day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
     return scoring.rank_predictions(scoring.score_runners(day_rows, layers.ranker(_default_model(layers))))
 
@@ -361,27 +386,6 @@ def prediction_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
-def _requests_of(layers: FeedLayers, job: str) -> list:
-    """Valid requests of one job in run order (request logs are small: one row per run)."""
-    rows = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
-    return rows.select("request_id", "requested_at", "day", "model_run").collect()
-
-
-def _requests_seeing_files(layers: FeedLayers, job: str) -> list:
-    """Valid requests of a job that can see a runner file of their day, in run order.
-
-    Falls back to all valid requests when none does.
-    """
-    valid = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
-    delivered = layers.table(files.RUNNER_FILES).select(keys.file_date(F.col("path")).alias("file_day"),
-                                                         "delivered_at")
-    seeing = valid.join(delivered, (valid["day"] == delivered["file_day"])
-                        & (delivered["delivered_at"] <= valid["requested_at"]), "left_semi")
-    rows = (seeing.orderBy("requested_at", "request_id")
-            .select("request_id", "requested_at", "day", "model_run").collect())
-    return rows or _requests_of(layers, job)
-
-
 def _new_warehouse(spark: SparkSession, purpose: str):
     return Warehouse(spark, scratch_path(spark, purpose))
 
@@ -391,14 +395,21 @@ FETCH_TIME = dt.timedelta(hours=1)
 ONE_DAY = dt.timedelta(days=1)
 
 
-def _latest_request(layers: FeedLayers, job: str, with_files: bool = False):
-    """The latest request of a job with a valid date; ``with_files``: whose run sees runner files of its day."""
+def _latest_request(layers: FeedLayers, job: str, sees_files_after: dt.timedelta | None = None, before=None):
+    """The latest request of a job with a valid date, None without one.
+
+    ``sees_files_after``: only requests whose run, that long after the request,
+    sees runner files of its day.  ``before``: only requests made before then.
+    """
     valid = requests.requests_of(layers.table(requests.RUN_REQUESTS), job).where(F.col("day").isNotNull())
-    if with_files:
+    if before is not None:
+        valid = valid.where(F.col("requested_at") < F.lit(before))
+    if sees_files_after is not None:
         delivered = layers.table(files.RUNNER_FILES).select(keys.file_date(F.col("path")).alias("file_day"), "delivered_at")
         valid = valid.join(delivered, (valid["day"] == delivered["file_day"])
-                           & (delivered["delivered_at"] <= valid["requested_at"] + FETCH_TIME), "left_semi")
-    return valid.orderBy(F.desc("requested_at"), F.desc("request_id")).select("request_id", "requested_at", "day").first()
+                           & (delivered["delivered_at"] <= valid["requested_at"] + sees_files_after), "left_semi")
+    return (valid.orderBy(F.desc("requested_at"), F.desc("request_id"))
+            .select("request_id", "requested_at", "day", "model_run").first())
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,10 +429,10 @@ def late_results_replay(spark: SparkSession, folder: str) -> DataFrame:
     else of the latest such refresh request, replayed a day after it.
     """
     layers = _layers(spark, folder)
-    request = _latest_request(layers, "results", with_files=True)
+    request = _latest_request(layers, "results", FETCH_TIME)
     wait = FETCH_TIME
     if request is None:
-        request, wait = _latest_request(layers, "refresh", with_files=True), ONE_DAY
+        request, wait = _latest_request(layers, "refresh", FETCH_TIME), ONE_DAY
     if request is None:
         return spark.createDataFrame([], schemas.FACT_RUNS)
     warehouse = _new_warehouse(spark, "late-results")
@@ -450,39 +461,57 @@ def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_insert_new(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw rows a history load appends to empty raw tables (both file tables)."""
-    layers = _layers(spark, folder)
-    empty = spark.createDataFrame([], schemas.RAW_STORED)
-    parts = [jobs.insert_new_rows(layers.table(t), empty) for t in files.FILE_TABLES]
-    return parts[0].unionByName(parts[1])
+    """Append the whole history to the raw tables of a new deployment; the stored rows of both."""
+    warehouse = _new_warehouse(spark, "raw-insert-new")
+    jobs.append_new_files(spark, folder, warehouse)
+    return _stored_raw(warehouse, ["source_file", "file_hash", "json_data", "ingested_at", "updated_at", "import_count"])
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the latest results day's runners, as visible at the results run, into the runner
+    """Merge the latest results day's runners, as visible at the results run, into the stored runner
     table as it stood at the last refresh run before it."""
     layers = _layers(spark, folder)
-    replay = _requests_seeing_files(layers, "results")[-1]
-    earlier = [r["requested_at"] for r in _requests_of(layers, "refresh")
-               if r["requested_at"] < replay["requested_at"]]
-    old = FeedLayers(spark, folder, as_of=earlier[-1]).clean_runners if earlier else \
-        spark.createDataFrame([], layers.clean_runners.schema)
-    batch_rows = FeedLayers(spark, folder, as_of=replay["requested_at"], file_dates=[replay["day"]]).clean_runners
-    return merge_by_key(old, batch_rows, ["runner_id"])
+    replay = _latest_request(layers, "results", dt.timedelta(0)) or _latest_request(layers, "results")
+    if replay is None:
+        return spark.createDataFrame([], schemas.CLEAN_RUNNERS)
+    warehouse = _new_warehouse(spark, "incremental-refresh")
+    earlier = _latest_request(layers, "refresh", before=replay["requested_at"])
+    if earlier is not None:
+        warehouse.overwrite("clean_runners", FeedLayers(spark, folder, as_of=earlier["requested_at"]).clean_runners)
+    batch = FeedLayers(spark, folder, as_of=replay["requested_at"], file_dates=[replay["day"]]).clean_runners
+    jobs.merge_runner_batch(warehouse, batch)
+    return warehouse.read("clean_runners", schemas.CLEAN_RUNNERS)
 
 
 def daily_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest valid predict request on a new deployment; the stored ranked rows."""
-    layers = _layers(spark, folder)
-    request = _requests_of(layers, "predict")[-1]
+    request = _latest_request(_layers(spark, folder), "predict")
+    if request is None:
+        return spark.createDataFrame([], "race_id string, horse_id string, numPartant int, pred_score decimal(10,5), "
+                                         "model_run string, rank_in_race int")
     warehouse = _new_warehouse(spark, "daily-predict")
     return jobs.predict_day(spark, folder, warehouse, request["day"], request["model_run"], request["requested_at"])
 
 
+def _requested_predictions(layers: FeedLayers) -> DataFrame:
+    return scoring.requested_predictions(layers.table(requests.RUN_REQUESTS), layers.feature_table,
+                                         {m: layers.ranker(m) for m in layers.model_runs()})
+
+
 def prediction_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The prediction table after every valid predict request, applied in request order."""
+    """The stored prediction table after every valid predict request, applied in request order."""
+    rows = _requested_predictions(_layers(spark, folder, reuse=True))
+    return jobs.store_predictions(_new_warehouse(spark, "predictions"), scoring.latest_predictions(rows))
+
+
+def gate_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The checks of every valid predict request's rows; only requests without a failure are stored."""
     layers = _layers(spark, folder, reuse=True)
-    return scoring.prediction_table(layers.table(requests.RUN_REQUESTS), layers.feature_table,
-                                    {m: layers.ranker(m) for m in layers.model_runs()})
+    rows = materialize(_requested_predictions(layers))
+    checks = materialize(scoring.prediction_failures(layers.table(requests.RUN_REQUESTS), rows))
+    sound = rows.join(checks.where(~F.col("passed")), "request_id", "left_anti")
+    jobs.store_predictions(_new_warehouse(spark, "gated-predictions"), scoring.latest_predictions(sound))
+    return checks
 
 
 # ------------------------------------------------------------------ streaming

@@ -17,8 +17,11 @@ VOLATILE_KEYS = ("cached", "timestampFlux")
 END_MARK = "end of document"
 
 
-def _sql_list(values) -> str:
-    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+# A JSON number with an exponent, as sign, whole digits, decimals and exponent.
+EXPONENT_NUMBER = r"(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]([+-]?[0-9]{1,3})"
+
+# The parts of a JSON text: strings, numbers with an exponent, other numbers and the rest.
+JSON_PARTS = (r'"(?:[^"\\]++|\\[\s\S])*+"|' + EXPONENT_NUMBER + r'(?![-+.0-9eE])|[-+.0-9eE]+|[^-+.0-9eE"]+|"')
 
 
 def as_object(doc: Column) -> Column:
@@ -46,23 +49,13 @@ def json_text(value: Column) -> Column:
     return F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string")).otherwise(F.to_json(value))
 
 
-def field(doc: Column, path: str, spark_type: str) -> Column:
-    """Read one JSON path and cast it with ANSI rules.
-
-    The value is first read as text, so numeric strings cast like numbers and
-    a non-castable value raises.  A missing key or JSON null gives NULL.
-    """
-    text = F.variant_get(doc, path, "string")
-    if spark_type == "string":
-        return text
-    return text.cast(spark_type)
-
-
 def fields(doc: str, specs) -> list[Column]:
     """Typed columns read from a variant column, one per (name, JSON path, type).
 
-    Same rules as ``field``; the whole list is built as SQL expressions so a
-    wide table costs one call per column when the plan is assembled.
+    Values are first read as text, so numeric strings cast like numbers and a
+    value that cannot be cast raises.  A missing key or JSON null gives NULL.
+    The whole list is built as SQL expressions so a wide table costs one call
+    per column when the plan is assembled.
     """
     out = []
     for name, path, spark_type in specs:
@@ -77,6 +70,30 @@ def array_at(doc: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(doc, path, "array<variant>"), F.array().cast("array<variant>"))
 
 
+def _written_out(part: Column) -> Column:
+    """A number with an exponent without it: 1.5e3 as 1500, 2e-3 as 0.002."""
+    sign, whole, decimals, exponent = (F.regexp_extract(part, EXPONENT_NUMBER, i) for i in range(1, 5))
+    digits = F.concat(whole, decimals)
+    point = F.length(whole) + exponent.cast("int")
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), digits,
+                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    split = F.greatest(point, F.lit(0))
+    before = F.regexp_replace(F.concat(F.lit("0"), F.substring(padded, F.lit(1), split)), "^0+(?=[0-9])", "")
+    after = F.regexp_replace(F.substring(padded, split + 1, F.length(padded)), "0+$", "")
+    return F.concat(sign, before, F.when(after != "", F.concat(F.lit("."), after)).otherwise(F.lit("")))
+
+
+def without_exponents(text: Column) -> Column:
+    """JSON text whose numbers carry no exponent, so that equal numbers parse to equal values.
+
+    The variant parser reads 1e2 as a floating-point number and 100 as an
+    integer.  Only texts that may hold an exponent are taken apart.
+    """
+    parts = F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0))
+    rewritten = F.transform(parts, lambda p: F.when(p.rlike(f"^{EXPONENT_NUMBER}$"), _written_out(p)).otherwise(p))
+    return F.when(text.rlike("[0-9][eE][-+]?[0-9]"), F.array_join(rewritten, "")).otherwise(text)
+
+
 def parse_whole(text: Column) -> Column:
     """The text as [document, end mark]; NULL unless the whole text is one JSON value.
 
@@ -84,5 +101,7 @@ def parse_whole(text: Column) -> Column:
     follows.  Inside an array with an end mark after it, anything that follows
     the document breaks the array or adds to it.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
-    return F.when((F.size(listed) == 2) & (F.try_variant_get(listed[1], "$", "string") == END_MARK), listed)
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), without_exponents(text), F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+    # Filtering a one-element array names the parse once, so that no plan repeats it.
+    whole = F.filter(F.array(listed), lambda d: (F.size(d) == 2) & (F.try_variant_get(d[1], "$", "string") == END_MARK))
+    return F.try_element_at(whole, F.lit(1))

@@ -53,6 +53,11 @@ def race_key(day: Column, meeting: Column, race: Column) -> Column:
                        F.lit("C"), race.cast("string"))
 
 
+def race_key_date(race_id: Column) -> Column:
+    """The date a race key starts with; NULL without one."""
+    return F.try_to_date(F.substring(race_id, 1, 10), "yyyy-MM-dd")
+
+
 def runner_key(race_id: Column, number: Column) -> Column:
     """The race key followed by _P{runner number}; a NULL number is skipped."""
     return F.concat_ws("", race_id, F.lit("_P"), number.cast("string"))

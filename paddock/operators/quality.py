@@ -36,6 +36,15 @@ RAW_NOT_NULL = {
     "raw_runner": ["id", "source_file", "file_hash", "json_data", "ingested_at"],
 }
 
+# Not-null columns of the staged tables, lineage from the raw row included.
+STAGED_NOT_NULL = {
+    "stage_races": ["id", "source_file", "file_hash", "ingested_at", "race_id", "date_str", "reunion_numOfficiel",
+                    "numReunion", "numOrdre"],
+    "stage_runners": ["id", "source_file", "file_hash", "ingested_at", "race_id", "file_date", "meeting", "race_number",
+                      "runner_id", "nom", "numPartant"],
+}
+STAGED_UNIQUE = {"stage_races": "race_id", "stage_runners": "runner_id"}
+
 # Columns whose non-NULL values must not repeat.
 UNIQUE = {
     "clean_races": "race_id", "clean_runners": "runner_id", "dim_race": "race_id", "dim_horse": "horse_id",
@@ -90,6 +99,15 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
         .select("table_name", "column_name", "failures")
 
 
+def check_staged_tables(staged_races: DataFrame, staged_runners: DataFrame) -> DataFrame:
+    """Not-null and unique checks of the staged tables, before anything is built from them."""
+    tables = {"stage_races": staged_races.withColumnRenamed("raw_id", "id"),
+              "stage_runners": staged_runners.withColumnRenamed("raw_id", "id")}
+    checks = [null_counts(name, df, STAGED_NOT_NULL[name]) for name, df in tables.items()]
+    checks += [repeated_values(name, df, STAGED_UNIQUE[name]) for name, df in tables.items()]
+    return union_all(checks).withColumn("passed", F.col("failures") == 0)
+
+
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all([repeated_values(n, df, UNIQUE[n]) for n, df in tables.items() if n in UNIQUE]) \
         .select("table_name", "column_name", "failures")
@@ -137,8 +155,6 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("check", T.StringType()), T.StructField("column_name", T.StringType()),
     T.StructField("failures", T.LongType()), T.StructField("passed", T.BooleanType())])
 
-LAYERS = ("raw", "clean", "mart")
-
 
 def layer_checks(spark: SparkSession, layer: str, tables: dict[str, DataFrame], contracts=None,
                  not_null: dict | None = None) -> DataFrame:

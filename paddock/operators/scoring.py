@@ -318,33 +318,74 @@ def stored_score(pred_score: Column) -> Column:
     return F.round(pred_score.cast("decimal(38,18)"), 5).cast("decimal(10,5)")
 
 
-def prediction_table(run_requests: DataFrame, features: DataFrame, rankers: dict) -> DataFrame:
-    """The prediction table after applying every valid predict request in request order.
+def requested_predictions(run_requests: DataFrame, features: DataFrame, rankers: dict) -> DataFrame:
+    """Every row that a valid predict request is about to store, with its ``request_id`` and time.
 
-    Applying keyed upserts one request after another equals, per (race,
-    horse), taking the row of the last request (by requested_at, then
-    request_id) with the first request's time as ``ingested_at`` and the
-    last one's as ``updated_at``.  Computed that way it is one set-based job
-    instead of one write per request.
+    Only days requested of a model are scored with it.
     """
-    valid = (run_requests.where(F.col("job") == "predict")
-             .select("request_id", "requested_at", "model_run",
-                     parse_ddmmyyyy(F.col("date_input")).alias("day"))
-             .where(F.col("day").isNotNull()))
+    valid = predict_requests(run_requests)
+    race_days = features.select("race_id", F.col("race_date").alias("day")).distinct()
     scored = None
     for model, ranker in rankers.items():
-        part = score_runners(features.where(F.col("race_date").isNotNull()), ranker)
-        part = part.join(features.select("race_id", "horse_id", "race_date"), ["race_id", "horse_id"])
+        days = valid.where(F.col("model_run") == model).select(F.col("day").alias("race_date")).distinct()
+        part = score_runners(features.join(days, "race_date", "left_semi"), ranker)
         scored = part if scored is None else scored.unionByName(part)
     if scored is None:
         raise ValueError("no model to score with")
-    written = scored.join(valid, (scored["model_run"] == valid["model_run"]) & (scored["race_date"] == valid["day"]))
-    order = F.struct("requested_at", "request_id")
-    latest = written.groupBy("race_id", "horse_id").agg(
-        F.max_by(F.struct(scored["numPartant"].alias("numPartant"), F.col("score"), valid["model_run"].alias("model_run"),
-                          F.col("day")), order).alias("last"),
+    score = F.when(~F.isnan("score"), F.col("score"))
+    return scored.join(race_days, "race_id").join(valid, ["model_run", "day"]).select(
+        "request_id", "requested_at", "race_id", "horse_id", "numPartant", score.alias("score"),
+        F.col("day").alias("prediction_date"), "model_run")
+
+
+def predict_requests(run_requests: DataFrame) -> DataFrame:
+    """Predict requests with a valid date."""
+    days = run_requests.where(F.col("job") == "predict").select(
+        "request_id", "requested_at", "model_run", parse_ddmmyyyy(F.col("date_input")).alias("day"))
+    return days.where(F.col("day").isNotNull())
+
+
+def latest_predictions(requested: DataFrame) -> DataFrame:
+    """The prediction table after applying the rows of every request in request order.
+
+    Applying keyed upserts one request after another equals, per (race,
+    horse), taking the row of the last request (by requested_at, then
+    request_id) with the first request's time as ``ingested_at`` and the
+    last one's as ``updated_at``.  Computed that way it is one set-based job
+    instead of one write per request.
+    """
+    latest = requested.groupBy("race_id", "horse_id").agg(
+        F.max_by(F.struct("numPartant", "score", "prediction_date", "model_run"),
+                 F.struct("requested_at", "request_id")).alias("last"),
         F.min("requested_at").alias("ingested_at"), F.max("requested_at").alias("updated_at"))
-    score = F.when(F.isnan("last.score"), F.lit(None).cast("double")).otherwise(F.col("last.score"))
-    return latest.select("race_id", "horse_id", F.col("last.numPartant").alias("numPartant"),
-                         stored_score(score).alias("pred_score"), F.col("last.day").alias("prediction_date"),
-                         F.col("last.model_run").alias("model_run"), "ingested_at", "updated_at")
+    return latest.select("race_id", "horse_id", "last.numPartant", stored_score(F.col("last.score")).alias("pred_score"),
+                         "last.prediction_date", "last.model_run", "ingested_at", "updated_at")
+
+
+# What a row of the prediction table must hold: columns never NULL, longest texts and the score's bound.
+PREDICTION_NOT_NULL = ["race_id", "horse_id", "prediction_date", "model_run", "ingested_at"]
+PREDICTION_LENGTHS = {"race_id": 50, "horse_id": 100, "model_run": 50}
+PREDICTION_SCORE_BOUND = 100_000
+
+
+def prediction_failures(run_requests: DataFrame, requested: DataFrame) -> DataFrame:
+    """One row per valid predict request and rule, with the number of its rows that break the rule.
+
+    Requests without rows break none.  A repeated (race, horse) counts once.
+    """
+    rows = requested.withColumn("ingested_at", F.col("requested_at"))
+    rules = {("not_null", c): F.col(c).isNull() for c in PREDICTION_NOT_NULL}
+    rules |= {("max_length", c): F.char_length(c) > n for c, n in PREDICTION_LENGTHS.items()}
+    rules["range", "pred_score"] = F.abs(F.round("score", 5)) >= PREDICTION_SCORE_BOUND
+    counts = rows.groupBy("request_id").agg(*[F.count_if(broken).alias(f"{check}_{column}")
+                                              for (check, column), broken in rules.items()])
+    pairs = rows.where("race_id is not null and horse_id is not null").groupBy("request_id", "race_id", "horse_id").count()
+    repeated = pairs.groupBy("request_id").agg(F.count_if(F.col("count") > 1).alias("primary_key_race_id,horse_id"))
+    every = [*rules, ("primary_key", "race_id,horse_id")]
+    joined = (predict_requests(run_requests).select("request_id").join(counts, "request_id", "left")
+              .join(repeated, "request_id", "left"))
+    listed = F.explode(F.array(*[F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"),
+                                          F.coalesce(F.col(f"`{check}_{column}`"), F.lit(0)).cast("long").alias("failures"))
+                                 for check, column in every]))
+    return joined.select("request_id", listed.alias("rule")).select("request_id", "rule.*").withColumn(
+        "passed", F.col("failures") == 0)

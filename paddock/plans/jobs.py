@@ -21,7 +21,7 @@ from paddock.functions import keys
 from paddock.functions.dates import parse_ddmmyyyy
 from paddock.operators import cleaning, marts, quality, scoring, staging
 from paddock.plans.layers import FeedLayers
-from paddock.plans.warehouse import Warehouse, merge_into
+from paddock.plans.warehouse import Warehouse, merge_into, touched_values
 from paddock.session import configure, materialize
 from paddock.sources import documents, files
 
@@ -207,31 +207,50 @@ def rebuild_from_raw(warehouse: Warehouse, result: RunResult) -> None:
     rebuild_marts(warehouse, result)
 
 
-def full_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse, run_time=None) -> RunResult:
-    """Fold every delivery into the raw tables, then rebuild every derived table whole."""
+def land_all_deliveries(spark: SparkSession, folder: str, warehouse: Warehouse) -> None:
+    """Fold every delivery into the stored raw tables; landing the same deliveries again changes nothing."""
     configure(spark)
-    result = RunResult()
     for table, name in schemas.RAW_TABLES.items():
         rows = documents.raw_rows(files.read_files(spark, folder, table))
         stored = rows.select(*[c for c in schemas.RAW.fieldNames()], F.col("updated_at").alias("delivered_at"),
                              F.lit(0).cast("bigint").alias("run_id"),
                              keys.file_date(F.col("source_file")).alias("file_date"))
         warehouse.overwrite(name, stored)
+
+
+def merge_runner_batch(warehouse: Warehouse, batch: DataFrame) -> list:
+    """Merge clean runner rows into the stored table by key; returns the file dates rewritten.
+
+    A batch with other columns than the table is refused before anything is written.
+    """
+    quality.require_same_columns(schemas.CLEAN_RUNNERS, batch)
+    return merge_into(warehouse, "clean_runners", batch, ["runner_id"], schemas.CLEAN_RUNNERS,
+                      _contract_gate(warehouse.spark, RunResult(), "clean_runners"))
+
+
+def full_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse, run_time=None) -> RunResult:
+    """Fold every delivery into the raw tables, then rebuild every derived table whole."""
+    result = RunResult()
+    land_all_deliveries(spark, folder, warehouse)
     _check(spark, result, "raw", {n: warehouse.read(n, schemas.RAW_STORED) for n in schemas.RAW_TABLES.values()})
     rebuild_from_raw(warehouse, result)
     return result
 
 
-def insert_new_rows(files_df: DataFrame, existing: DataFrame) -> DataFrame:
-    """Raw rows for visible, good files whose content and path are both new.
+def hashed_files(files_df: DataFrame) -> DataFrame:
+    """Every visible file with the hash of its bytes, whether it is good, and its document as text."""
+    return documents.parse_deliveries(files.visible_files(files_df)).select(
+        "path", "delivered_at", "ok", F.sha2(F.col("content"), 256).alias("file_hash"),
+        F.to_json("doc").alias("json_data"))
+
+
+def insert_new_rows(hashed: DataFrame, existing: DataFrame) -> DataFrame:
+    """Raw rows for good files (see ``hashed_files``) whose content and path are both new.
 
     Files with equal bytes form one group and only the path first in byte
     order is kept; contents or paths already in ``existing`` are skipped.
     """
-    visible = files.visible_files(files_df)
-    hashed = documents.only_good(documents.parse_deliveries(visible), [
-        "path", "delivered_at", F.sha2(F.col("content"), 256).alias("file_hash"), F.to_json("doc").alias("json_data")])
-    first = hashed.groupBy("file_hash").agg(F.min_by(F.struct("path", "delivered_at", "json_data"), "path").alias("f"))
+    first = hashed.where("ok").groupBy("file_hash").agg(F.min_by(F.struct("path", "delivered_at", "json_data"), "path").alias("f"))
     rows = first.select(F.col("f.path").alias("source_file"), "file_hash", "f.json_data",
                         F.col("f.delivered_at").alias("ingested_at"), F.col("f.delivered_at").alias("updated_at"),
                         F.lit(1).alias("import_count"))
@@ -240,24 +259,30 @@ def insert_new_rows(files_df: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.join(known_hashes, "file_hash", "left_anti").join(known_paths, "source_file", "left_anti")
 
 
-def history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse, run_id: int = 0) -> RunResult:
-    """Append only new content from the whole history, then rebuild every table from raw."""
+def append_new_files(spark: SparkSession, folder: str, warehouse: Warehouse, run_id: int = 0) -> list:
+    """Append the history's new content to the stored raw tables; returns the load report of each.
+
+    Rows already stored are never touched, and a second run appends nothing.
+    """
     configure(spark)
-    result = RunResult()
+    report = []
     for table, name in schemas.RAW_TABLES.items():
-        files_df = files.read_files(spark, folder, table)
-        existing = warehouse.read(name, schemas.RAW_STORED)
-        new_rows = insert_new_rows(files_df, existing)
-        seen = documents.parse_deliveries(files.visible_files(files_df)).agg(
-            F.count(F.lit(1)).alias("seen"), F.count_if("ok").alias("ok")).first()
-        result.load_report.append({"table_name": table, "files_seen": seen["seen"], "rows_attempted": seen["ok"],
-                                   "failed_files": seen["seen"] - seen["ok"]})
+        hashed = materialize(hashed_files(files.read_files(spark, folder, table)))
+        new_rows = insert_new_rows(hashed, warehouse.read(name, schemas.RAW_STORED))
+        seen = hashed.agg(F.count(F.lit(1)).alias("seen"), F.count_if("ok").alias("ok")).first()
+        report.append({"table_name": table, "files_seen": seen["seen"], "rows_attempted": seen["ok"],
+                       "failed_files": seen["seen"] - seen["ok"]})
         stored = new_rows.select(F.xxhash64("source_file").alias("id"), "source_file", "file_hash", "json_data",
                                  "ingested_at", "updated_at", F.col("import_count").cast("int"),
                                  F.col("updated_at").alias("delivered_at"), F.lit(run_id).cast("bigint").alias("run_id"),
                                  keys.file_date(F.col("source_file")).alias("file_date"))
-        # Appending never touches rows already stored.
         stored.write.mode("append").partitionBy("file_date").parquet(warehouse.path(name))
+    return report
+
+
+def history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse, run_id: int = 0) -> RunResult:
+    """Append only new content from the whole history, then rebuild every table from raw."""
+    result = RunResult(load_report=append_new_files(spark, folder, warehouse, run_id))
     _check(spark, result, "raw", {n: warehouse.read(n, schemas.RAW_STORED) for n in schemas.RAW_TABLES.values()})
     rebuild_from_raw(warehouse, result)
     return result
@@ -273,7 +298,7 @@ def predict_day(spark: SparkSession, folder: str, warehouse: Warehouse, day, mod
     """
     if day is None:
         raise ValueError("a valid prediction date is required")
-    layers = FeedLayers(spark, folder)
+    layers = FeedLayers(spark, folder).on_race_day(day)
     ranker = layers.ranker(model_run)
     ranked = scoring.rank_predictions(scoring.score_runners(scoring.feature_slice(layers.feature_table, day), ranker))
     out = ranked.withColumn("pred_score", scoring.stored_score(F.col("pred_score")))
@@ -285,16 +310,24 @@ def predict_day(spark: SparkSession, folder: str, warehouse: Warehouse, day, mod
     batch = stored_run.select("race_id", "horse_id", "numPartant", "pred_score",
                               F.lit(day).cast("date").alias("prediction_date"), "model_run",
                               F.lit(run_time).cast("timestamp").alias("ingested_at"),
-                              F.lit(run_time).cast("timestamp").alias("updated_at"))
-    old = warehouse.read_partitions("predictions", [day], schemas.PREDICTIONS)
+                              F.lit(run_time).cast("timestamp").alias("updated_at"),
+                              keys.race_key_date(F.col("race_id")).alias("file_date"))
+    # Partitions follow the race key, so a race moved to another day still replaces its earlier rows.
+    old = warehouse.read_partitions("predictions", touched_values(batch, "file_date"), schemas.PREDICTIONS_STORED)
     kept_ingest = batch.alias("b").join(old.select("race_id", "horse_id", F.col("ingested_at").alias("first_at")),
                                         ["race_id", "horse_id"], "left")
     batch = kept_ingest.select("race_id", "horse_id", "numPartant", "pred_score", "prediction_date", "model_run",
-                               F.coalesce("first_at", "ingested_at").alias("ingested_at"), "updated_at")
-    merge_into(warehouse, "predictions", batch, ["race_id", "horse_id"], schemas.PREDICTIONS)
+                               F.coalesce("first_at", "ingested_at").alias("ingested_at"), "updated_at", "file_date")
+    merge_into(warehouse, "predictions", batch, ["race_id", "horse_id"], schemas.PREDICTIONS_STORED)
     return stored_run.select(*scoring.PREDICTION_COLUMNS)
 
 
+def store_predictions(warehouse: Warehouse, table: DataFrame) -> DataFrame:
+    """Write a whole prediction table (see ``scoring.latest_predictions``) and return what is stored."""
+    warehouse.overwrite("predictions", table.withColumn("file_date", keys.race_key_date(F.col("race_id"))))
+    return warehouse.read("predictions", schemas.PREDICTIONS_STORED).select(*schemas.PREDICTIONS.fieldNames())
+
+
 # ---------------------------------------------------------------- request log
 
 @dataclass

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
+from paddock.functions.dates import parse_yyyymmdd
 from paddock.operators import cleaning, marts, scoring, staging
 from paddock.session import configure, materialize
 from paddock.sources import documents, files
@@ -26,6 +27,8 @@ from paddock.sources import documents, files
 class FeedLayers:
     """All warehouse layers over the deliveries of a feed folder visible at ``as_of``.
 
+    With ``as_of``, a file whose last delivery by then is damaged counts as missing.
+
     With ``file_dates`` only files named after those days are read: every
     key (race, runner) encodes the date of the file it comes from, so the
     clean rows of those dates are exactly what the full build would give,
@@ -53,17 +56,30 @@ class FeedLayers:
         if self.as_of is not None:
             df = df.where(F.col("delivered_at") <= F.lit(self.as_of).cast("timestamp"))
         if self.file_dates is not None:
-            df = df.where(keys.file_date(F.col("path")).isin(self.file_dates))
+            df = files.among_deliveries(df, keys.file_date(F.col("path")).isin(self.file_dates))
         return df
 
+    def on_race_day(self, day) -> FeedLayers:
+        """The same layers over only those file dates whose programmes announce races on a day.
+
+        Races that start after midnight are in the file of the day before.
+        Only programmes are parsed to find the dates.
+        """
+        dates = self.clean_races.where(F.col("race_date") == F.lit(day)).select(
+            parse_yyyymmdd(F.col("date_str")).alias("file_date")).distinct()
+        return FeedLayers(self.spark, self.folder, self.as_of, [r["file_date"] for r in dates.collect()], self.reuse)
+
     # raw
+    def _raw(self, name: str) -> DataFrame:
+        return documents.raw_rows(self.deliveries(name), keep_body=True, visible_only=self.as_of is not None)
+
     @cached_property
     def raw_programmes(self) -> DataFrame:
-        return documents.raw_rows(self.deliveries(files.PROGRAMME_FILES), keep_body=True)
+        return self._raw(files.PROGRAMME_FILES)
 
     @cached_property
     def raw_runners(self) -> DataFrame:
-        return documents.raw_rows(self.deliveries(files.RUNNER_FILES), keep_body=True)
+        return self._raw(files.RUNNER_FILES)
 
     # staged
     @cached_property

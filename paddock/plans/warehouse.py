@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.session import scratch_path
+from paddock.session import materialize, scratch_path
 
 # Stored tables and the column each is partitioned by (None: rewritten whole).
 PARTITIONING = {
@@ -29,7 +29,7 @@ PARTITIONING = {
     "driver_stats": None,
     "trainer_stats": None,
     "race_profile_stats": None,
-    "predictions": "prediction_date",
+    "predictions": "file_date",
 }
 
 
@@ -118,12 +118,14 @@ def merge_into(warehouse: Warehouse, name: str, batch: DataFrame, key: list[str]
                check=None) -> list:
     """Keyed merge of a batch into the partitions it touches; returns those partition values.
 
+    The batch is computed once and stored, since the merge reads it three times.
     ``check`` runs on the merged partitions before they are published.
     """
     column = PARTITIONING[name]
+    batch = materialize(batch.select(*schema.fieldNames()))
     values = touched_values(batch, column)
     if not values:
         return []
     old = warehouse.read_partitions(name, values, schema)
-    warehouse.replace_partitions(name, merge_by_key(old, batch.select(*schema.fieldNames()), key), check)
+    warehouse.replace_partitions(name, merge_by_key(old, batch, key), check)
     return values

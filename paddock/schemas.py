@@ -162,6 +162,10 @@ PREDICTIONS = columns(
     "race_id string, horse_id string, numPartant int, pred_score decimal(10,5), prediction_date date, "
     "model_run string, ingested_at timestamp, updated_at timestamp")
 
+# The stored prediction table: published columns plus the date in the race key, its partition.
+PREDICTIONS_STORED = columns(
+    "race_id string, horse_id string, numPartant int, pred_score decimal(10,5), prediction_date date, "
+    "model_run string, ingested_at timestamp, updated_at timestamp, file_date date")
 
 # The stored raw table: published columns plus the delivery time of the stored
 # version, the run that last wrote the row, and the file-date partition.

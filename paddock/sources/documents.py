@@ -61,7 +61,7 @@ def canonical_fingerprint(files: DataFrame) -> DataFrame:
     return only_good(parsed, ["delivery_id", "path", F.sha2(F.col("payload"), 256).alias("fingerprint")])
 
 
-def raw_rows(files: DataFrame, keep_body: bool = False) -> DataFrame:
+def raw_rows(files: DataFrame, keep_body: bool = False, visible_only: bool = False) -> DataFrame:
     """Fold every good delivery into one raw row per path, as keyed upserts would.
 
     json_data is the last good payload, file_hash its fingerprint,
@@ -74,7 +74,9 @@ def raw_rows(files: DataFrame, keep_body: bool = False) -> DataFrame:
     partial aggregates (rejects contribute NULLs, which they ignore), so a
     path delivered very often is combined map-side instead of landing whole
     in one task.  With ``keep_body`` the parsed payload is kept as a variant
-    column ``body`` so that staging does not parse it again.
+    column ``body`` so that staging does not parse it again.  With
+    ``visible_only`` a path counts only while its last delivery is good, as for
+    a loader that sees one file per path.
     """
     parsed = parse_deliveries(files).select("delivery_id", "path", "delivered_at", "ok", "body")
     once_order = Window.partitionBy("path", "delivered_at").orderBy(F.col("ok").desc(), F.col("delivery_id").desc())
@@ -85,7 +87,8 @@ def raw_rows(files: DataFrame, keep_body: bool = False) -> DataFrame:
         F.min(F.when(good, F.col("delivered_at"))).alias("ingested_at"),
         F.max(F.when(good, F.col("delivered_at"))).alias("updated_at"),
         F.count_if(good).cast("int").alias("import_count"),
-    ).where(F.col("import_count") > 0)
+        F.max_by("ok", F.struct("delivered_at", "delivery_id")).alias("last_ok"),
+    ).where(F.col("last_ok") if visible_only else F.col("import_count") > 0)
     json_data = F.to_json("body")
     return folded.select(
         F.xxhash64("path").alias("id"),

@@ -99,9 +99,22 @@ def day_name_filter(day) -> Column:
     return name.startswith(prefix) & name.endswith(".json")
 
 
+def among_deliveries(files: DataFrame, condition: Column) -> DataFrame:
+    """The deliveries that meet a condition on their path, read without the content of all others.
+
+    Parquet cannot skip data by a condition on a part of the path.  A first
+    scan of ids and paths finds the range of delivery ids that holds the
+    wanted ones; that range is pushed down to the scan that reads content.
+    """
+    ids = files.where(condition).agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    if ids[0] is None:
+        return files.where(F.lit(False))
+    return files.where(F.col("delivery_id").between(ids[0], ids[1]) & condition)
+
+
 def day_deliveries(files: DataFrame, day, as_of=None) -> DataFrame:
     """Every delivery of one day's files not after ``as_of``."""
-    return _as_of(files.where(day_name_filter(day)), as_of)
+    return among_deliveries(_as_of(files, as_of), day_name_filter(day))
 
 
 def scan_day_files(files: DataFrame, day, as_of=None) -> DataFrame:

@@ -86,3 +86,40 @@ def test_raw_fold_matches_replay(spark, data_dir, scale):
         assert json.loads(g["json_data"]) == e["json"], path
         assert (g["ingested_at"], g["updated_at"], g["import_count"]) == (e["ingested_at"], e["updated_at"], e["import_count"])
     assert len({g["id"] for g in got.values()}) == len(got)
+
+
+def test_equal_numbers_have_equal_fingerprints(spark, tmp_folder):
+    same = [b'{"a":100}', b'{"a":1e2}', b'{"a":100.0}', b'{"a":1.00E+2}', b'{"a":10000e-2}', b'{"a":0.1e3}']
+    other = [b'{"a":"1e2"}', b'{"a":"100"}', b'{"a":1e3}', b'{"a":-1e2}', b'{"a":1e-2}']
+    write_file_table(tmp_folder, "runner_files", [(f"/f/{i}.json", at("2024-01-01"), d) for i, d in enumerate(same + other)])
+    df = files.read_table(spark, tmp_folder, "runner_files")
+    prints = [r["fingerprint"] for r in documents.canonical_fingerprint(df).orderBy("delivery_id").collect()]
+    assert len(set(prints[:len(same)])) == 1
+    assert len(set(prints)) == 1 + len(other)
+
+
+# Made-up texts that are no JSON document, though each begins like one.
+@pytest.mark.parametrize("text", ['{"a":1}{"b":2}', '{"a":1}}', '{"a":1},2', "12 abc", '{"a":01e2}', '{"a":1e2e3}', '{"a":"1e2'])
+def test_text_around_a_document_is_rejected(spark, tmp_folder, text):
+    write_file_table(tmp_folder, "runner_files", [("/f/1.json", at("2024-01-01"), text)])
+    row = documents.parse_documents(files.read_table(spark, tmp_folder, "runner_files")).first()
+    assert (row["ok"], row["reason"], row["payload"]) == (False, "bad_json", None)
+
+
+def test_damaged_last_delivery_hides_a_file_only_from_loaders_that_see_one(spark, tmp_folder):
+    write_file_table(tmp_folder, "runner_files", [
+        ("/f/1.json", at("2024-01-01"), '{"a":1}'), ("/f/1.json", at("2024-01-02"), '{"a":'),
+        ("/f/2.json", at("2024-01-01"), '{"a":'), ("/f/2.json", at("2024-01-02"), '{"a":2}')])
+    df = files.read_table(spark, tmp_folder, "runner_files")
+    assert {r["source_file"] for r in documents.raw_rows(df).collect()} == {"/f/1.json", "/f/2.json"}
+    assert {r["source_file"] for r in documents.raw_rows(df, visible_only=True).collect()} == {"/f/2.json"}
+
+
+def test_load_report_counts_good_and_damaged_files(spark, tmp_folder):
+    write_file_table(tmp_folder, "programme_files", [
+        ("/f/20240101_course.json", at("2024-01-01"), "{"), ("/f/20240101_course.json", at("2024-01-02"), "{}"),
+        ("/f/20240101_other.json", at("2024-01-01"), "[]"), ("/f/20240102_course.json", at("2024-01-01"), "{}")])
+    write_file_table(tmp_folder, "runner_files", [])
+    report = documents.load_report({name: files.scan_day_files(files.read_table(spark, tmp_folder, name), "2024-01-01")
+                                    for name in files.FILE_TABLES})
+    assert sorted(map(tuple, report.collect())) == [("programme_files", 2, 1, 1), ("runner_files", 0, 0, 0)]

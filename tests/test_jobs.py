@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from paddock import schemas
 from paddock.operators import quality
 from paddock.plans import jobs
-from paddock.plans.warehouse import Warehouse, merge_by_key
+from paddock.plans.layers import FeedLayers
+from paddock.plans.warehouse import Warehouse, merge_by_key, merge_into
 from tests.conftest import at
 
 D1, D2 = dt.date(2024, 6, 1), dt.date(2024, 6, 2)
@@ -128,3 +130,35 @@ def test_failing_check_publishes_nothing(spark):
     with pytest.raises(quality.QualityError):
         wh.replace_partitions("clean_runners", rows.withColumn("file_date", F.lit(D1)), check=refuse)
     assert not wh.exists("clean_runners")
+
+
+def test_landing_and_appending_again_change_nothing(spark, small_feed):
+    for load in (jobs.land_all_deliveries, jobs.append_new_files):
+        wh = _warehouse(spark)
+        load(spark, small_feed, wh)
+        first = _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file")
+        load(spark, small_feed, wh)
+        assert _rows(wh.read("raw_runner", schemas.RAW_STORED), "source_file") == first and len(first) == 3
+
+
+def test_runner_batch_rewrites_only_its_day(spark, small_feed):
+    wh = _warehouse(spark)
+    wh.overwrite("clean_runners", FeedLayers(spark, small_feed, as_of=at("2024-06-01", 2)).clean_runners)
+    batch = FeedLayers(spark, small_feed, as_of=at("2024-06-02", 1), file_dates=[D1]).clean_runners
+    for _ in range(2):
+        assert jobs.merge_runner_batch(wh, batch) == [D1]
+        rows = _rows(wh.read("clean_runners", schemas.CLEAN_RUNNERS), "runner_id")
+        assert {key: row["ordreArrivee"] for key, row in rows.items()} == {
+            "2024-06-01_R1C1_P1": 2, "2024-06-01_R1C1_P2": 1, "2024-06-01_R1C1_P3": None,
+            "2024-06-01_R1C2_P1": 1, "2024-06-01_R1C2_P2": 2}
+    with pytest.raises(quality.SchemaChangeError):
+        jobs.merge_runner_batch(wh, batch.drop("nom"))
+
+
+def test_moved_race_keeps_one_prediction(spark):
+    wh = _warehouse(spark)
+    for day, score in ((D1, 1), (D2, 2)):
+        row = [("2024-06-01_R1C1", "H1", 1, Decimal(score), day, "m", at("2024-06-01"), at("2024-06-01"), D1)]
+        merge_into(wh, "predictions", spark.createDataFrame(row, schemas.PREDICTIONS_STORED), ["race_id", "horse_id"],
+                   schemas.PREDICTIONS_STORED)
+    assert [r["prediction_date"] for r in wh.read("predictions", schemas.PREDICTIONS_STORED).collect()] == [D2]

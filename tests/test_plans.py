@@ -32,3 +32,10 @@ def test_stored_day_reads_prune_partitions(spark, small_feed):
     jobs.refresh_day(spark, small_feed, wh, D1, dt.datetime(2024, 6, 2, 1), run_id=1)
     plan = _plan(wh.read_partitions("clean_runners", [D1], schemas.CLEAN_RUNNERS))
     assert "PartitionFilters: [" in plan and "file_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_one_day_reads_only_the_range_of_its_deliveries(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = _plan(catalog.scan_day_files(spark, f"{data_dir}/sf0.01"))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(delivery_id," in plan and "LessThanOrEqual(delivery_id," in plan

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.operators import quality
+from paddock.plans.layers import FeedLayers
+from tests.conftest import at, write_file_table
 
 
 def test_counts(spark):
@@ -36,3 +38,18 @@ def test_contract_checks_and_layer_stop(spark):
         ("clean", later, None)]).collect()
     assert built == [] and {r["layer"] for r in report} == {"raw"}
     assert any(not r["passed"] for r in report)
+
+
+def test_staged_tables_checks(spark, tmp_folder):
+    # Two made-up files announce the same race; one runner has no name and no number.
+    race = {"programme": {"reunions": [{"numOfficiel": 1, "courses": [{"numReunion": 1, "numOrdre": 1}]}]}}
+    write_file_table(tmp_folder, "programme_files", [
+        ("/a/20240101_course.json", at("2024-01-01"), race), ("/b/20240101_course.json", at("2024-01-01"), race)])
+    write_file_table(tmp_folder, "runner_files", [
+        ("/a/20240101_participant_r1_c1.json", at("2024-01-01"), {"participants": [{"nom": "", "numPartant": 1}, {}]})])
+    layers = FeedLayers(spark, tmp_folder)
+    rows = quality.check_staged_tables(layers.staged_races, layers.staged_runners).collect()
+    assert len(rows) == 22
+    assert {(r["table_name"], r["check"], r["column_name"]): r["failures"] for r in rows if not r["passed"]} == {
+        ("stage_races", "unique", "race_id"): 1, ("stage_runners", "not_null", "nom"): 1,
+        ("stage_runners", "not_null", "numPartant"): 1}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import math
 
 import pytest
@@ -101,3 +103,36 @@ def test_learnt_ranker_beats_chance_and_keeps_up_with_the_odds(spark, data_dir):
     found = learnt.top1_quality(learnt.train_and_score(labelled), labelled).first()
     assert found["races"] > 0
     assert found["model_top1"] >= 1.5 * found["random_top1"] and found["model_top1"] >= found["odds_top1"] - 0.03
+
+
+REQUESTED = ("request_id long, requested_at timestamp, race_id string, horse_id string, numPartant int, score double, "
+             "prediction_date date, model_run string")
+
+
+def test_later_predictions_replace_earlier_ones(spark):
+    day, rows = dt.date(2024, 6, 1), []
+    for request, hour, horse, score in [(1, 1, "H1", 0.5), (1, 1, "H2", 0.25), (2, 5, "H1", -0.000005), (3, 5, "H1", 1.0)]:
+        rows.append((request, dt.datetime(2024, 6, 1, hour), "2024-06-01_R1C1", horse, 1, score, day, f"m{request}"))
+    got = {r["horse_id"]: r for r in scoring.latest_predictions(spark.createDataFrame(rows[:3], REQUESTED)).collect()}
+    assert (str(got["H1"]["pred_score"]), got["H1"]["model_run"]) == ("-0.00001", "m2")
+    assert (got["H1"]["ingested_at"].hour, got["H1"]["updated_at"].hour) == (1, 5)
+    assert (str(got["H2"]["pred_score"]), got["H2"]["updated_at"].hour) == ("0.25000", 1)
+    # Two requests at one time: the larger id is the later.
+    tied = scoring.latest_predictions(spark.createDataFrame(rows, REQUESTED)).where("horse_id = 'H1'").first()
+    assert tied["model_run"] == "m3"
+
+
+def test_failures_of_each_predict_request(spark):
+    when, day = dt.datetime(2024, 6, 1), dt.date(2024, 6, 1)
+    log = spark.createDataFrame(
+        [(1, when, "predict", "01062024", "m"), (2, when, "predict", "01062024", "m"), (3, when, "predict", "none", "m"),
+         (4, when, "refresh", "01062024", None), (5, when, "predict", "01062024", "m")],
+        "request_id long, requested_at timestamp, job string, date_input string, model_run string")
+    rows = [(1, when, "R", "H1", 1, 99999.999999, day, "m"), (1, when, "R", "H1", 2, None, day, "m"),
+            (1, when, "R", "é" * 100, 3, 1.0, day, "m"), (1, when, "R", "x" * 101, 4, 1.0, day, "m"),
+            (1, when, None, "H5", 5, 1.0, day, "m"), (2, when, "R", "H1", 1, 99999.99999, day, "m")]
+    checks = scoring.prediction_failures(log, spark.createDataFrame(rows, REQUESTED)).collect()
+    assert {r["request_id"] for r in checks} == {1, 2, 5} and len(checks) == 30
+    assert {(r["request_id"], r["check"], r["column_name"]): r["failures"] for r in checks if not r["passed"]} == {
+        (1, "not_null", "race_id"): 1, (1, "max_length", "horse_id"): 1, (1, "range", "pred_score"): 1,
+        (1, "primary_key", "race_id,horse_id"): 1}
