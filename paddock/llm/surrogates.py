@@ -23,7 +23,7 @@ PATTERNS = {
     "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
-    "secret": r"(?<!\w)(?=[a-f]*+\d)[0-9a-f]{32,128}(?!\w)",
+    "secret": r"(?<!\w)(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,128}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)",
     "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
 }
@@ -93,10 +93,14 @@ def surrogate(kind: Column, core: Column, female: Column, digest: Column, attemp
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """``(value, surrogate)`` for distinct entity values; distinct entities get distinct surrogates."""
+    """``(value, surrogate)`` for distinct entity values; distinct entities get distinct surrogates.
+
+    A secret in capitals is the same entity as in small letters, and so is its surrogate.
+    """
     title = F.when(F.col("kind") == "name", F.regexp_extract("value", r"^\S+ ", 0)).otherwise("")
     entities = (values.withColumn("kind", kind_of(F.col("value"))).withColumn("title", title)
-                .withColumns({"core": F.expr("substr(value, length(title) + 1)"),
+                .withColumns({"core": F.when(F.col("kind") == "secret", F.lower("value"))
+                              .otherwise(F.expr("substr(value, length(title) + 1)")),
                               "female": F.col("title").rlike(f"^(?:{FEMALE_TITLES})\\b"), "attempt": F.lit(0)}))
     digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "core", F.col("female").cast("string"),
                                 F.col("attempt").cast("string")), 256)
@@ -111,7 +115,9 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
         again = (distinct.withColumn("place", F.row_number().over(order)).join(real, "surrogate", "left")
                  .where("place > 1 or real").select(*same, F.lit(1).alias("more")))
         if again.isEmpty():
-            return table.select("value", F.concat("title", "surrogate").alias("surrogate"))
+            capitals = (F.col("kind") == "secret") & F.col("value").rlike("^[0-9]*[A-F][0-9A-F]*$")
+            return table.select("value", F.when(capitals, F.upper("surrogate"))
+                                .otherwise(F.concat("title", "surrogate")).alias("surrogate"))
         drawn_before = (table.drop("digest", "surrogate").join(again, same, "left")
                         .withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0))).drop("more"))
 
