@@ -2,10 +2,9 @@
 
 A document can only hold an item if it shares most word shingles with it, so it is
 enough to probe every few words; where a shingle is shared, the shingle's place in the item says where an item-sized window would
-start.  Each such window gets a SimHash fingerprint of its words.  Fingerprints
-are cut into one block more than the radius, so two within the radius agree on
-at least one block and meet in an equality join.  The weighted similarity of
-their shingles then decides.  All steps are DataFrame operations.
+start.  Each such window is compared with the items whose shingle led to it, and
+the weighted similarity of their shingles decides; no estimate of it comes before.
+All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from paddock.llm.store import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 11
 BROADCAST_ROWS = 1_000_000
 
 
@@ -41,24 +39,6 @@ def shingles(listed: Column, size: int, stride: int = 1) -> Column:
         lambda at: F.xxhash64(F.slice(known, at, size)))).otherwise(F.array().cast("array<bigint>")))
 
 
-def simhash(listed: Column) -> Column:
-    """64 bits: for each, whether more of the word hashes have it set than not."""
-    def more_set(hashes: Column, bit: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0), lambda total, value: total + F.getbit(value, bit)) * 2 > F.size(hashes)
-
-    return computed(F.transform(listed, lambda word: F.xxhash64(word)), lambda hashes: F.aggregate(
-        F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda fingerprint, bit: F.shiftleft(fingerprint, 1)
-        .bitwiseOR(F.when(more_set(hashes, bit), F.lit(1).cast("long")).otherwise(0))))
-
-
-def block_keys(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint's bits in ``radius + 1`` blocks, each with its number."""
-    edges = [round(64 * i / (radius + 1)) for i in range(radius + 2)]
-    return F.array(*(F.struct(F.lit(i).alias("block"),
-                              F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << (high - low)) - 1).alias("bits"))
-                     for i, (low, high) in enumerate(zip(edges, edges[1:]))))
-
-
 def weighted_similarity(one: Column, other: Column) -> Column:
     """Shared weight by total weight of two shingle lists, each shingle weighing its number of occurrences."""
     def count(listed: Column, item: Column) -> Column:
@@ -72,11 +52,13 @@ def weighted_similarity(one: Column, other: Column) -> Column:
 def longest_stride(counts: list[int], similarity: float, most: int = 8) -> int:
     """How many places apart a document can be probed without missing an item of any of these shingle counts.
 
-    A similar window of ``n`` shingles has at most ``n * (1 - s) / (1 + s)`` that
-    the item lacks, so it is enough if more places of it than that are probed.
+    A similar window of ``m`` shingles, fewer than the item's ``n`` at a document's
+    end, has at most ``m - (n + m) * s / (1 + s)`` that the item lacks, so it is
+    enough if more places of it than that are probed.
     """
     return max([1, *(stride for stride in range(1, most + 1)
-                     if all(n // stride > n * (1 - similarity) / (1 + similarity) for n in counts))])
+                     if all(m // stride > m - (n + m) * similarity / (1 + similarity)
+                            for n in counts for m in range(max(1, int(n * similarity)), n + 1)))])
 
 
 def small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -86,7 +68,7 @@ def small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        item_column: str = "item_id", item_text_column: str = "text", shingle_words: int = SHINGLE_WORDS,
-                       similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
+                       similarity: float = SIMILARITY) -> DataFrame:
     """``(<id>, <item>, similarity, start_word, n_words)``: every item that a document holds, once, at its best place.
 
     ``similarity`` is that of the item's ``shingle_words``-word shingles and those
@@ -98,30 +80,29 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     listed = words(F.col("text"))
     items = (benchmark.select(F.col(item_column).alias("item"), words(F.col(item_text_column)).alias("item_words"))
              .where("size(item_words) > 0").distinct())
-    items = stored(items.withColumns({"item_size": F.size("item_words"), "fingerprint": simhash(F.col("item_words")),
-                                      "item_shingles": shingles(F.col("item_words"), shingle_words)}), "items")
+    # Items with equal words have one key, so their windows are looked up once.
+    items = stored(items.select("item", F.size("item_words").alias("item_size"), F.xxhash64("item_words").alias("item_key"),
+                                shingles(F.col("item_words"), shingle_words).alias("item_shingles")), "items")
 
-    places = items.select("item_size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
+    places = items.select("item_key", "item_size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
     stride = longest_stride([x[0] for x in items.select(F.size("item_shingles")).distinct().collect()], similarity)
     seen = (rows.select("id", F.posexplode(shingles(listed, shingle_words, stride)).alias("probe", "shingle"))
             .withColumn("at", F.col("probe") * stride))
     starts = stored(seen.join(small(places), "shingle")
-                    .select("id", F.greatest(F.lit(0), F.col("at") - F.col("offset")).alias("start"), "item_size")
+                    .select("id", F.greatest(F.lit(0), F.col("at") - F.col("offset")).alias("start"),
+                            "item_size", "item_key")
                     .distinct(), "starts")
 
-    windows = (rows.join(starts.groupBy("id").agg(F.collect_list(F.struct("start", "item_size")).alias("starts")), "id")
+    place = F.struct("start", "item_size", "item_key")
+    windows = (rows.join(starts.groupBy("id").agg(F.collect_list(place).alias("starts")), "id")
                .select("id", listed.alias("words"), "starts")
                .select("id", "words", F.explode("starts").alias("place"))
                .select("id", "place.*", F.slice("words", F.col("place.start") + 1, F.col("place.item_size")).alias("window")))
-    windows = stored(windows.withColumn("window_fingerprint", simhash(F.col("window"))), "windows")
-    met = (windows.withColumn("key", F.explode(block_keys(F.col("window_fingerprint"), radius)))
-           .join(small(items.withColumn("key", F.explode(block_keys(F.col("fingerprint"), radius)))), ["item_size", "key"])
-           .where(F.bit_count(F.col("window_fingerprint").bitwiseXOR(F.col("fingerprint"))) <= radius)
-           .dropDuplicates(["id", "start", "item"]))
     similar = computed(shingles(F.col("window"), shingle_words),
                        lambda known: weighted_similarity(F.col("item_shingles"), known))
-    scored = met.withColumn("similarity", similar)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), F.size("window").alias("n_words")))
+    scored = stored(windows.join(small(items.drop("item_size")), "item_key")
+                    .select("id", "item", "start", F.size("window").alias("n_words"), similar.alias("similarity")), "windows")
+    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words"))
     return (scored.where(F.col("similarity") >= similarity).groupBy("id", "item").agg(best.alias("best"))
             .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.similarity",
                     (-F.col("best.before")).alias("start_word"), "best.n_words"))
