@@ -6,6 +6,10 @@ format: digits stay digits, letters keep their case, a card keeps its length, a
 phone number its country code, a name its script, its title and its gender.  Surrogates
 that coincide with each other or with a real value are drawn again, so distinct
 entities stay distinct.  All steps are DataFrame operations.
+
+First and family names are entities of their own: "Mrs Anna Berg" and "Mr Berg"
+keep a family name in common.  A name that a text introduces with a title is
+replaced in that text without the title as well, whole or in part.
 """
 
 from __future__ import annotations
@@ -69,19 +73,20 @@ def reshaped(value: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, core: Column, female: Column, digest: Column, attempt: Column) -> Column:
-    """A value of the same kind and format; later attempts have longer family names to choose from."""
-    def family(syllables: list[str]) -> Column:
-        return F.initcap(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2),
-                                                  lambda at: chosen(syllables, digest, at + 1)), ""))
+    """A value of the same kind and format; later attempts have longer names to choose from."""
+    def drawn_syllables(syllables: list[str], count: Column) -> Column:
+        places = F.slice(F.sequence(F.lit(1), count + 1), F.lit(1), count)
+        return F.array_join(F.transform(places, lambda at: chosen(syllables, digest, at)), "")
 
     def person(women: list[str], men: list[str], syllables: list[str]) -> Column:
         first = F.when(female, chosen(women, digest, 0)).otherwise(chosen(men, digest, 0))
-        return F.when(core.contains(" "), F.concat_ws(" ", first, family(syllables))).otherwise(family(syllables))
+        return F.initcap(F.when(kind == "first name", F.concat(drawn_syllables(syllables, attempt), first))
+                         .otherwise(drawn_syllables(syllables, attempt + 3)))
 
     country = F.regexp_extract(core, r"^\+\d{1,3}(?=[ .(-])", 0)
     hexadecimal = F.array_join(F.transform(F.sequence(F.lit(1), F.length(core)), lambda at: F.substr(
         digest, (at - 1) % 64 + 1, F.lit(1))), "")
-    return (F.when(kind == "name", F.when(core.rlike(r"\p{IsCyrillic}"), person(
+    return (F.when(kind.endswith("name"), F.when(core.rlike(r"\p{IsCyrillic}"), person(
                 FEMALE_CYRILLIC_NAMES, MALE_CYRILLIC_NAMES, CYRILLIC_SYLLABLES))
             .otherwise(person(FEMALE_NAMES, MALE_NAMES, SYLLABLES)))
             .when(kind == "email", F.concat(reshaped(F.substring_index(core, "@", 1), digest), F.lit("@"), reshaped(
@@ -97,11 +102,16 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
 
     A secret in capitals is the same entity as in small letters, and so is its surrogate.
     """
-    title = F.when(F.col("kind") == "name", F.regexp_extract("value", r"^\S+ ", 0)).otherwise("")
-    entities = (values.withColumn("kind", kind_of(F.col("value"))).withColumn("title", title)
-                .withColumns({"core": F.when(F.col("kind") == "secret", F.lower("value"))
-                              .otherwise(F.expr("substr(value, length(title) + 1)")),
-                              "female": F.col("title").rlike(f"^(?:{FEMALE_TITLES})\\b"), "attempt": F.lit(0)}))
+    is_name = F.col("kind") == "name"
+    title = F.when(is_name, F.regexp_extract("value", r"^\S+ ", 0)).otherwise("")
+    cores = (F.when(is_name, F.split(F.expr("substr(value, length(title) + 1)"), " "))
+             .when(F.col("kind") == "secret", F.array(F.lower("value"))).otherwise(F.array("value")))
+    last = F.col("place") == F.size("cores") - 1
+    entities = (values.withColumn("kind", kind_of(F.col("value"))).withColumn("title", title).withColumn("cores", cores)
+                .select("*", F.posexplode("cores").alias("place", "core"))
+                .withColumn("female", is_name & ~last & F.col("title").rlike(f"^(?:{FEMALE_TITLES})\\b"))
+                .withColumn("kind", F.when(is_name, F.when(last, "family name").otherwise("first name")).otherwise(F.col("kind")))
+                .drop("cores").withColumn("attempt", F.lit(0)))
     digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "core", F.col("female").cast("string"),
                                 F.col("attempt").cast("string")), 256)
     same = ["kind", "core", "female"]
@@ -116,12 +126,29 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
                  .where("place > 1 or real").select(*same, F.lit(1).alias("more")))
         if again.isEmpty():
             capitals = (F.col("kind") == "secret") & F.col("value").rlike("^[0-9]*[A-F][0-9A-F]*$")
-            return table.select("value", F.when(capitals, F.upper("surrogate"))
-                                .otherwise(F.concat("title", "surrogate")).alias("surrogate"))
+            drawn_part = F.when(capitals, F.upper("surrogate")).otherwise(F.col("surrogate"))
+            parts = F.array_sort(F.collect_list(F.struct("place", drawn_part.alias("part"))))
+            return table.groupBy("value", "title").agg(parts.alias("parts")).select(
+                "value", F.concat("title", F.array_join("parts.part", " ")).alias("surrogate"))
         drawn_before = (table.drop("digest", "surrogate").join(again, same, "left")
                         .withColumn("attempt", F.col("attempt") + F.coalesce("more", F.lit(0))).drop("more"))
 
 
+def with_parts_of_names(known: DataFrame) -> DataFrame:
+    """``known`` with ``name``, and a row for each first and family name that a text introduces with a title.
+
+    A word that is a family name anywhere in a text counts as one throughout it.
+    """
+    old, new = F.split("value", " "), F.split("surrogate", " ")
+    parts = F.transform(F.sequence(F.lit(1), F.size(old) - 1), lambda at: F.struct(
+        old[at].alias("value"), new[at].alias("surrogate"), F.when(at == F.size(old) - 1, 1).otherwise(2).alias("rank")))
+    whole = F.array(F.struct("value", "surrogate", F.lit(0).alias("rank")))
+    best = F.min(F.struct("part.rank", "part.surrogate"))
+    return (known.select("_text_key", F.explode(F.when(kind_of(F.col("value")) == "name", F.concat(whole, parts)).otherwise(whole))
+                         .alias("part")).groupBy("_text_key", "part.value").agg(best.alias("best"))
+            .select("_text_key", "value", "best.surrogate", F.when(F.col("best.rank") > 0, F.col("value")).alias("name")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with every detected entity replaced, and ``n_replaced``, their number in each row.
 
@@ -136,14 +163,21 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
         F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)).alias("values")).distinct(), "entities")
     mentions = found.select("_text_key", F.explode("values").alias("value"))
     drawn_values = draw_surrogates(mentions.select("value").distinct(), key)
-    known = (mentions.join(drawn_values, "value").groupBy("_text_key")
-             .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_surrogates")))
+    known = (with_parts_of_names(mentions.join(drawn_values, "value")).groupBy("_text_key")
+             .agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_surrogates"),
+                  F.array_join(F.collect_list("name"), "|").alias("_names")))
     # The text between entities, and the entities' surrogates, in turn.
-    between, met = F.split(text, ANY_ENTITY, -1), F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)
+    name = F.concat(F.lit("(?:"), "_names", F.lit(r")(?!\p{L})"))
+    entity = F.when(F.col("_names") == "", ANY_ENTITY).otherwise(
+        F.concat(F.lit(ANY_ENTITY + r"|(?<!\p{L})"), name, F.lit("(?: "), name, F.lit(")?")))
     replaced = (rows.where(holds).withColumn("_text_key", F.sha2(text, 256)).join(known, "_text_key")
-                .withColumns({"_between": between, "_met": met})
+                .withColumn("_entity", entity)
+                .withColumns({"_between": F.split(text, F.col("_entity"), -1),
+                              "_met": F.regexp_extract_all(text, F.col("_entity"), F.lit(0))})
                 .withColumns({text_column: F.array_join(F.zip_with("_between", "_met", lambda part, value: F.concat(
-                    part, F.coalesce(F.col("_surrogates")[value], F.lit("")))), ""), "n_replaced": F.size("_met")}))
+                    part, F.coalesce(F.col("_surrogates")[value], F.array_join(F.transform(
+                        F.split(value, " "), lambda word: F.col("_surrogates")[word]), " "), F.lit("")))), ""),
+                    "n_replaced": F.size("_met")}))
     untouched = rows.where(~holds).withColumn("n_replaced", F.lit(0))
     return untouched.unionByName(replaced.select(untouched.columns))
 
