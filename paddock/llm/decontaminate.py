@@ -61,6 +61,12 @@ def longest_stride(counts: list[int], similarity: float, most: int = 8) -> int:
                             for n in counts for m in range(max(1, int(n * similarity)), n + 1)))])
 
 
+def probes(listed: Column, size: int, stride: int) -> Column:
+    """Every ``stride``-th run of ``size`` words: where it begins and its hash."""
+    return F.transform(shingles(listed, size, stride),
+                       lambda shingle, at: F.struct((at * stride).alias("at"), shingle.alias("shingle")))
+
+
 def small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a table that has at most ``rows`` rows; leave a larger one to a shuffled join."""
     return F.broadcast(frame) if frame.count() <= rows else frame
@@ -85,9 +91,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                                 shingles(F.col("item_words"), shingle_words).alias("item_shingles")), "items")
 
     places = items.select("item_key", "item_size", F.posexplode("item_shingles").alias("offset", "shingle")).distinct()
-    stride = longest_stride([x[0] for x in items.select(F.size("item_shingles")).distinct().collect()], similarity)
-    seen = (rows.select("id", F.posexplode(shingles(listed, shingle_words, stride)).alias("probe", "shingle"))
-            .withColumn("at", F.col("probe") * stride))
+    # An item shorter than a shingle has one of its own length, so documents are probed with that length, too.
+    counts: dict[int, list[int]] = {}
+    for size, count in items.select(F.least("item_size", F.lit(shingle_words)), F.size("item_shingles")).distinct().collect():
+        counts.setdefault(size, []).append(count)
+    strides = {size: longest_stride(known, similarity) for size, known in counts.items()} or {shingle_words: 1}
+    seen = rows.select("id", F.inline(computed(listed, lambda known: F.concat(
+        *(probes(known, size, stride) for size, stride in strides.items())))))
     starts = stored(seen.join(small(places), "shingle")
                     .select("id", F.greatest(F.lit(0), F.col("at") - F.col("offset")).alias("start"),
                             "item_size", "item_key")
