@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
-from paddock.operators import audits, cleaning, insights, marts, quality, ranker, scoring, staging
+from paddock.operators import (audits, cleaning, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
+                               staging)
 from paddock.plans import jobs
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse
 from paddock.session import materialize, scratch_path
-from paddock.sources import documents, files, requests
+from paddock.sources import documents, files, profile, requests
 from paddock.streaming import feed
 
 
@@ -575,3 +576,43 @@ def runner_history_features(spark: SparkSession, folder: str) -> DataFrame:
 def odds_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The move from reference to live odds, and how it relates to top-3 finishes per discipline."""
     return insights.odds_drift(_layers(spark, folder, reuse=True).runs_with_race)
+
+
+def recent_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Each runner's past runs, read from its coded recent form."""
+    return insights.recent_form(_layers(spark, folder).clean_runners)
+
+
+def horse_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each horse's strength from all comparisons with horses of its races."""
+    return ratings.horse_ratings(_layers(spark, folder).fact_runs)
+
+
+def sire_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How the descendants of each sire perform, generation by generation."""
+    layers = _layers(spark, folder, reuse=True)
+    return pedigree.sire_lines(layers.dim_horse, layers.fact_runs)
+
+
+def parent_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Sire and dam names that differ by one character."""
+    return pedigree.parent_name_matches(_layers(spark, folder).clean_runners)
+
+
+# ------------------------------------------------------------------ the feed over time
+
+def feed_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every key path and value type in the landed documents of both tables."""
+    layers = _layers(spark, folder)
+    return profile.schema_profile({files.PROGRAMME_FILES: layers.raw_programmes, files.RUNNER_FILES: layers.raw_runners})
+
+
+def pre_race_runners(spark: SparkSession, folder: str) -> DataFrame:
+    """Every runner as known just before its race, next to its result."""
+    layers = _layers(spark, folder, reuse=True)
+    return history.pre_race_runners(layers.table(files.RUNNER_FILES), layers.clean_races, layers.clean_runners)
+
+
+def runner_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each runner's status and odds stayed the same."""
+    return history.runner_versions(_layers(spark, folder).table(files.RUNNER_FILES))

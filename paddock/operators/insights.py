@@ -135,3 +135,21 @@ def odds_drift(runs: DataFrame) -> DataFrame:
         correlation(F.col("drift")).alias("drift_corr"))
     return (rows.join(per_discipline, F.col("discipline").eqNullSafe(F.col("_discipline")), "left")
             .drop("_discipline", "_finished").withColumn("discipline_runs", F.coalesce("discipline_runs", F.lit(0))))
+
+
+# One past run in coded form: the finish or a letter, followed by the discipline.
+PAST_RUN = "[0-9A-Z][a-z]"
+
+
+def recent_form(runners: DataFrame) -> DataFrame:
+    """One row per runner and past run coded in its ``musique``, in order.
+
+    The code is a finishing place (one digit) or a capital letter, D for a
+    disqualification, followed by the discipline in lower case; anything else
+    between the runs is skipped.
+    """
+    runs = F.posexplode(F.regexp_extract_all("musique", F.lit(PAST_RUN), F.lit(0))).alias("place", "run")
+    code = F.substring("run", 1, 1)
+    return runners.select("runner_id", runs).select(
+        "runner_id", (F.col("place") + 1).alias("run_no"), code.try_cast("int").alias("finish"),
+        (code == "D").alias("disqualified"), F.substring("run", 2, 1).alias("discipline_code"))
