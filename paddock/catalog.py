@@ -10,20 +10,21 @@ parameter explicitly.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
-from paddock.operators import (audits, cleaning, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
+from paddock.operators import (audits, calibration, cleaning, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
                                staging)
-from paddock.plans import jobs
+from paddock.plans import jobs, standings
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse
 from paddock.session import materialize, scratch_path
 from paddock.sources import documents, files, profile, requests
-from paddock.streaming import feed
+from paddock.streaming import feed, results
 
 
 def _layers(spark: SparkSession, folder: str, reuse: bool = False) -> FeedLayers:
@@ -385,6 +386,27 @@ def prediction_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.prediction_hit_rate(scoring.rank_predictions(scored), layers.fact_runs)
 
 
+# Columns that outcomes of scored rows are read from.
+OUTCOME = ("runner_id", "race_date", "odds_live", "is_winner", "has_winner")
+
+
+def _scored_outcomes(layers: FeedLayers) -> DataFrame:
+    """Every feature row scored with every model, next to its result."""
+    runs = calibration.with_race_winner(layers.runs_with_race)
+    rows = materialize(scoring.feature_table_from_runs(runs, keep=tuple(c for c in OUTCOME if c != "race_date")))
+    return reduce(DataFrame.unionByName, [scoring.score_runners(rows, layers.ranker(m), keep=OUTCOME) for m in layers.model_runs()])
+
+
+def prediction_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's scores from 2024-07-01 on as win probabilities learned from the races before."""
+    return calibration.calibrated(_scored_outcomes(_layers(spark, folder)))
+
+
+def prediction_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """What backing each model's first choice in every race would have returned, month by month."""
+    return calibration.first_choice_returns(scoring.rank_predictions(_scored_outcomes(_layers(spark, folder)), keep=OUTCOME))
+
+
 # ------------------------------------------------------------------ jobs
 
 def _new_warehouse(spark: SparkSession, purpose: str):
@@ -616,3 +638,24 @@ def pre_race_runners(spark: SparkSession, folder: str) -> DataFrame:
 def runner_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each runner's status and odds stayed the same."""
     return history.runner_versions(_layers(spark, folder).table(files.RUNNER_FILES))
+
+
+def daily_statistics_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver and trainer statistics as they stood after each day, on a new deployment.
+
+    One run takes in the history up to the day before the last, a second run that last day alone.
+    """
+    warehouse = _new_warehouse(spark, "standings")
+    days = sorted(r[0] for r in _layers(spark, folder).table(files.RUNNER_FILES).select(
+        keys.file_date(F.col("path"))).distinct().collect() if r[0] is not None)
+    for batch in (days[:-1], days[-1:]):
+        standings.add_days(warehouse, FeedLayers(spark, folder, file_dates=batch).fact_with_race)
+    return standings.read(warehouse)
+
+
+def late_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each race's arrival order, or none, as settled by a stream of runner files from a fresh checkpoint."""
+    output = scratch_path(spark, "settled-races")
+    results.start_settling(spark, _delivery_sources(folder)[files.RUNNER_FILES], output,
+                           scratch_path(spark, "settling-checkpoints")).awaitTermination()
+    return results.settled_races(spark, output)

@@ -41,9 +41,12 @@ def feature_table(fact_rows: DataFrame, race_rows: DataFrame, keep_outcome: bool
     return fact.join(races, "race_id", "inner").select(*FEATURE_COLUMNS, *outcome)
 
 
-def feature_table_from_runs(runs: DataFrame, keep_outcome: bool = False) -> DataFrame:
-    """The feature table straight from runners joined to their races (see marts.runs_with_race)."""
-    outcome = ["ordreArrivee", "is_winner", "is_top_3"] if keep_outcome else []
+def feature_table_from_runs(runs: DataFrame, keep_outcome: bool = False, keep: tuple = ()) -> DataFrame:
+    """The feature table straight from runners joined to their races (see marts.runs_with_race).
+
+    ``keep`` names further columns of the runs to carry along.
+    """
+    outcome = [*(["ordreArrivee", "is_winner", "is_top_3"] if keep_outcome else []), *keep]
     rows = runs.where(F.col("race_race_id").isNotNull() & F.col("horse_id").isNotNull())
     return rows.select(
         F.col("race_race_date").alias("race_date"), F.col("race_start_time").alias("start_time"),
@@ -135,10 +138,10 @@ def _typed_features(df: DataFrame, ranker: Ranker) -> list[Column]:
     return out
 
 
-def align_features(features: DataFrame, ranker: Ranker) -> DataFrame:
-    """Project feature rows onto the model's ordered features as f_<position> columns."""
+def align_features(features: DataFrame, ranker: Ranker, keep: tuple = ()) -> DataFrame:
+    """Project feature rows onto the model's ordered features as f_<position> columns, after the keys and ``keep``."""
     typed = _typed_features(features, ranker)
-    return features.select("race_id", "horse_id", "numPartant",
+    return features.select("race_id", "horse_id", "numPartant", *keep,
                            *[c.alias(f"f_{f.position}") for c, f in zip(typed, ranker.features)])
 
 
@@ -224,7 +227,7 @@ def tree_arrays(ranker: Ranker) -> dict:
                   "deepest": max((len(tree) for tree in ranker.trees.values()), default=0)}
 
 
-def batch_scorer(model: dict):
+def batch_scorer(model: dict, keep: tuple = ()):
     """A mapInPandas function scoring Arrow batches with the model's arrays.
 
     Levels become numbers once per batch.  Each tree is then walked for all
@@ -236,7 +239,7 @@ def batch_scorer(model: dict):
         import numpy as np
         import pandas as pd
         for frame in batches:
-            out = frame[["race_id", "horse_id", "numPartant"]].copy()
+            out = frame[["race_id", "horse_id", "numPartant", *keep]].copy()
             out["model_run"] = model["model_run"]
             rows = len(frame)
             # One more column of missing values, for splits on features that the model does not list.
@@ -268,7 +271,7 @@ def batch_scorer(model: dict):
     return score
 
 
-def score_runners(features: DataFrame, ranker: Ranker, method: str = "arrow") -> DataFrame:
+def score_runners(features: DataFrame, ranker: Ranker, method: str = "arrow", keep: tuple = ()) -> DataFrame:
     """One score per feature row; rows score independently of each other and of partitioning.
 
     ``method="arrow"`` (default) walks the trees with NumPy over Arrow
@@ -276,23 +279,25 @@ def score_runners(features: DataFrame, ranker: Ranker, method: str = "arrow") ->
     compiles the model into one Column; it needs no Python workers, but Spark
     spends seconds compiling the generated code and, past a few hundred nodes,
     exceeds the JVM's method size limit and falls back to slower paths.
+    Columns named in ``keep`` pass through unchanged.
     """
-    aligned = align_features(features, ranker)
+    aligned = align_features(features, ranker, keep)
     if method == "expression":
-        return aligned.select("race_id", "horse_id", "numPartant", F.lit(ranker.model_run).alias("model_run"),
+        return aligned.select("race_id", "horse_id", "numPartant", *keep, F.lit(ranker.model_run).alias("model_run"),
                               score_expression(ranker).alias("score"))
-    schema = "race_id string, horse_id string, numPartant int, model_run string, score double"
-    return aligned.mapInPandas(batch_scorer(tree_arrays(ranker)), schema)
+    kept = "".join(f"{name} {features.schema[name].dataType.simpleString()}, " for name in keep)
+    schema = f"race_id string, horse_id string, numPartant int, {kept}model_run string, score double"
+    return aligned.mapInPandas(batch_scorer(tree_arrays(ranker), keep), schema)
 
 
-def rank_predictions(scored: DataFrame) -> DataFrame:
+def rank_predictions(scored: DataFrame, keep: tuple = ()) -> DataFrame:
     """Number each race's runners from 1 by score descending (NaN as NULL, NULLs last), then horse id."""
     score = F.when(F.isnan("score"), F.lit(None).cast("double")).otherwise(F.col("score"))
     ranked = scored.withColumn("pred_score", score)
     order = Window.partitionBy("model_run", "race_id").orderBy(F.col("pred_score").desc_nulls_last(),
                                                                F.col("horse_id").asc())
     return ranked.select("race_id", "horse_id", "numPartant", "pred_score", "model_run",
-                         F.row_number().over(order).alias("rank_in_race"))
+                         F.row_number().over(order).alias("rank_in_race"), *keep)
 
 
 def prediction_hit_rate(ranked: DataFrame, fact_rows: DataFrame) -> DataFrame:
