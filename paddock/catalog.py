@@ -341,8 +341,20 @@ def _default_model(layers: FeedLayers) -> str:
     return layers.model_runs()[0]
 
 
-def _latest_race_day(layers: FeedLayers):
-    return layers.feature_table.select(F.max("race_date")).first()[0]
+def _on_latest_race_day(spark: SparkSession, folder: str) -> tuple[FeedLayers, dt.date | None]:
+    """The latest day with a race that has a runner file, and the layers over that day's files.
+
+    Programmes and file names tell the day; only its runner files are parsed.
+    """
+    layers = _layers(spark, folder)
+    named = history.named_deliveries(layers.table(files.RUNNER_FILES)).select(F.col("file_race_id").alias("race_id"))
+    day = layers.clean_races.join(named, "race_id", "left_semi").select(F.max("race_date")).first()[0]
+    return layers.on_race_day(day), day
+
+
+def _latest_features(spark: SparkSession, folder: str) -> tuple[FeedLayers, DataFrame]:
+    layers, day = _on_latest_race_day(spark, folder)
+    return layers, scoring.feature_slice(layers.feature_table, day)
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -352,14 +364,12 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows of the latest race day."""
-    layers = _layers(spark, folder, reuse=True)
-    return scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
+    return _latest_features(spark, folder)[1]
 
 
 def align_features(spark: SparkSession, folder: str) -> DataFrame:
     """The latest race day's feature rows aligned to the first model's feature list."""
-    layers = _layers(spark, folder, reuse=True)
-    day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
+    layers, day_rows = _latest_features(spark, folder)
     return scoring.align_features(day_rows, layers.ranker(_default_model(layers)))
 
 
@@ -371,8 +381,7 @@ def score_runners(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest race day's runners ranked per race by the first model."""
-    layers = _layers(spark, folder, reuse=True)
-    day_rows = scoring.feature_slice(layers.feature_table, _latest_race_day(layers))
+    layers, day_rows = _latest_features(spark, folder)
     return scoring.rank_predictions(scoring.score_runners(day_rows, layers.ranker(_default_model(layers))))
 
 
@@ -510,8 +519,7 @@ def daily_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Run the latest valid predict request on a new deployment; the stored ranked rows."""
     request = _latest_request(_layers(spark, folder), "predict")
     if request is None:
-        return spark.createDataFrame([], "race_id string, horse_id string, numPartant int, pred_score decimal(10,5), "
-                                         "model_run string, rank_in_race int")
+        return spark.createDataFrame([], scoring.PREDICTION_SCHEMA)
     warehouse = _new_warehouse(spark, "daily-predict")
     return jobs.predict_day(spark, folder, warehouse, request["day"], request["model_run"], request["requested_at"])
 

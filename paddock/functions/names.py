@@ -17,7 +17,7 @@ _BASES = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in [*range(0xC0,
 ACCENTED, BASE_LETTERS = "".join(_BASES), "".join(_BASES.values())
 
 # Ligatures and letters that expand to two base letters.
-EXPANSIONS = (("Œ", "OE"), ("Æ", "AE"), ("ß", "SS"), ("Þ", "TH"))
+EXPANSIONS = (("Œ", "OE"), ("Æ", "AE"), ("ß", "SS"), ("ẞ", "SS"), ("Þ", "TH"))
 
 # White space of every kind that Unicode has.
 SPACE_CLASS = r"[\s\p{Z}\u0085]"

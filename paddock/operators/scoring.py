@@ -315,6 +315,8 @@ def prediction_hit_rate(ranked: DataFrame, fact_rows: DataFrame) -> DataFrame:
         F.avg(F.col("top3_hits") / 3.0).alias("top3_in_top3"))
 
 
+PREDICTION_SCHEMA = ("race_id string, horse_id string, numPartant int, pred_score decimal(10,5), model_run string, "
+                     "rank_in_race int")
 PREDICTION_COLUMNS = ["race_id", "horse_id", "numPartant", "pred_score", "model_run", "rank_in_race"]
 
 
@@ -374,7 +376,12 @@ PREDICTION_SCORE_BOUND = 100_000
 
 
 def prediction_failures(run_requests: DataFrame, requested: DataFrame) -> DataFrame:
-    """One row per valid predict request and rule, with the number of its rows that break the rule.
+    """One row per valid predict request and rule, with the number of its rows that break the rule."""
+    return rule_failures(predict_requests(run_requests).select("request_id"), requested)
+
+
+def rule_failures(requests: DataFrame, requested: DataFrame) -> DataFrame:
+    """One row per request (column request_id) and rule of the prediction table, with the rows that break the rule.
 
     Requests without rows break none.  A repeated (race, horse) counts once.
     """
@@ -387,7 +394,7 @@ def prediction_failures(run_requests: DataFrame, requested: DataFrame) -> DataFr
     pairs = rows.where("race_id is not null and horse_id is not null").groupBy("request_id", "race_id", "horse_id").count()
     repeated = pairs.groupBy("request_id").agg(F.count_if(F.col("count") > 1).alias("primary_key_race_id,horse_id"))
     every = [*rules, ("primary_key", "race_id,horse_id")]
-    joined = (predict_requests(run_requests).select("request_id").join(counts, "request_id", "left")
+    joined = (requests.join(counts, "request_id", "left")
               .join(repeated, "request_id", "left"))
     listed = F.explode(F.array(*[F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"),
                                           F.coalesce(F.col(f"`{check}_{column}`"), F.lit(0)).cast("long").alias("failures"))

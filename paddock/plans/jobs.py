@@ -11,6 +11,8 @@ tables, and replaying a day only advances raw ``updated_at`` and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
-from paddock.functions.dates import parse_ddmmyyyy
 from paddock.operators import cleaning, marts, quality, scoring, staging
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse, merge_into, touched_values
@@ -37,6 +38,25 @@ class RunResult:
     touched: list = field(default_factory=list)
 
 
+@contextmanager
+def recorded_run(warehouse: Warehouse, job: str, run_id: int) -> Iterator[RunResult]:
+    """A run whose load report and check results are stored when it ends, also when a check stops it.
+
+    They go to the tables ``load_reports`` and ``check_results``; the same run
+    replaces its own rows.
+    """
+    result, run = RunResult(), (f"{job}-{run_id}", job, run_id)
+    try:
+        yield result
+    finally:
+        spark = warehouse.spark
+        loads = [(*run, *[int(r[c]) if c != "table_name" else r[c] for c in schemas.LOAD_REPORTS.fieldNames()[3:]])
+                 for r in result.load_report]
+        warehouse.replace_partitions("load_reports", spark.createDataFrame(loads, schemas.LOAD_REPORTS))
+        checks = [(*run, *row) for row in result.checks]
+        warehouse.replace_partitions("check_results", spark.createDataFrame(checks, schemas.CHECK_RESULTS))
+
+
 # Checks that are reported but do not stop a run: runner files routinely arrive
 # before their programme, so orphan runners are expected until it lands.
 REPORTED_ONLY = {"relationships"}
@@ -153,12 +173,19 @@ def refresh_day(spark: SparkSession, folder: str, warehouse: Warehouse, day: dt.
 
     Used for the daily refresh and for the late-results replay of the day
     before: keyed merges make both repeatable, and a runner missing from a
-    rewritten file keeps its earlier row.
+    rewritten file keeps its earlier row.  The load report and all check results
+    are stored (see ``recorded_run``).
     """
     configure(spark)
     if day is None:
         raise ValueError("a valid run date is required")
-    result = RunResult()
+    with recorded_run(warehouse, "refresh", run_id) as result:
+        _refresh_day(spark, folder, warehouse, day, run_time, run_id, result)
+    return result
+
+
+def _refresh_day(spark: SparkSession, folder: str, warehouse: Warehouse, day: dt.date, run_time, run_id: int,
+                 result: RunResult) -> None:
     for table in files.FILE_TABLES:
         result.load_report.append(upsert_raw_day(warehouse, files.read_files(spark, folder, table), table, day,
                                                  run_time, run_id))
@@ -181,7 +208,6 @@ def refresh_day(spark: SparkSession, folder: str, warehouse: Warehouse, day: dt.
     fact_batch = marts.fact_runs(clean_day["clean_runners"], clean_day["clean_races"])
     result.touched = merge_into(warehouse, "fact_runs", fact_batch, ["runner_id"], schemas.FACT_RUNS)
     rebuild_marts(warehouse, result)
-    return result
 
 
 def day_fact(warehouse: Warehouse, day: dt.date) -> DataFrame:
@@ -228,12 +254,12 @@ def merge_runner_batch(warehouse: Warehouse, batch: DataFrame) -> list:
                       _contract_gate(warehouse.spark, RunResult(), "clean_runners"))
 
 
-def full_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse, run_time=None) -> RunResult:
-    """Fold every delivery into the raw tables, then rebuild every derived table whole."""
-    result = RunResult()
-    land_all_deliveries(spark, folder, warehouse)
-    _check(spark, result, "raw", {n: warehouse.read(n, schemas.RAW_STORED) for n in schemas.RAW_TABLES.values()})
-    rebuild_from_raw(warehouse, result)
+def full_rebuild(spark: SparkSession, folder: str, warehouse: Warehouse, run_id: int = 0) -> RunResult:
+    """Fold every delivery into the raw tables, then rebuild every derived table whole; check results are stored."""
+    with recorded_run(warehouse, "rebuild", run_id) as result:
+        land_all_deliveries(spark, folder, warehouse)
+        _check(spark, result, "raw", {n: warehouse.read(n, schemas.RAW_STORED) for n in schemas.RAW_TABLES.values()})
+        rebuild_from_raw(warehouse, result)
     return result
 
 
@@ -281,10 +307,11 @@ def append_new_files(spark: SparkSession, folder: str, warehouse: Warehouse, run
 
 
 def history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse, run_id: int = 0) -> RunResult:
-    """Append only new content from the whole history, then rebuild every table from raw."""
-    result = RunResult(load_report=append_new_files(spark, folder, warehouse, run_id))
-    _check(spark, result, "raw", {n: warehouse.read(n, schemas.RAW_STORED) for n in schemas.RAW_TABLES.values()})
-    rebuild_from_raw(warehouse, result)
+    """Append only new content from the whole history, then rebuild every table from raw; reports are stored."""
+    with recorded_run(warehouse, "backfill", run_id) as result:
+        result.load_report += append_new_files(spark, folder, warehouse, run_id)
+        _check(spark, result, "raw", {n: warehouse.read(n, schemas.RAW_STORED) for n in schemas.RAW_TABLES.values()})
+        rebuild_from_raw(warehouse, result)
     return result
 
 
@@ -293,12 +320,17 @@ def history_backfill(spark: SparkSession, folder: str, warehouse: Warehouse, run
 def predict_day(spark: SparkSession, folder: str, warehouse: Warehouse, day, model_run: str, run_time) -> DataFrame:
     """Score one race day with a model, rank per race and upsert into the prediction table.
 
-    Returns the ranked rows with the stored (rounded) score; a day without
-    rows returns nothing and writes nothing.
+    Returns the ranked rows with the stored (rounded) score.  A day without rows
+    and an unknown model return nothing and write nothing.  Rows that break a rule
+    of the prediction table (see ``scoring.rule_failures``) stop the run before it
+    writes.
     """
     if day is None:
         raise ValueError("a valid prediction date is required")
-    layers = FeedLayers(spark, folder).on_race_day(day)
+    layers = FeedLayers(spark, folder)
+    if model_run not in layers.model_runs():
+        return spark.createDataFrame([], scoring.PREDICTION_SCHEMA)
+    layers = layers.on_race_day(day)
     ranker = layers.ranker(model_run)
     ranked = scoring.rank_predictions(scoring.score_runners(scoring.feature_slice(layers.feature_table, day), ranker))
     out = ranked.withColumn("pred_score", scoring.stored_score(F.col("pred_score")))
@@ -307,6 +339,13 @@ def predict_day(spark: SparkSession, folder: str, warehouse: Warehouse, day, mod
     stored_run = spark.read.parquet(work)
     if stored_run.isEmpty():
         return stored_run
+    run = spark.range(1).withColumnRenamed("id", "request_id")
+    requested = stored_run.select(F.lit(0).cast("bigint").alias("request_id"), F.lit(run_time).cast("timestamp").alias("requested_at"),
+                                  "race_id", "horse_id", F.col("pred_score").alias("score"),
+                                  F.lit(day).cast("date").alias("prediction_date"), "model_run")
+    broken = scoring.rule_failures(run, requested).where("not passed").collect()
+    if broken:
+        raise quality.QualityError(f"predictions break the table's rules: {[tuple(r)[1:4] for r in broken]}")
     batch = stored_run.select("race_id", "horse_id", "numPartant", "pred_score",
                               F.lit(day).cast("date").alias("prediction_date"), "model_run",
                               F.lit(run_time).cast("timestamp").alias("ingested_at"),
@@ -326,50 +365,3 @@ def store_predictions(warehouse: Warehouse, table: DataFrame) -> DataFrame:
     """Write a whole prediction table (see ``scoring.latest_predictions``) and return what is stored."""
     warehouse.overwrite("predictions", table.withColumn("file_date", keys.race_key_date(F.col("race_id"))))
     return warehouse.read("predictions", schemas.PREDICTIONS_STORED).select(*schemas.PREDICTIONS.fieldNames())
-
-
-# ---------------------------------------------------------------- request log
-
-@dataclass
-class RequestOutcome:
-    request_id: int
-    job: str
-    day: dt.date | None
-    status: str
-    detail: str = ""
-
-
-def replay_requests(spark: SparkSession, folder: str, warehouse: Warehouse, run_requests: DataFrame,
-                    until=None) -> list[RequestOutcome]:
-    """Run every requested job in request order, as the scheduler would have.
-
-    ``refresh`` and ``results`` run ``refresh_day`` for their day at their
-    request time, ``predict`` runs ``predict_day`` with its model, and
-    ``backfill`` runs ``history_backfill``.  A request with an invalid date is
-    refused; a failing quality check stops that run only.  The log is small
-    (one row per run), so it is read to the driver; every run is a Spark job.
-    """
-    log = run_requests.select("request_id", "requested_at", "job", "model_run",
-                              parse_ddmmyyyy(F.col("date_input")).alias("day"))
-    if until is not None:
-        log = log.where(F.col("requested_at") <= F.lit(until).cast("timestamp"))
-    outcomes = []
-    for r in log.orderBy("requested_at", "request_id").collect():
-        job, day = r["job"], r["day"]
-        try:
-            if job == "backfill":
-                history_backfill(spark, folder, warehouse, run_id=r["request_id"])
-            elif day is None:
-                outcomes.append(RequestOutcome(r["request_id"], job, None, "refused", "invalid date"))
-                continue
-            elif job in ("refresh", "results"):
-                refresh_day(spark, folder, warehouse, day, r["requested_at"], r["request_id"])
-            elif job == "predict":
-                predict_day(spark, folder, warehouse, day, r["model_run"], r["requested_at"])
-            else:
-                outcomes.append(RequestOutcome(r["request_id"], job, day, "refused", "unknown job"))
-                continue
-            outcomes.append(RequestOutcome(r["request_id"], job, day, "done"))
-        except quality.QualityError as error:
-            outcomes.append(RequestOutcome(r["request_id"], job, day, "stopped", str(error)[:200]))
-    return outcomes

@@ -30,6 +30,8 @@ PARTITIONING = {
     "trainer_stats": None,
     "race_profile_stats": None,
     "predictions": "file_date",
+    "load_reports": "run",
+    "check_results": "run",
     "person_standings": "file_date",
     "person_first_seen": "file_date",
 }

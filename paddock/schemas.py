@@ -173,4 +173,10 @@ RAW_STORED = columns(
     "id bigint, source_file string, file_hash string, json_data string, ingested_at timestamp, "
     "updated_at timestamp, import_count int, delivered_at timestamp, run_id bigint, file_date date")
 
+# What every run leaves behind: the files it loaded and the checks of the layers it built.
+LOAD_REPORTS = columns("run string, job string, run_id bigint, table_name string, files_seen bigint, rows_attempted bigint, "
+                       "failed_files bigint")
+CHECK_RESULTS = columns("run string, job string, run_id bigint, layer string, table_name string, check string, "
+                        "column_name string, failures bigint, passed boolean")
+
 RAW_TABLES = {"programme_files": "raw_programme", "runner_files": "raw_runner"}

@@ -32,10 +32,10 @@ def test_paris_day_crosses_midnight(spark):
 def test_parent_names(spark):
     rows = [("Étoile  du - Nord (FR)",), ("ŒIL DE BŒUF",), ("straße",), ("A  B",), ("  ",), (None,),
             ("(GB)",), ("éclair - corliscor (ity) ",), ("Ægir -Dé",)]
-    got = _one(spark, names.normalize_parent_name(F.col("x")), rows)
+    got = _one(spark, names.names.normalize_parent_name(F.col("x")), rows)
     assert got == ["ETOILE DU-NORD", "OEIL DE BOEUF", "STRASSE", "A B", "UNKNOWN", "UNKNOWN", "UNKNOWN",
                    "ECLAIR-CORLISCOR", "AEGIR-DE"]
-    again = _one(spark, names.normalize_parent_name(F.col("x")), [(g,) for g in got])
+    again = _one(spark, names.names.normalize_parent_name(F.col("x")), [(g,) for g in got])
     assert again == got
 
 
@@ -67,3 +67,12 @@ def test_exact_rates(spark):
     assert got[2] == (None, None, None)
     assert got[3][1] is None
     assert got[4][2] == Decimal("0.1")
+
+
+def test_case_never_matters_in_parent_names(spark):
+    letters = [chr(c) for c in [*range(0x41, 0x250), *range(0x1E00, 0x1F00)] if chr(c).isalpha()]
+    pairs = [(a, b) for a in letters for b in {a.upper(), a.lower()}]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        "a", "b", names.normalize_parent_name(F.col("a")).alias("x"), names.normalize_parent_name(F.col("b")).alias("y"))
+    assert [tuple(r) for r in rows.where("x != y").collect()] == []
+    assert spark.range(1).select(names.normalize_parent_name(F.lit("Groẞ"))).first()[0] == "GROSS"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import schemas
-from paddock.operators import quality
+from paddock.operators import quality, scoring
 from paddock.plans import jobs
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse, merge_by_key, merge_into
@@ -100,20 +100,44 @@ def test_backfill_appends_only_new_content(spark, small_feed):
     assert len(first) == 3
 
 
-def test_request_log_replay(spark, small_feed):
-    from tests.conftest import write_requests
-    write_requests(small_feed, [
-        (1, at("2024-06-01", 2), "refresh", "01062024", None),
-        (2, at("2024-06-02", 1), "results", "01062024", None),
-        (3, at("2024-06-02", 2), "refresh", "2024-06-02", None),
-        (4, at("2024-06-02", 3), "refresh", "02062024", None),
-    ])
+def test_runs_store_their_reports(spark, small_feed):
     wh = _warehouse(spark)
-    outcomes = jobs.replay_requests(spark, small_feed, wh, spark.read.parquet(f"{small_feed}/run_requests.parquet"))
-    assert [(o.request_id, o.status) for o in outcomes] == [(1, "done"), (2, "done"), (3, "refused"), (4, "done")]
-    fact = _rows(wh.read("fact_runs", schemas.FACT_RUNS), "runner_id")
-    assert len(fact) == 7 and fact["2024-06-01_R1C1_P3"]["ordreArrivee"] is None
-    assert fact["2024-06-01_R1C1_P1"]["ordreArrivee"] == 2
+    for _ in range(2):
+        jobs.refresh_day(spark, small_feed, wh, D1, at("2024-06-01", 2), run_id=5)
+    jobs.history_backfill(spark, small_feed, wh, run_id=6)
+    loads = {tuple(r)[:-1] + (r["failed_files"],) for r in wh.read("load_reports", schemas.LOAD_REPORTS).collect()}
+    assert loads == {("refresh-5", "refresh", 5, "programme_files", 1, 1, 0), ("refresh-5", "refresh", 5, "runner_files", 2, 2, 0),
+                     ("backfill-6", "backfill", 6, "programme_files", 2, 2, 0), ("backfill-6", "backfill", 6, "runner_files", 3, 3, 0)}
+    checks = wh.read("check_results", schemas.CHECK_RESULTS)
+    assert checks.where("run = 'refresh-5'").select("layer").distinct().count() == 3
+    assert checks.count() == checks.select("run", "layer", "table_name", "check", "column_name").distinct().count()
+
+
+def test_a_stopped_run_stores_what_failed(spark):
+    wh = _warehouse(spark)
+    with pytest.raises(quality.QualityError), jobs.recorded_run(wh, "refresh", 1) as result:
+        result.checks.append(("raw", "raw_runner", "unique", "id", 2, False))
+        raise quality.QualityError("repeated id")
+    assert [tuple(r)[3:] for r in wh.read("check_results", schemas.CHECK_RESULTS).collect()] == [("raw", "raw_runner", "unique", "id", 2, False)]
+
+
+def test_predictions_are_refused_before_they_are_stored(spark, small_feed, monkeypatch):
+    models = [("m", 0, "numPartant", False, None)]
+    nodes = [("m", 0, 0, None, None, None, None, None, None, 0.5)]
+    spark.createDataFrame(models, "model_run string, position int, feature_name string, is_categorical boolean, levels array<string>"
+                          ).write.mode("overwrite").parquet(f"{small_feed}/model_features.parquet")
+    spark.createDataFrame(nodes, "model_run string, tree_id int, node_id int, feature_name string, threshold double, left_levels array<string>, "
+                          "missing_left boolean, left_child int, right_child int, leaf_value double"
+                          ).write.mode("overwrite").parquet(f"{small_feed}/ranker_nodes.parquet")
+    wh = _warehouse(spark)
+    for unknown in ("other", None):
+        assert jobs.predict_day(spark, small_feed, wh, D1, unknown, at("2024-06-01", 4)).count() == 0
+    monkeypatch.setitem(scoring.PREDICTION_LENGTHS, "horse_id", 1)
+    with pytest.raises(quality.QualityError, match="max_length"):
+        jobs.predict_day(spark, small_feed, wh, D1, "m", at("2024-06-01", 4))
+    assert not wh.exists("predictions")
+    monkeypatch.undo()
+    assert jobs.predict_day(spark, small_feed, wh, D1, "m", at("2024-06-01", 4)).count() == wh.read("predictions").count() == 4
 
 
 def test_failing_check_publishes_nothing(spark):
