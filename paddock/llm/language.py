@@ -85,7 +85,7 @@ class Profiles:
     def nearest(self, text: str | None) -> tuple[str, float]:
         """The nearest language and its share of all languages' similarities."""
         words = letters(text)
-        if not words or not self.languages:
+        if not words or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         top = most_frequent(*ngrams(words), self.size)
         at = np.searchsorted(self.grams, top)

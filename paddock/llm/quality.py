@@ -62,7 +62,8 @@ def pool(found: wordhash.Words, vectors: np.ndarray) -> np.ndarray:
         for part, unit in enumerate(units(found)):
             pooled[full, part * DIMENSIONS:(part + 1) * DIMENSIONS] = \
                 np.add.reduceat(vectors[unit], starts, axis=0) / counts
-        again = np.append(False, found.hashes[1:] == found.hashes[:-1]).astype(np.float32)
+        same_text = found.owner[1:] == found.owner[:-1]
+        again = np.append(False, (found.hashes[1:] == found.hashes[:-1]) & same_text).astype(np.float32)
         pooled[full, -1] = np.add.reduceat(again, starts) / counts[:, 0]
     return pooled
 

@@ -55,10 +55,15 @@ def survivors(found: wordhash.Words, window: int, filters: list[tuple[int, np.nd
 
 
 def repeated_bits(hashes: DataFrame, filter_bits: int) -> np.ndarray | None:
-    """A bit map of the hashes that occur more than once; None if none does.
+    """A bit map of the hashes that occur more than once; None if none does."""
+    return bit_map(hashes.groupBy("hash").count().where("count > 1"), filter_bits)
+
+
+def bit_map(hashes: DataFrame, filter_bits: int) -> np.ndarray | None:
+    """A map with one bit set for the first ``filter_bits`` bits of each hash; None without hashes.
 
     Its size is fixed by ``filter_bits``.  A crowded map rules out fewer windows
-    but never a repeated one.
+    but never one in ``hashes``.
     """
     segment = min(19, filter_bits)  # bits that one task sets and sends in one piece
 
@@ -69,7 +74,7 @@ def repeated_bits(hashes: DataFrame, filter_bits: int) -> np.ndarray | None:
         return pa.table({"segment": [int(place[0] >> segment)], "bits": [np.packbits(flags, bitorder="little").tobytes()]})
 
     place = F.shiftrightunsigned("hash", 64 - filter_bits)
-    found = (hashes.groupBy("hash").count().where("count > 1").select(place.alias("place")).distinct()
+    found = (hashes.select(place.alias("place")).distinct()
              .groupBy(F.shiftright("place", segment)).applyInArrow(set_bits, "segment long, bits binary").collect())
     if not found:
         return None

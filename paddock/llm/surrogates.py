@@ -73,7 +73,7 @@ def reshaped(value: Column, digest: Column) -> Column:
 
 
 def surrogate(kind: Column, core: Column, female: Column, digest: Column, attempt: Column) -> Column:
-    """A value of the same kind and format; later attempts have longer names to choose from."""
+    """A value of the same kind and format; later attempts have longer names and addresses to choose from."""
     def drawn_syllables(syllables: list[str], count: Column) -> Column:
         places = F.slice(F.sequence(F.lit(1), count + 1), F.lit(1), count)
         return F.array_join(F.transform(places, lambda at: chosen(syllables, digest, at)), "")
@@ -89,7 +89,8 @@ def surrogate(kind: Column, core: Column, female: Column, digest: Column, attemp
     return (F.when(kind.endswith("name"), F.when(core.rlike(r"\p{IsCyrillic}"), person(
                 FEMALE_CYRILLIC_NAMES, MALE_CYRILLIC_NAMES, CYRILLIC_SYLLABLES))
             .otherwise(person(FEMALE_NAMES, MALE_NAMES, SYLLABLES)))
-            .when(kind == "email", F.concat(reshaped(F.substring_index(core, "@", 1), digest), F.lit("@"), reshaped(
+            .when(kind == "email", F.concat(
+                reshaped(F.substring_index(core, "@", 1), digest), drawn_syllables(SYLLABLES, attempt), F.lit("@"), reshaped(
                 F.regexp_extract(core, r"@([^.]+)", 1), F.reverse(digest)), F.lit(".example")))
             .when(kind == "address", F.concat_ws(".", *(drawn(digest, place, 254) + 1 for place in range(4))))
             .when(kind == "secret", hexadecimal)
