@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
-from paddock.operators import (audits, calibration, cleaning, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
+from paddock.operators import (audits, calibration, cleaning, feature_store, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
                                staging)
 from paddock.plans import jobs, standings
 from paddock.plans.layers import FeedLayers
@@ -643,6 +643,14 @@ def pre_race_runners(spark: SparkSession, folder: str) -> DataFrame:
     return history.pre_race_runners(layers.table(files.RUNNER_FILES), layers.clean_races, layers.clean_runners)
 
 
+def build_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature store of a new deployment, stored by race day so that scoring reads one day alone."""
+    layers, warehouse = _layers(spark, folder, reuse=True), _new_warehouse(spark, "feature-store")
+    known = materialize(history.known_before_start(layers.table(files.RUNNER_FILES), layers.clean_races))
+    warehouse.overwrite("feature_store", feature_store.feature_store(known, layers.clean_races, layers.runs_with_race))
+    return warehouse.read("feature_store", schemas.FEATURE_STORE)
+
+
 def runner_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The periods in which each runner's status and odds stayed the same."""
     return history.runner_versions(_layers(spark, folder).table(files.RUNNER_FILES))

@@ -44,17 +44,22 @@ def last_before_start(runner_files: DataFrame, clean_race_rows: DataFrame) -> Da
     return picked.where("last is not null").select("last.*", "body")
 
 
+def known_before_start(runner_files: DataFrame, clean_race_rows: DataFrame) -> DataFrame:
+    """Clean-typed runners of each race's last file before the start; a runner listed twice in it fails the job."""
+    before = delivered_runners(last_before_start(runner_files, clean_race_rows))
+    once = F.count(F.lit(1)).over(Window.partitionBy("runner_id")) == 1
+    return before.withColumn("runner_id", F.when(once, F.col("runner_id")).otherwise(
+        F.raise_error(F.concat(F.lit("runner listed twice: "), "runner_id"))))
+
+
 def pre_race_runners(runner_files: DataFrame, clean_race_rows: DataFrame, clean_runner_rows: DataFrame) -> DataFrame:
     """Every runner as it stood in the last file before the start, next to its final position and odds.
 
     Deliveries after the start change only ``final_position`` and ``final_odds``.
     A runner listed twice in that file fails the job.
     """
-    before = delivered_runners(last_before_start(runner_files, clean_race_rows))
-    once = F.count(F.lit(1)).over(Window.partitionBy("runner_id")) == 1
-    before = before.select(
-        F.when(once, F.col("runner_id")).otherwise(F.raise_error(F.concat(F.lit("runner listed twice: "), "runner_id"))).alias("runner_id"),
-        "race_id", F.col("landed_at").alias("known_at"), *KNOWN_BEFORE)
+    before = known_before_start(runner_files, clean_race_rows).select(
+        "runner_id", "race_id", F.col("landed_at").alias("known_at"), *KNOWN_BEFORE)
     starts = clean_race_rows.select("race_id", "start_time")
     finals = clean_runner_rows.select("runner_id", F.col("ordreArrivee").alias("final_position"),
                                       F.col("odds_live").alias("final_odds"))

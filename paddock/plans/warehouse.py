@@ -30,6 +30,7 @@ PARTITIONING = {
     "trainer_stats": None,
     "race_profile_stats": None,
     "predictions": "file_date",
+    "feature_store": "race_date",
     "load_reports": "run",
     "check_results": "run",
     "person_standings": "file_date",

@@ -173,6 +173,12 @@ RAW_STORED = columns(
     "id bigint, source_file string, file_hash string, json_data string, ingested_at timestamp, "
     "updated_at timestamp, import_count int, delivered_at timestamp, run_id bigint, file_date date")
 
+FEATURE_STORE = columns(
+    "runner_id string, race_date date, start_time timestamp, race_id string, horse_id string, numPartant int, age int, "
+    "career_starts int, career_wins int, win_rate double, place_rate double, odds_reference double, is_favourite boolean, "
+    "driver_change boolean, shoeing string, blinkers string, distance int, discipline string, declared_runners int, "
+    "days_since_last_run int, last_finish int, driver_runs_30d bigint, driver_win_rate_30d double")
+
 # What every run leaves behind: the files it loaded and the checks of the layers it built.
 LOAD_REPORTS = columns("run string, job string, run_id bigint, table_name string, files_seen bigint, rows_attempted bigint, "
                        "failed_files bigint")
