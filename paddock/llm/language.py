@@ -10,7 +10,6 @@ nearest profile names the language.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
