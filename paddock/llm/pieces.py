@@ -28,7 +28,10 @@ from paddock.llm.store import in_small_batches
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 REMEMBERED_UNITS = 200_000  # encoded units that a task keeps for its next documents
-_UNIT = re.compile(f"\n|{SPACE}{{0,64}}[^{SPACE}\n]{{1,256}}|{SPACE}{{1,64}}")
+REMEMBERED_PIECES = 4_000_000  # their pieces together
+TOGETHER = 256  # places up to which all units are folded at once; the few longer ones go on alone
+# No piece has a space after another character or holds a line break, so the best path never crosses a cut.
+_UNIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 
 
 def load_vocabulary(path: str) -> tuple[list[str], list[float], int]:
@@ -41,7 +44,7 @@ def load_vocabulary(path: str) -> tuple[list[str], list[float], int]:
 
 
 def units(text: str | None) -> list[str]:
-    """The text's units in order; a run of over 256 characters without a space is several."""
+    """The text's units in order: each word with the spaces before it, line breaks, and spaces that no word follows."""
     return _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
@@ -75,6 +78,7 @@ class PieceTable:
         self.hashes, self.ids = hashes[order], np.array(ids, np.int64)[order]
         self.scores = np.array([scores[i] for i in ids], float)[order]
         self.longest = max((len(names[i]) for i in ids), default=1)
+        self.together = max(TOGETHER, self.longest)
         self.by_bytes = min(self.scores, default=0.0) - 10  # score of a character spelled in bytes
         self.seen = np.zeros(1 << 22, bool)  # rules out most substrings before the join
         self.seen[hashes >> np.uint64(42)] = True
@@ -86,6 +90,22 @@ class PieceTable:
         match = self.hashes[row] == hashes[maybe]
         return maybe[match], row[match]
 
+    def fold_on(self, edges: list[tuple[np.ndarray, np.ndarray]], start: int, best: np.ndarray, came: np.ndarray) -> None:
+        """Carry one long unit's best paths on from place ``together`` to its end, a stretch at a time."""
+        for done in range(self.together, len(best) - 1, 4096):
+            last, back = min(done + 4096, len(best) - 1), done - self.longest
+            scores = [score[start + back:start + last].tolist() for score, _ in edges]
+            totals, sizes = best[back:done + 1].tolist(), []
+            for end in range(self.longest + 1, last - back + 1):
+                top, chosen = -np.inf, 0
+                for size, score in enumerate(scores, 1):
+                    total = totals[end - size] + score[end - size]
+                    if total > top:
+                        top, chosen = total, size
+                totals.append(top)
+                sizes.append(chosen)
+            best[done + 1:last + 1], came[done + 1:last + 1] = totals[self.longest + 1:], sizes
+
     def encode(self, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all units one after the other, and where each unit's begin (with the end)."""
         characters = code_points(distinct)
@@ -105,13 +125,16 @@ class PieceTable:
         best, came = np.full(len(characters) + len(distinct), -np.inf), np.zeros(len(characters) + len(distinct), np.int64)
         best[base] = 0
         order = np.argsort(-lengths, kind="stable")
-        for end in range(1, int(lengths.max(initial=0)) + 1):
+        for end in range(1, min(self.together, int(lengths.max(initial=0))) + 1):
             order = order[:np.searchsorted(-lengths[order], -end, "right")]
             here, first = base[order] + end, starts[order] + end
             for size in range(1, min(end, self.longest) + 1):
                 total = best[here - size] + edges[size - 1][0][first - size]
                 better = total > best[here]
                 best[here[better]], came[here[better]] = total[better], size
+        for unit in np.flatnonzero(lengths > self.together).tolist():
+            self.fold_on(edges, int(starts[unit]), best[base[unit]:base[unit] + lengths[unit] + 1],
+                         came[base[unit]:base[unit] + lengths[unit] + 1])
         found, at, open_units = [], lengths.copy(), np.flatnonzero(lengths)
         while len(open_units):
             size = came[base[open_units] + at[open_units]]
@@ -162,7 +185,7 @@ def encode(docs: DataFrame, vocabulary: tuple[list[str], list[float], int], id_c
         number: dict[str, int] = {}
         for batch in batches:
             for block in wordhash.blocks(batch, "text", block_bytes):
-                if not number or len(number) > REMEMBERED_UNITS:
+                if not number or len(number) > REMEMBERED_UNITS or len(ids) > REMEMBERED_PIECES:
                     number, ids, first = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
                 known = len(number)
                 listed = [np.array([number.setdefault(unit, len(number)) for unit in units(text.as_py())], np.int64)
