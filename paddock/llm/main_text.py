@@ -86,15 +86,18 @@ LABELLED_BLOCKS = """
 60 120 9   0 0.1 0        0 1
 """
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)",
+# A comment, a tag, or what begins like one and is never finished.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z!?/][^>]*(?:>|\Z)",
                     re.S)
 # Elements whose content is never shown as text of the page.
-_HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "textarea",
+_HIDDEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "textarea",
            "select", "button", "canvas", "math", "audio", "video"}
 # Elements that flow inside a line of text; every other tag starts a new block.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
            "i", "img", "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong",
            "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Of the hidden elements, those whose content is no markup: without an end tag they last until the page ends.
+_RAW = {"script", "style", "title", "textarea", "iframe"}
 _BREAKS_WORDS = {"br", "img", "wbr"}
 _CONTAINERS = {"div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "ul", "ol", "table",
                "menu", "dialog", "details", "figure", "fieldset"}
@@ -104,6 +107,10 @@ _FURNITURE_NAMES = re.compile(
     r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|"
     r"respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# Names that tell what stands beside or inside an element, not what it is.
+_LAYOUT_NAMES = re.compile(r"\S*(?<![a-z])(?:has|no|with|without)[_-]\S+", re.I)
+_ARTICLE_HEADERS = re.compile(r"(?<![a-z])(?:article|entry|post|story)[_-]+header(?![a-z])", re.I)
+_COMMENTS = re.compile(r"(?<!\S)(?:comment|reply)(?![a-z])", re.I)
 
 
 @dataclass
@@ -114,21 +121,54 @@ class Block:
     place: int
 
 
-def surroundings(tag: str, attributes: str, outer: int) -> int:
-    """Whether an element marks what it holds as furniture (-1) or article (1), given what holds it."""
-    if outer == -1 or tag in _FURNITURE or (tag == "header" and outer != 1):
-        return -1
-    if tag not in ("article", "main") and any(
-            _FURNITURE_NAMES.search(" ".join(found)) for found in _NAMES.findall(attributes)):
-        return -1
-    return 1 if tag in ("article", "main") else outer
+@dataclass
+class Element:
+    """A container: what its tag and names say (-1 furniture, 0 nothing, 1 article), and what it holds."""
+    tag: str
+    mark: int
+    outer: int
+    words: float = 0.0
+    holds_lead: bool = False
+
+
+def mark_of(tag: str, attributes: str) -> int:
+    """Whether an element's tag and names mark it as furniture (-1) or article (1)."""
+    names = _LAYOUT_NAMES.sub(" ", " ".join("".join(found) for found in _NAMES.findall(attributes)))
+    if tag in ("article", "main"):
+        return -1 if tag == "article" and _COMMENTS.search(names) else 1
+    if _ARTICLE_HEADERS.search(names):
+        return 1
+    return -1 if tag in _FURNITURE or _FURNITURE_NAMES.search(names) else 0
+
+
+def places(elements: list[Element]) -> list[int]:
+    """Whether each element lies in furniture (-1) or an article (1).
+
+    Some pages wrap everything in a form or in an element named after a part of it.
+    What holds most of a page's words outside links, and its first headline, article
+    or main element, is therefore no furniture, whatever its names say.
+    """
+    for element in reversed(elements[1:]):
+        elements[element.outer].words += element.words
+        elements[element.outer].holds_lead |= element.holds_lead
+    found = [0]
+    for element in elements[1:]:
+        outer, mark = found[element.outer], element.mark
+        if element.tag == "header" and mark == 0 and outer != 1:
+            mark = -1
+        if mark == -1 and 2 * element.words > elements[0].words and (element.holds_lead or element.tag == "form"):
+            mark = 0
+        found.append(1 if element.tag == "main" else -1 if -1 in (outer, mark) else mark or outer)
+    return found
 
 
 def text_blocks(page: str | None) -> list[Block]:
     """Cut a page into its visible blocks of text, in page order."""
     blocks: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, int]] = []
+    elements = [Element("", 0, 0)]
+    open_elements = [0]
+    leads, never_closed = {"h1", "article", "main"}, set()
     in_link = False
 
     def close_block() -> None:
@@ -136,7 +176,9 @@ def text_blocks(page: str | None) -> list[Block]:
         if text:
             linked = len(" ".join(part for part, link in parts if link).split())
             count = len(text.split())
-            blocks.append(Block(text, count, min(1.0, linked / count), open_tags[-1][1] if open_tags else 0))
+            # The place is the element's number until all elements are known.
+            blocks.append(Block(text, count, min(1.0, linked / count), open_elements[-1]))
+            elements[open_elements[-1]].words += count - min(count, linked)
         parts.clear()
 
     page, at = page or "", 0
@@ -149,9 +191,14 @@ def text_blocks(page: str | None) -> list[Block]:
         if not tag:
             continue
         if tag in _HIDDEN:
-            if not token[1] and not token[3].endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not token[1] and not token[3].endswith("/") and tag not in never_closed:
+                end = re.compile(rf"</{tag}(?![a-z0-9:-])[^>]*>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif tag in _RAW:
+                    at = len(page)
+                else:
+                    never_closed.add(tag)
             continue
         if tag == "a":
             in_link = not token[1]
@@ -162,11 +209,18 @@ def text_blocks(page: str | None) -> list[Block]:
         close_block()
         if tag in _CONTAINERS:
             if not token[1]:
-                open_tags.append((tag, surroundings(tag, token[3], open_tags[-1][1] if open_tags else 0)))
-            elif any(tag == name for name, _ in open_tags):
-                while open_tags.pop()[0] != tag:
+                elements.append(Element(tag, mark_of(tag, token[3]), open_elements[-1]))
+                open_elements.append(len(elements) - 1)
+            elif any(tag == elements[number].tag for number in open_elements):
+                while elements[open_elements.pop()].tag != tag:
                     pass
+        if tag in leads and not token[1]:
+            leads.remove(tag)
+            elements[open_elements[-1]].holds_lead = True
     close_block()
+    found = places(elements)
+    for block in blocks:
+        block.place = found[block.place]
     return blocks
 
 
