@@ -2,8 +2,8 @@ r"""Replacement of personal data by made-up values of the same kind.
 
 Every distinct entity gets one surrogate, derived from a secret key, so the same
 person or address reads the same wherever it occurs.  Surrogates keep type and
-format: digits stay digits, letters keep their case, a card keeps its length, a
-phone number its country code, a name its script, its title and its gender.  Surrogates
+format: digits stay digits, letters keep their case, a card keeps its length and a
+valid check digit, a phone number its country code, a name its script, its title and its gender.  Surrogates
 that coincide with each other or with a real value are drawn again, so distinct
 entities stay distinct.  All steps are DataFrame operations.
 
@@ -21,15 +21,19 @@ from paddock.llm.store import stored
 
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Господин"
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа"
+OTHER_TITLES = "Dr|Prof"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What each kind of entity looks like.  Where two match at one place, the first counts.
 PATTERNS = {
-    "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
+    "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES})\.? \p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?",
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "address": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
+    "long address": r"(?<![\w:])(?=[A-Fa-f:]*+\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
+    "account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z]{4})?(?: ?\d{4}){2,6}(?: ?\d{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{32,128}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)",
-    "card": r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)",
+    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\w)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)"
+             r"|(?<![\w.+-])(?:\d{3}(?<mark>[.-])\d{3}\k<mark>\d{4}|0\d{2,4}[ /]\d{6,8})(?![\w-])",
+    "card": r"(?<![\w+])[2-6](?:[ -]?\d){12,18}(?!\w)",
 }
 # No entity starts inside a word, which rules out most places at once.
 ANY_ENTITY = r"(?<![\w.%+-])(?:" + "|".join(f"(?:{pattern})" for pattern in PATTERNS.values()) + ")"
@@ -44,7 +48,7 @@ CYRILLIC_SYLLABLES = ["ба", "ден", "фи", "гор", "хал", "ке", "л
 def holds_entity(text: Column) -> Column:
     """Whether a text has an entity; most texts are told by their characters or titles alone."""
     may = text.rlike("[0-9@]")
-    for title in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|"):
+    for title in f"{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}".split("|"):
         may |= text.contains(title + " ") | text.contains(title + ". ")
     return F.coalesce(F.when(may, text.rlike(ANY_ENTITY)), F.lit(False))
 
@@ -54,10 +58,15 @@ def kind_of(value: Column) -> Column:
     return F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()), F.lit("card"))
 
 
+def is_entity(value: Column) -> Column:
+    """Whether a matched value is personal data: numbers shaped like a card but with a wrong check digit are not."""
+    return ~value.rlike(f"^(?:{PATTERNS['card']})$") | F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
+
+
 def drawn(digest: Column, place: Column | int, count: int) -> Column:
     """A number below ``count`` read from four hexadecimal digits of the digest."""
-    start = (F.lit(place) * 4) % 60 + 1
-    return F.conv(F.substr(digest, start, F.lit(4)), 16, 10).cast("int") % count
+    start = (F.lit(place) * 4) % 128 + 1
+    return F.conv(F.substr(F.concat(digest, F.sha2(digest, 256)), start, F.lit(4)), 16, 10).cast("int") % count
 
 
 def chosen(values: list[str], digest: Column, place: Column | int) -> Column:
@@ -72,6 +81,13 @@ def reshaped(value: Column, digest: Column) -> Column:
                                     .when(c.rlike("[A-Z]"), F.char(drawn(digest, at, 26) + 65)).otherwise(c)), "")
 
 
+def card_number(core: Column, digest: Column) -> Column:
+    """Another card number of the same network and layout, with the check digit that it needs."""
+    front = F.concat(F.substr(core, F.lit(1), F.lit(1)), reshaped(F.substr(core, F.lit(2), F.length(core) - 2), digest))
+    digits = F.regexp_replace(front, "[ -]", "")
+    return F.concat(front, F.filter(F.array(*map(F.lit, "0123456789")), lambda last: F.call_function("luhn_check", F.concat(digits, last)))[0])
+
+
 def surrogate(kind: Column, core: Column, female: Column, digest: Column, attempt: Column) -> Column:
     """A value of the same kind and format; later attempts have longer names and addresses to choose from."""
     def drawn_syllables(syllables: list[str], count: Column) -> Column:
@@ -93,9 +109,12 @@ def surrogate(kind: Column, core: Column, female: Column, digest: Column, attemp
                 reshaped(F.substring_index(core, "@", 1), digest), drawn_syllables(SYLLABLES, attempt), F.lit("@"), reshaped(
                 F.regexp_extract(core, r"@([^.]+)", 1), F.reverse(digest)), F.lit(".example")))
             .when(kind == "address", F.concat_ws(".", *(drawn(digest, place, 254) + 1 for place in range(4))))
+            .when(kind == "long address", F.array_join(F.transform(F.split(core, ""), lambda c, at: F.when(
+                c.rlike("[0-9A-Fa-f]"), F.substr(digest, at % 64 + 1, F.lit(1))).otherwise(c)), ""))
+            .when(kind == "account", F.concat(F.substr(core, F.lit(1), F.lit(2)), reshaped(F.substr(core, F.lit(3)), digest)))
             .when(kind == "secret", hexadecimal)
             .when(kind == "phone", F.concat(country, reshaped(F.substr(core, F.length(country) + 1), digest)))
-            .otherwise(reshaped(core, digest)))
+            .otherwise(card_number(core, digest)))
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -160,8 +179,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     text = F.col(text_column)
     rows = docs.drop("n_replaced")
     holds = holds_entity(text)
-    found = stored(rows.where(holds).select(F.sha2(text, 256).alias("_text_key"), F.array_distinct(
-        F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)).alias("values")).distinct(), "entities")
+    found = stored(rows.where(holds).select(F.sha2(text, 256).alias("_text_key"), F.filter(F.array_distinct(
+        F.regexp_extract_all(text, F.lit(ANY_ENTITY), 0)), is_entity).alias("values")).distinct(), "entities")
     mentions = found.select("_text_key", F.explode("values").alias("value"))
     drawn_values = draw_surrogates(mentions.select("value").distinct(), key)
     known = (with_parts_of_names(mentions.join(drawn_values, "value")).groupBy("_text_key")
@@ -169,16 +188,16 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
                   F.array_join(F.collect_list("name"), "|").alias("_names")))
     # The text between entities, and the entities' surrogates, in turn.
     name = F.concat(F.lit("(?:"), "_names", F.lit(r")(?!\p{L})"))
-    entity = F.when(F.col("_names") == "", ANY_ENTITY).otherwise(
+    entity = F.when(F.coalesce("_names", F.lit("")) == "", ANY_ENTITY).otherwise(
         F.concat(F.lit(ANY_ENTITY + r"|(?<!\p{L})"), name, F.lit("(?: "), name, F.lit(")?")))
-    replaced = (rows.where(holds).withColumn("_text_key", F.sha2(text, 256)).join(known, "_text_key")
+    replaced = (rows.where(holds).withColumn("_text_key", F.sha2(text, 256)).join(known, "_text_key", "left")
                 .withColumn("_entity", entity)
                 .withColumns({"_between": F.split(text, F.col("_entity"), -1),
                               "_met": F.regexp_extract_all(text, F.col("_entity"), F.lit(0))})
                 .withColumns({text_column: F.array_join(F.zip_with("_between", "_met", lambda part, value: F.concat(
-                    part, F.coalesce(F.col("_surrogates")[value], F.array_join(F.transform(
+                    part, F.coalesce(F.when(~is_entity(value), value), F.col("_surrogates")[value], F.array_join(F.transform(
                         F.split(value, " "), lambda word: F.col("_surrogates")[word]), " "), F.lit("")))), ""),
-                    "n_replaced": F.size("_met")}))
+                    "n_replaced": F.size(F.filter("_met", is_entity))}))
     untouched = rows.where(~holds).withColumn("n_replaced", F.lit(0))
     return untouched.unionByName(replaced.select(untouched.columns))
 

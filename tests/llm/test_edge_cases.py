@@ -32,6 +32,24 @@ def test_many_short_addresses_stay_distinct(spark):
     assert len(set(found)) == 1000
 
 
+def test_kinds_of_personal_data(spark):
+    # Made-up people and numbers.
+    texts = ["Call 555-123-4567 or 030 1234567.", "Dr. Anna Berg at 2001:db8::8a2e:370:7334, to DE89 3704 0044 0532 0130 00",
+             "Card 4952 9359 0025 3052 here", "At 1717221600000, book 9783161484100, order 4952935900253053 of std::add::fee",
+             "Order 4952935900253053 for card 4952935900253052"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert [found[i]["n_replaced"] for i in range(5)] == [2, 3, 1, 0, 1] and found[3]["text"] == texts[3]
+    assert re.fullmatch(r"Call \d{3}-\d{3}-\d{4} or \d{3} \d{7}\.", found[0]["text"])
+    assert re.fullmatch(r"Dr\. \w+ \w+ at [0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}, to DE\d\d( \d{4}){4} \d\d", found[1]["text"])
+    card = re.fullmatch(r"Card (4\d{3} \d{4} \d{4} \d{4}) here", found[2]["text"])[1]
+    digits = [int(c) for c in card.replace(" ", "")]
+    assert sum(digits[1::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[::2]) % 10
+    assert found[4]["text"].startswith("Order 4952935900253053 for card 4") and not found[4]["text"].endswith("4952935900253052")
+    for i in (0, 1, 2):
+        assert not set(re.findall(r"[\d:]{6,}|Anna|Berg", texts[i])) & set(re.findall(r"[\d:]{6,}|\w+", found[i]["text"]))
+
+
 def test_large_clusters_keep_every_link(spark):
     rng = random.Random(8)
     base = rng.choices(["".join(rng.choices("abcdef", k=5)) for _ in range(500)], k=120)
