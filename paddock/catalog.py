@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from paddock import schemas
 from paddock.functions import keys
-from paddock.operators import (audits, calibration, cleaning, feature_store, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
+from paddock.operators import (audits, calibration, cleaning, history, insights, marts, pedigree, quality, ranker, ratings, scoring,
                                staging)
-from paddock.plans import jobs, standings
+from paddock.plans import jobs, releases, standings
 from paddock.plans.layers import FeedLayers
 from paddock.plans.warehouse import Warehouse
 from paddock.session import materialize, scratch_path
@@ -645,10 +645,15 @@ def pre_race_runners(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     """The feature store of a new deployment, stored by race day so that scoring reads one day alone."""
-    layers, warehouse = _layers(spark, folder, reuse=True), _new_warehouse(spark, "feature-store")
-    known = materialize(history.known_before_start(layers.table(files.RUNNER_FILES), layers.clean_races))
-    warehouse.overwrite("feature_store", feature_store.feature_store(known, layers.clean_races, layers.runs_with_race))
-    return warehouse.read("feature_store", schemas.FEATURE_STORE)
+    return releases.store_features(_layers(spark, folder, reuse=True), _new_warehouse(spark, "feature-store"))
+
+
+def release_ranker(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a ranker on the races before 2024-07-01 of a new deployment; its nodes if it beats the supplied models after it."""
+    layers, warehouse = _layers(spark, folder, reuse=True), _new_warehouse(spark, "release")
+    features = releases.store_features(layers, warehouse)
+    return releases.release_ranker(warehouse, features, layers.fact_runs, (layers.table("model_features"), layers.table("ranker_nodes")),
+                                   ranker.DEFAULT_CUTOFF)
 
 
 def runner_versions(spark: SparkSession, folder: str) -> DataFrame:

@@ -323,16 +323,20 @@ def predict_day(spark: SparkSession, folder: str, warehouse: Warehouse, day, mod
     Returns the ranked rows with the stored (rounded) score.  A day without rows
     and an unknown model return nothing and write nothing.  Rows that break a rule
     of the prediction table (see ``scoring.rule_failures``) stop the run before it
-    writes.
+    writes.  Models released in this warehouse score its feature store.
     """
     if day is None:
         raise ValueError("a valid prediction date is required")
     layers = FeedLayers(spark, folder)
-    if model_run not in layers.model_runs():
-        return spark.createDataFrame([], scoring.PREDICTION_SCHEMA)
-    layers = layers.on_race_day(day)
-    ranker = layers.ranker(model_run)
-    ranked = scoring.rank_predictions(scoring.score_runners(scoring.feature_slice(layers.feature_table, day), ranker))
+    if model_run in layers.model_runs():
+        features, ranker = layers.on_race_day(day).feature_table, layers.ranker(model_run)
+    else:
+        released = warehouse.read("model_features", schemas.MODEL_FEATURES)
+        if model_run not in scoring.model_runs(released):
+            return spark.createDataFrame([], scoring.PREDICTION_SCHEMA)
+        ranker = scoring.load_ranker(released, warehouse.read("ranker_nodes", schemas.RANKER_NODES), model_run)
+        features = warehouse.read_partitions("feature_store", [day], schemas.FEATURE_STORE)
+    ranked = scoring.rank_predictions(scoring.score_runners(scoring.feature_slice(features, day), ranker))
     out = ranked.withColumn("pred_score", scoring.stored_score(F.col("pred_score")))
     work = warehouse.path(f"predict_runs/{model_run}/{day}/{int(dt.datetime.now().timestamp() * 1e6)}")
     out.write.mode("overwrite").parquet(work)

@@ -31,6 +31,9 @@ PARTITIONING = {
     "race_profile_stats": None,
     "predictions": "file_date",
     "feature_store": "race_date",
+    "model_features": "model_run",
+    "ranker_nodes": "model_run",
+    "ranker_hits": "trained",
     "load_reports": "run",
     "check_results": "run",
     "person_standings": "file_date",

@@ -12,13 +12,13 @@ from pyspark.sql import types as T
 
 _SIMPLE_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
                  "boolean": T.BooleanType(), "double": T.DoubleType(), "date": T.DateType(),
-                 "timestamp": T.TimestampType()}
+                 "timestamp": T.TimestampType(), "array<string>": T.ArrayType(T.StringType())}
 
 
 def columns(spec: str) -> T.StructType:
     """A StructType from 'name type, name type' with the handful of types the tables use."""
     fields = []
-    for name, type_name in re.findall(r"(\w+) (decimal\(\d+,\d+\)|\w+)", spec):
+    for name, type_name in re.findall(r"(\w+) (decimal\(\d+,\d+\)|array<\w+>|\w+)", spec):
         if type_name.startswith("decimal"):
             precision, scale = map(int, re.findall(r"\d+", type_name))
             data_type = T.DecimalType(precision, scale)
@@ -179,6 +179,12 @@ FEATURE_STORE = columns(
     "driver_change boolean, shoeing string, blinkers string, distance int, discipline string, declared_runners int, "
     "days_since_last_run int, last_finish int, driver_runs_30d bigint, driver_win_rate_30d double")
 
+# Rankers: ordered features, tree nodes, and the races that each model's first choice won when ``trained`` was tested.
+MODEL_FEATURES = columns("model_run string, position int, feature_name string, is_categorical boolean, levels array<string>")
+RANKER_NODES = columns("model_run string, tree_id int, node_id int, feature_name string, threshold double, left_levels array<string>, "
+                       "missing_left boolean, left_child int, right_child int, leaf_value double")
+RANKER_HITS = columns("model_run string, races bigint, hits bigint, trained string")
+
 # What every run leaves behind: the files it loaded and the checks of the layers it built.
 LOAD_REPORTS = columns("run string, job string, run_id bigint, table_name string, files_seen bigint, rows_attempted bigint, "
                        "failed_files bigint")
