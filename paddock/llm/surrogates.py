@@ -66,7 +66,7 @@ def is_entity(value: Column) -> Column:
 def drawn(digest: Column, place: Column | int, count: int) -> Column:
     """A number below ``count`` read from four hexadecimal digits of the digest."""
     start = (F.lit(place) * 4) % 128 + 1
-    return F.conv(F.substr(F.concat(digest, F.sha2(digest, 256)), start, F.lit(4)), 16, 10).cast("int") % count
+    return F.conv(F.substr(digest, start, F.lit(4)), 16, 10).cast("int") % count
 
 
 def chosen(values: list[str], digest: Column, place: Column | int) -> Column:
@@ -84,8 +84,10 @@ def reshaped(value: Column, digest: Column) -> Column:
 def card_number(core: Column, digest: Column) -> Column:
     """Another card number of the same network and layout, with the check digit that it needs."""
     front = F.concat(F.substr(core, F.lit(1), F.lit(1)), reshaped(F.substr(core, F.lit(2), F.length(core) - 2), digest))
-    digits = F.regexp_replace(front, "[ -]", "")
-    return F.concat(front, F.filter(F.array(*map(F.lit, "0123456789")), lambda last: F.call_function("luhn_check", F.concat(digits, last)))[0])
+    # Bound to a name in Spark, too, so that it is drawn once and not for each digit tried.
+    return F.transform(F.array(front), lambda drawn_front: F.concat(drawn_front, F.filter(
+        F.array(*map(F.lit, "0123456789")), lambda last: F.call_function(
+            "luhn_check", F.concat(F.regexp_replace(drawn_front, "[ -]", ""), last)))[0]))[0]
 
 
 def surrogate(kind: Column, core: Column, female: Column, digest: Column, attempt: Column) -> Column:
@@ -101,7 +103,7 @@ def surrogate(kind: Column, core: Column, female: Column, digest: Column, attemp
 
     country = F.regexp_extract(core, r"^\+\d{1,3}(?=[ .(-])", 0)
     hexadecimal = F.array_join(F.transform(F.sequence(F.lit(1), F.length(core)), lambda at: F.substr(
-        digest, (at - 1) % 64 + 1, F.lit(1))), "")
+        digest, (at - 1) % 128 + 1, F.lit(1))), "")
     return (F.when(kind.endswith("name"), F.when(core.rlike(r"\p{IsCyrillic}"), person(
                 FEMALE_CYRILLIC_NAMES, MALE_CYRILLIC_NAMES, CYRILLIC_SYLLABLES))
             .otherwise(person(FEMALE_NAMES, MALE_NAMES, SYLLABLES)))
@@ -132,8 +134,8 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
                 .withColumn("female", is_name & ~last & F.col("title").rlike(f"^(?:{FEMALE_TITLES})\\b"))
                 .withColumn("kind", F.when(is_name, F.when(last, "family name").otherwise("first name")).otherwise(F.col("kind")))
                 .drop("cores").withColumn("attempt", F.lit(0)))
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), "kind", "core", F.col("female").cast("string"),
-                                F.col("attempt").cast("string")), 256)
+    seed = F.concat_ws("\n", F.lit(key), "kind", "core", F.col("female").cast("string"), F.col("attempt").cast("string"))
+    digest = F.concat(F.sha2(seed, 256), F.sha2(F.concat(seed, F.lit("\n")), 256))
     same = ["kind", "core", "female"]
     drawn_before = entities
     while True:
