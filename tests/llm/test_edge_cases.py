@@ -79,3 +79,10 @@ def test_large_clusters_keep_every_link(spark):
     for block in (16, 512):
         found = {r["doc_id"]: r["component_id"] for r in similarity.similar_documents(docs, block_documents=block).collect()}
         assert found == {i: root(i) for i in range(len(texts))}
+
+
+def test_groups_are_joined_without_passing_ids_through_the_driver(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h")], "doc_id long, text string")
+    found = similarity.similar_documents(docs)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
