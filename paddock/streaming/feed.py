@@ -98,7 +98,8 @@ def start_raw_upsert(spark: SparkSession, sources: dict[str, str], warehouse: Wa
         checkpoint = f"{checkpoint_root}/raw-{table}"
 
         def upsert(batch: DataFrame, batch_id: int, table=table, name=name, checkpoint=checkpoint) -> None:
-            parsed = documents.parse_deliveries(batch).persist()
+            # Only what is written is kept; the content and the parsed documents would take several times the room.
+            parsed = documents.parse_deliveries(batch).select("delivery_id", "path", "delivered_at", "ok", "reason", "payload").persist()
             try:
                 rejected = parsed.where(~F.col("ok")).select(
                     F.lit(table).alias("table_name"), "delivery_id", "path", "delivered_at", "reason",
