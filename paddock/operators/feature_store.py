@@ -9,6 +9,10 @@ from paddock import schemas
 
 FORM_DAYS = 30
 
+# Columns of the runners known before their race that the feature store is built from.
+KNOWN = ["runner_id", "race_id", "horse_id", "driver", "numPartant", "age", "nombreCourses", "nombreVictoires", "win_rate", "place_rate",
+         "odds_reference", "is_favourite", "driverChange", "deferre", "oeilleres"]
+
 
 def last_runs(runners: DataFrame, runs: DataFrame) -> DataFrame:
     """``(runner_id, last)``: the last run of each runner's horse on an earlier day (NULL without one).
@@ -41,11 +45,12 @@ def driver_history(runners: DataFrame, runs: DataFrame, days: int = FORM_DAYS) -
 def feature_store(known: DataFrame, clean_race_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per runner known before its race (see history.known_before_start) that has a horse id.
 
+    Of ``known`` only the columns in ``KNOWN`` are read.
     ``runs`` are all runners joined to their races (see marts.runs_with_race); only
     those of earlier days count.
     """
     races = clean_race_rows.select("race_id", "race_date", "start_time", "distance", "discipline", "nombreDeclaresPartants")
-    rows = known.drop("race").where("horse_id is not null").join(races, "race_id")
+    rows = known.select(*KNOWN).where("horse_id is not null").join(races, "race_id")
     drivers = driver_history(rows, runs)
     joined = rows.join(last_runs(rows, runs), "runner_id", "left").join(drivers, ["driver", "race_date"], "left")
     renamed = {"nombreCourses": "career_starts", "nombreVictoires": "career_wins", "driverChange": "driver_change", "deferre": "shoeing",

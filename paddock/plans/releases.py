@@ -17,7 +17,7 @@ from paddock.sources import files
 
 def store_features(layers: FeedLayers, warehouse: Warehouse) -> DataFrame:
     """Write the feature store by race day, so that scoring reads one day alone; the stored table."""
-    known = materialize(history.known_before_start(layers.table(files.RUNNER_FILES), layers.clean_races))
+    known = materialize(history.known_before_start(layers.table(files.RUNNER_FILES), layers.clean_races).select(*feature_store.KNOWN))
     warehouse.overwrite("feature_store", feature_store.feature_store(known, layers.clean_races, layers.runs_with_race))
     return warehouse.read("feature_store", schemas.FEATURE_STORE)
 

@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from paddock import catalog, schemas
-from paddock.plans import jobs
+from paddock.plans import jobs, layers, releases
 from paddock.plans.warehouse import Warehouse
 from tests.test_jobs import D1
 
@@ -39,3 +39,12 @@ def test_one_day_reads_only_the_range_of_its_deliveries(spark, data_dir):
     plan = _plan(catalog.scan_day_files(spark, f"{data_dir}/sf0.01"))
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(delivery_id," in plan and "LessThanOrEqual(delivery_id," in plan
+
+
+def test_feature_store_stores_no_document_texts(spark, small_feed, monkeypatch):
+    stored = []
+    for module in (layers, releases):
+        monkeypatch.setattr(module, "materialize", lambda df: stored.append(df.columns) or df)
+    assert not catalog.build_feature_store(spark, small_feed).isEmpty()
+    assert len(stored) == 3 and all("race_id" in columns for columns in stored)
+    assert not [c for columns in stored for c in columns if c.endswith("_json") or c == "file_hash"]
